@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barwright.functions.windows import OWNED
@@ -67,11 +68,12 @@ def _run_blocks(
 ) -> DataFrame:
     """Run each block, noting on its first row the states in which it started and ended."""
     kept = blocks.drop(OWNED, "_true_start").schema
-    kept_names = kept.names
+    # Timestamps arrive labelled with the session's zone, but must go back labelled as UTC.
+    kept_in_arrow = to_arrow_schema(kept)
 
     def run_block(table: pa.Table) -> pa.Table:
         table = table.sort_by("ts")
-        own = table.filter(table[OWNED]).select(kept_names)
+        own = table.filter(table[OWNED]).select(kept_in_arrow.names).cast(kept_in_arrow)
         values, borrowed = table[source].to_numpy(), len(table) - len(own)
         if "_true_start" in table.column_names:
             starts = table["_true_start"][0].as_py()

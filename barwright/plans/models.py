@@ -54,7 +54,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each bar's month, weekday, ticker and month by weekday as positions in one vector."""
     bars = read_bars(spark, data_dir)
-    return with_dummies(bar_dates(bars.current()), dummy_levels(bar_dates(bars.rows)))
+    encoded = with_dummies(bar_dates(bars.current()), dummy_levels(bar_dates(bars.rows)))
+    return encoded.drop("date")
 
 
 def prepare_model_matrix(
