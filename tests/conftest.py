@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from barwright.session import build_session
+from tests.tables import awkward_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,12 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder of small, skewed and dirty tables."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_market())
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""
