@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.errors import MissingDataError
 from barwright.functions.dates import utc_date
 from barwright.operators.keys import require_unique
+from barwright.session import concurrently
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.store import Table
 
@@ -29,8 +30,11 @@ class MarketStore:
     """Three tables under one folder that a bad refresh cannot make worse."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.folder = folder
-        self.tables = {name: Table(spark, f"{folder}/{name}", TABLE_KEYS[name]) for name in TABLE_KEYS}
+        self.tables = {
+            name: Table(spark, f"{folder}/{name}", keys) for name, keys in TABLE_KEYS.items()
+        }
 
     def load(self) -> MarketTables:
         """The stored tables by name."""
@@ -43,21 +47,28 @@ class MarketStore:
         leaves the old table in place. If a source fails, the stored tables are served instead.
         """
         try:
-            drafts = {name: self.tables[name].write_draft(df) for name, df in build().items()}
+            fresh = build()
+            writes = (partial(self._checked_draft, name, fresh[name]) for name in self.tables)
+            drafts = concurrently(self.spark, *writes)
         except SOURCE_FAILURES as failure:
             return self._fall_back(failure)
 
-        served = {name: self.tables[name].read_draft(number) for name, number in drafts.items()}
-        for name, rows in served.items():
-            require_unique(rows, TABLE_KEYS[name], f"The new {name} table")
-        for name, table in self.tables.items():
+        served = {}
+        for (name, table), number in zip(self.tables.items(), drafts, strict=True):
+            served[name] = table.read_draft(number)
             if not served[name].isEmpty():
-                table.versions.publish(drafts[name])
+                table.versions.publish(number)
             elif table.exists():
                 logger.warning("The new %s table is empty; keeping the stored one.", name)
                 served[name] = table.read()
         return served
 
+    def _checked_draft(self, name: str, rows: DataFrame) -> int:
+        table = self.tables[name]
+        number = table.write_draft(rows)
+        require_unique(table.read_draft(number), table.keys, f"The new {name} table")
+        return number
+
     def _fall_back(self, failure: Exception) -> MarketTables:
         missing = [name for name, table in self.tables.items() if not table.exists()]
         if missing:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barwright.features.bars import basic_studies
 from barwright.features.macro import FIRST_DATE
+from barwright.functions.columns import aliased
 from barwright.indicators import cycle, momentum, trend, volume
 from barwright.indicators.patterns import all_patterns
 from barwright.indicators.transforms import PRICE_TRANSFORMS
-from barwright.operators.joins import join_many_to_one
+from barwright.operators.joins import unique_side
 from barwright.operators.keys import earliest
 from barwright.operators.panel import Panel, Study
-from barwright.session import checkpoint
+from barwright.session import checkpoint, concurrently
 
 
 def indicator_studies() -> list[Study]:
@@ -60,13 +62,17 @@ def with_market_context(bars: DataFrame, indexes: DataFrame, macro: DataFrame) -
 
     ``has_macro`` and ``has_indexes`` tell whether there was one. No bar is dropped or repeated.
     """
-    daily = macro.drop("quarter_start", "month_start").selectExpr("*", "true AS macro_found")
-    hourly = indexes.selectExpr("*", "true AS indexes_found")
-    joined = join_many_to_one(bars, daily, ["date"], "The macro table")
-    joined = join_many_to_one(joined, hourly, ["ts"], "The index table")
-    context = [name for name in joined.columns if name not in bars.columns]
-    found = ("macro_found IS NOT NULL AS has_macro", "indexes_found IS NOT NULL AS has_indexes")
-    return joined.selectExpr(*bars.columns, *found, *context).drop("macro_found", "indexes_found")
+    daily = macro.selectExpr("* EXCEPT (quarter_start, month_start)", "true AS has_macro")
+    hourly = indexes.selectExpr("*", "true AS has_indexes")
+    daily, hourly = concurrently(
+        bars.sparkSession,
+        partial(unique_side, daily, ["date"], "The macro table"),
+        partial(unique_side, hourly, ["ts"], "The index table"),
+    )
+    joined = bars.join(daily, "date", "left").join(hourly, "ts", "left")
+    found = {name: f"{name} IS NOT NULL" for name in ("has_macro", "has_indexes")}
+    context = [name for name in joined.columns if name not in (*bars.columns, *found)]
+    return joined.selectExpr(*bars.columns, *aliased(found), *context)
 
 
 def feature_table(

@@ -33,12 +33,11 @@ def commodity_channel_index(period: int = 14) -> Study:
     # Measured from the current price, a flat window has a deviation of exactly 0.
     gaps = {f"cci_gap_{ago}": f"{lag('typical', ago)} - typical" for ago in range(period)}
     deviation = " + ".join(f"abs({gap} - cci_mean_gap)" for gap in gaps)
-    index = ratio_or_zero("0 - cci_mean_gap", f"0.015D * ({deviation}) / {period}")
     steps = [
         {"typical": TYPICAL_PRICE},
         gaps,
-        {"cci_mean_gap": f"({' + '.join(gaps)}) / {period}"},
-        {"cci": index},
+        {"cci_mean_gap": f"({' + '.join(gaps)}) / {period}", "cci_deviation": deviation},
+        {"cci": ratio_or_zero("0 - cci_mean_gap", f"0.015D * cci_deviation / {period}")},
     ]
     return Study(steps, before=period - 1)
 

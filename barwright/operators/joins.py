@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import aggregate
 from barwright.operators.keys import require_unique
 from barwright.session import broadcast_cells, checkpoint
 
@@ -27,13 +26,11 @@ def lookup_side(df: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
-def join_many_to_one(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], table: str
-) -> DataFrame:
-    """Left-join a table that must be unique in ``keys``; ``table`` names it in the error."""
-    one = checkpoint(one)
-    per_key = aggregate(one, keys, {"copies": "count(*)"})
-    distinct_keys, rows = per_key.selectExpr("count(*)", "coalesce(sum(copies), 0)").first()
+def unique_side(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """A ``lookup_side`` that must be unique in ``keys``; ``table`` names it in the error."""
+    stored = checkpoint(df)
+    counts = stored.selectExpr("count(*)", f"count(DISTINCT {', '.join(keys)})")
+    rows, distinct_keys = counts.first()
     if rows > distinct_keys:
-        require_unique(one, keys, table)
-    return many.join(broadcast_if_small(one, rows), list(keys), "left")
+        require_unique(stored, keys, table)
+    return broadcast_if_small(stored, rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.columns import Formulas, aggregate
 from barwright.operators.joins import lookup_side
-from barwright.session import block_rows, checkpoint
+from barwright.session import group_rows, checkpoint
 
 Order = Sequence[str | Column]
 
@@ -22,7 +22,7 @@ Order = Sequence[str | Column]
 def oversized_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """The keys of the groups that hold more rows than one task should order."""
     sizes = aggregate(df, by, {"_rows": "count(*)"})
-    return sizes.where(f"_rows > {block_rows(df.sparkSession)}").drop("_rows")
+    return sizes.where(f"_rows > {group_rows(df.sparkSession)}").drop("_rows")
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:

@@ -17,17 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.columns import Formulas, aggregate, aliased, quoted, with_columns
-from barwright.functions.windows import LONG_SEGMENT, OWNED, POSITION, SHORT_SEGMENT, uses_segments
+from barwright.functions.windows import (
+    LONG_SEGMENT,
+    OWNED,
+    POSITION,
+    SERIES_WINDOW,
+    SHORT_SEGMENT,
+    uses_segments,
+)
 from barwright.operators.joins import lookup_side
 from barwright.operators.keys import latest
 from barwright.operators.ordering import number_rows_in_runs, oversized_groups
-from barwright.session import block_rows
+from barwright.session import group_rows
 
 BLOCK = "_block"
 
 # Up to this many long series are singled out by name. If there are more, every series is cut.
 MOST_NAMED_SERIES = 1000
 
+# Cutting costs extra shuffles, so it starts late, but then makes blocks small enough to balance.
+BLOCKS_PER_LIMIT = 4
+
 
 @dataclass(frozen=True)
 class Study:
@@ -121,7 +131,7 @@ class Panel:
         numbered = self._by_length[1]
         if numbered is None:
             return None
-        size = max(block_rows(self.rows.sparkSession), before + after)
+        size = max(group_rows(self.rows.sparkSession) // BLOCKS_PER_LIMIT, before + after, 1)
         first_reader = f"greatest(_row - 1 - {after}, 0) div {size}"
         last_reader = f"(_row - 1 + {before}) div {size}"
         copies = numbered.selectExpr(
@@ -167,7 +177,7 @@ class Panel:
         return blocks.where(self.condition) if self.condition else blocks
 
     def _evaluate(self, blocks: DataFrame, studies: Sequence[Study]) -> DataFrame:
-        steps = side_by_side(*(study.steps for study in studies))
+        steps = side_by_side(*map(_ending_in_projection, studies))
         windows = {"series": f"{self._partition} ORDER BY ts"}
         df = blocks.selectExpr("*", f"row_number() OVER ({windows['series']}) AS {POSITION}")
         if any(uses_segments(sql) for step in steps for sql in step.values()):
@@ -182,7 +192,7 @@ class Panel:
                 "long_segment": f"{self._partition}, _long ORDER BY _short, ts",
                 "short_segment": f"{self._partition}, _long, _short ORDER BY ts",
             }
-        for step in steps:
+        for step in filter(None, steps):
             df = df.selectExpr("*", *(item.format(**windows) for item in aliased(step)))
         return df.where(OWNED)
 
@@ -201,3 +211,9 @@ class Panel:
         return with_columns(
             joined, {name: f"{name} + coalesce(_earlier_{name}, 0)" for name in names}
         )
+
+
+def _ending_in_projection(study: Study) -> list[Formulas]:
+    """Line the studies' last windows up, so that no window has to buffer the wide final rows."""
+    ends_in_window = any(SERIES_WINDOW in sql for sql in study.steps[-1].values())
+    return [*study.steps, {}] if ends_in_window else list(study.steps)

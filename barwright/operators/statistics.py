@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barwright.functions.columns import Formulas, aggregate, aliased, double_literal
 from barwright.operators.joins import broadcast_if_small, lookup_side
-from barwright.session import block_rows, checkpoint
+from barwright.session import group_rows, checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -47,7 +47,7 @@ def describe(
     def bracketed() -> DataFrame:
         return values.join(broadcast_if_small(brackets, groups), list(by))
 
-    while (widest := widest * KEPT_SLICES // SLICES) > block_rows(df.sparkSession):
+    while (widest := widest * KEPT_SLICES // SLICES) > group_rows(df.sparkSession):
         brackets = checkpoint(_narrow(bracketed(), by, quantiles, found_brackets))
     exact = {
         name: f"percentile(least(greatest(value, {low}), {high}), {double_literal(quantiles[name])})"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.features.bars import FUTURE_GROWTH
 from barwright.functions.columns import double_literal, text_literal
 from barwright.operators.statistics import describe, histogram
-from barwright.session import checkpoint, output_folder
+from barwright.session import checkpoint, concurrently, output_folder
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.predictions import read_predictions, read_predictors
 from barwright.sources.raw import STRATEGY_CONFIGS
@@ -94,8 +95,13 @@ def strategy_summary(
 ) -> DataFrame:
     """One line per configuration. The ledger and the capital curve behind it are stored."""
     folder, backtest = output_folder(spark, output_dir), _backtest(spark, data_dir)
-    Table(spark, f"{folder}/trade_ledger", BID_KEY).replace(backtest.ledger())
-    Table(spark, f"{folder}/capital_curve", ["config_id", "date"]).replace(backtest.capital_curve())
+    ledger = Table(spark, f"{folder}/trade_ledger", BID_KEY)
+    curve = Table(spark, f"{folder}/capital_curve", ["config_id", "date"])
+    concurrently(
+        spark,
+        partial(ledger.replace, backtest.ledger()),
+        partial(curve.replace, backtest.capital_curve()),
+    )
     return backtest.summary()
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.errors import BarwrightError
 
-BLOCK_ROWS = "spark.barwright.blockRows"
+GROUP_ROWS = "spark.barwright.groupRows"
 BROADCAST_CELLS = "spark.barwright.broadcastCells"
 
 RECOMMENDED_SETTINGS = {
@@ -37,9 +40,9 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def block_rows(spark: SparkSession) -> int:
+def group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task orders; larger groups are split."""
-    return int(spark.conf.get(BLOCK_ROWS, "65536"))
+    return int(spark.conf.get(GROUP_ROWS, "262144"))
 
 
 def broadcast_cells(spark: SparkSession) -> int:
@@ -70,3 +73,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:
+    """Run independent Spark actions side by side, and return their results in order.
+
+    Small jobs then hide behind large ones. All actions finish before the first failure is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

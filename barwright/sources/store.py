@@ -113,7 +113,10 @@ class Table:
         number = self.versions.unused_number()
         if self.partition_by:
             df = df.hint("rebalance", *self.partition_by).sortWithinPartitions(self.keys)
-        df.write.parquet(
+        # Prices and indicators hardly ever repeat, so building dictionaries for them is wasted.
+        doubles = (name for name, kind in df.dtypes if kind == "double")
+        plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+        df.write.options(**plain).parquet(
             self.versions.path(number), partitionBy=self.partition_by, compression="zstd"
         )
         self._schema = df.schema

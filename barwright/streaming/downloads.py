@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.session import checkpoint
+from barwright.session import checkpoint, concurrently
 from barwright.sources.bars import BAR_KEY, BAR_VALUES
 from barwright.sources.downloads import LINE_KEY, fresh_bars, parse_lines, rejected_lines
 from barwright.sources.store import Table
@@ -21,8 +21,11 @@ class DownloadIngest(UpsertJob):
 
     def apply(self, batch: DataFrame) -> None:
         lines = checkpoint(parse_lines(batch))
-        self.quarantine.upsert(rejected_lines(lines))
-        self.bars.upsert(fresh_bars(lines))
+        concurrently(
+            self.spark,
+            lambda: self.bars.upsert(fresh_bars(lines)),
+            lambda: self.quarantine.upsert(rejected_lines(lines)),
+        )
 
     def result(self) -> DataFrame:
         return self.bars.read().select(*BAR_KEY, "download_id", *BAR_VALUES)

@@ -4,7 +4,7 @@ import pytest
 
 from barwright.plans.catalog import jobs
 from barwright.plans.sql import has_definition
-from barwright.session import BLOCK_ROWS, BROADCAST_CELLS
+from barwright.session import GROUP_ROWS, BROADCAST_CELLS
 from tests.comparison import assert_matches_definition
 
 DEFINED_JOBS = [name for name in jobs() if has_definition(name)]
@@ -18,6 +18,6 @@ def test_job_on_sample_tables(spark, test_data, name):
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_on_awkward_tables_when_nothing_fits_one_task(spark, setting, awkward_dir, name):
-    setting(BLOCK_ROWS, 64)
+    setting(GROUP_ROWS, 64)
     setting(BROADCAST_CELLS, 0)
     assert_matches_definition(jobs()[name](spark, awkward_dir), awkward_dir, name)
