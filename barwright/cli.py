@@ -19,9 +19,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job, spark = jobs()[arguments.job], build_session(arguments.master)
     try:
-        result = job(build_session(arguments.master), arguments.data_dir, **_options(job, arguments))
+        result = job(spark, arguments.data_dir, **_options(job, arguments))
         if arguments.save:
             result.write.parquet(arguments.save)
         else:

@@ -55,8 +55,8 @@ def relative_range() -> Study:
 def volatility(period: int = 30, bars_per_year: int = BARS_PER_YEAR) -> Study:
     """The sample deviation of the last one-bar growths, scaled to a year."""
     yearly = f"{trailing('stddev_samp', 'bar_growth', period)} * sqrt({bars_per_year})"
-    steps = [{"bar_growth": f"close / {lag('close')}"}, {"volatility": from_row(period + 1, yearly)}]
-    return Study(steps, before=period)
+    growths = {"bar_growth": f"close / {lag('close')}"}
+    return Study([growths, {"volatility": from_row(period + 1, yearly)}], before=period)
 
 
 def price_history() -> list[Study]:

@@ -12,13 +12,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.features.bars import FUTURE_GROWTH, LABEL, growth, moving_averages, next_bar, volatility
+from barwright.features.bars import (
+    FUTURE_GROWTH,
+    LABEL,
+    growth,
+    moving_averages,
+    next_bar,
+    volatility,
+)
 from barwright.functions.columns import aggregate, aliased
 from barwright.functions.prices import signed_volume, true_range
 from barwright.functions.smoothing import memory, smooth
 from barwright.functions.windows import lag, running_sum
 from barwright.indicators.momentum import GAIN, LOSS, strength_index
-from barwright.operators.joins import lookup_side
+from barwright.operators.joins import broadcast_if_small, lookup_side
 from barwright.operators.ordering import top_k
 from barwright.operators.panel import Panel, Study, side_by_side
 from barwright.session import checkpoint
@@ -41,7 +48,7 @@ def first_features(bars: Panel) -> DataFrame:
 
 def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The rows to upsert into the stored table once the fresh bars, unique by key, are applied."""
-    fresh = checkpoint(fresh.select(*BAR_KEY, *INPUTS))
+    fresh = checkpoint(_news(checkpoint(fresh.select(*BAR_KEY, *INPUTS)), stored))
     starts = aggregate(fresh, ["ticker"], {"first_change": "min(ts)"})
     touched = stored.join(lookup_side(starts), "ticker")
     later = touched.where("ts >= first_change").select(*BAR_KEY, *INPUTS)
@@ -54,6 +61,13 @@ def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return _stored_columns(updated.where("coalesce(bars_back, 0) <= 1"))
 
 
+def _news(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh bars that differ from the stored ones. A backfill is mostly old news."""
+    keys = broadcast_if_small(fresh.select(*BAR_KEY), fresh.count())
+    overlap = stored.join(keys, list(BAR_KEY), "left_semi")
+    return fresh.exceptAll(overlap.select(*fresh.columns))
+
+
 def _lead_in(unchanged: DataFrame) -> DataFrame:
     """Each ticker's last rows, with values that make the recurrences arrive at the stored state.
 

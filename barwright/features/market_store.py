@@ -15,7 +15,7 @@ from barwright.functions.dates import utc_date
 from barwright.operators.keys import require_unique
 from barwright.session import concurrently
 from barwright.sources.bars import BAR_KEY
-from barwright.sources.store import Table
+from barwright.sources.store import Table, Version
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class MarketStore:
 
         served = {}
         for (name, table), number in zip(self.tables.items(), drafts, strict=True):
-            served[name] = table.read_draft(number)
+            served[name] = table.read_version(number)
             if not served[name].isEmpty():
                 table.versions.publish(number)
             elif table.exists():
@@ -66,7 +66,7 @@ class MarketStore:
     def _checked_draft(self, name: str, rows: DataFrame) -> int:
         table = self.tables[name]
         number = table.write_draft(rows)
-        require_unique(table.read_draft(number), table.keys, f"The new {name} table")
+        require_unique(table.read_version(number), table.keys, f"The new {name} table")
         return number
 
     def _fall_back(self, failure: Exception) -> MarketTables:
@@ -79,7 +79,7 @@ class MarketStore:
         logger.warning("A source failed; serving the stored tables. Cause: %s", failure)
         return self.load()
 
-    def live_versions(self) -> dict[str, list[tuple[int, str]]]:
+    def live_versions(self) -> dict[str, list[Version]]:
         """What each table consists of now. It differs after a refresh that wrote the table."""
         return {name: table.versions.live() for name, table in self.tables.items()}
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,10 @@ from barwright.functions.columns import aliased
 from barwright.indicators import cycle, momentum, trend, volume
 from barwright.indicators.patterns import all_patterns
 from barwright.indicators.transforms import PRICE_TRANSFORMS
-from barwright.operators.joins import unique_side
+from barwright.operators.joins import lookup_side, unique_side
 from barwright.operators.keys import earliest
 from barwright.operators.panel import Panel, Study
-from barwright.session import checkpoint, concurrently
+from barwright.session import concurrently
 
 
 def indicator_studies() -> list[Study]:
@@ -88,11 +87,12 @@ def since(df: DataFrame, first_date: dt.date = FIRST_DATE) -> DataFrame:
     return df.where(f"date >= DATE'{first_date}'")
 
 
-def hold_for_the_day(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give every bar the values that ``columns`` had on its ticker's first bar of the ``date``.
+def hold_for_the_day(bars: DataFrame, features: DataFrame) -> DataFrame:
+    """Give every bar the features of its ticker's first bar of the ``date``.
 
     This is the view of a desk that reads its indicators once a day.
     """
-    features, day = checkpoint(features), ["ticker", "date"]
-    opening = earliest(features.selectExpr(*day, "ts", *columns), day, ["ts"]).drop("ts")
-    return features.drop(*columns).join(opening, day).selectExpr(*features.columns)
+    day = ["ticker", "date"]
+    held = [name for name in features.columns if name not in bars.columns]
+    opening = earliest(features.selectExpr(*day, "ts", *held), day, ["ts"]).drop("ts")
+    return bars.join(lookup_side(opening), day).selectExpr(*bars.columns, *held)

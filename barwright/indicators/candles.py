@@ -129,7 +129,7 @@ def detect(patterns: Mapping[str, Pattern]) -> Study:
         return _TERM.sub(fetch, rule)
 
     scores = {
-        name: f"CASE WHEN {over_columns(up)} THEN 100 WHEN {over_columns(down)} THEN -100 ELSE 0 END"
+        name: f"IF({over_columns(up)}, 100, IF({over_columns(down)}, -100, 0))"
         for name, (up, down) in patterns.items()
     }
     longest = max(length(rule) for pattern in patterns.values() for rule in pattern)

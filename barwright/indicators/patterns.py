@@ -174,7 +174,9 @@ def crows() -> Study:
                 ascending("open1", "close3", "close1", "close2", "open3", "open2"),
             ),
             "cdlupsidegap2crows": bearish(
-                after_long_white, "short2 AND open3 > open2", ascending("close1", "close3", "close2")
+                after_long_white,
+                "short2 AND open3 > open2",
+                ascending("close1", "close3", "close2"),
             ),
             "cdl3blackrows": bearish(
                 "white1",

@@ -27,10 +27,11 @@ def money_flow_index(period: int = 14) -> Study:
         flow = f"IF(typical {comparison} previous_typical, typical * {VOLUME}, 0D)"
         return trailing("sum", flow, period)
 
+    rising_share = ratio_or_zero("100 * mfi_rising", "mfi_rising + mfi_falling")
     steps = [
         {"typical": TYPICAL_PRICE, "previous_typical": lag(TYPICAL_PRICE)},
         {"mfi_rising": turnover(">"), "mfi_falling": turnover("<")},
-        {"mfi": from_row(period + 1, ratio_or_zero("100 * mfi_rising", "mfi_rising + mfi_falling"))},
+        {"mfi": from_row(period + 1, rising_share)},
     ]
     return Study(steps, before=period)
 

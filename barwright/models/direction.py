@@ -83,7 +83,7 @@ class DirectionModel:
         live = versions.live()
         if not live:
             raise MissingDataError(f"No finished model is stored at {path}.")
-        folder = versions.path(live[-1][0])
+        folder = versions.path(live[-1].number)
         stages = PipelineModel.load(f"{folder}/stages")
         has_dummies = any(isinstance(stage, CountVectorizerModel) for stage in stages.stages)
         return cls(stages, spark.read.parquet(f"{folder}/levels") if has_dummies else None)

@@ -32,7 +32,7 @@ _NOT_FEATURES = {*BAR_KEY, *BAR_VALUES, *calendar_parts(), "day_offset", "split"
 
 
 def numeric_features(columns: Sequence[str]) -> list[str]:
-    """The columns that a model may learn from: no keys, raw prices, or anything about the future."""
+    """The columns that a model may learn from: no keys, no raw prices, nothing of the future."""
     return [name for name in columns if name not in _NOT_FEATURES and "future" not in name]
 
 

@@ -203,10 +203,8 @@ class Panel:
         within = self._evaluate(self.long_series(*reach(studies)), studies)
         ends = aggregate(within, block, {name: f"max_by({name}, ts)" for name in names})
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        earlier = {
-            f"_earlier_{name}": f"sum({name}) OVER (PARTITION BY {self.key} ORDER BY {BLOCK} {frame})"
-            for name in names
-        }
+        window = f"PARTITION BY {self.key} ORDER BY {BLOCK} {frame}"
+        earlier = {f"_earlier_{name}": f"sum({name}) OVER ({window})" for name in names}
         joined = result.join(lookup_side(ends.selectExpr(*block, *aliased(earlier))), block, "left")
         return with_columns(
             joined, {name: f"{name} + coalesce(_earlier_{name}, 0)" for name in names}

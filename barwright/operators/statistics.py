@@ -50,8 +50,8 @@ def describe(
     while (widest := widest * KEPT_SLICES // SLICES) > group_rows(df.sparkSession):
         brackets = checkpoint(_narrow(bracketed(), by, quantiles, found_brackets))
     exact = {
-        name: f"percentile(least(greatest(value, {low}), {high}), {double_literal(quantiles[name])})"
-        for name, (low, high) in found_brackets.items()
+        name: f"percentile(least(greatest(value, {name}_low), {name}_high), {level}D)"
+        for name, level in quantiles.items()
     }
     summary = aggregate(bracketed(), by, {**MOMENTS, **exact})
     return summary.select(*by, "value_count", "mean", "std", "minimum", *quantiles, "maximum")

@@ -9,7 +9,12 @@ from barwright.features.bars import bar_features
 from barwright.features.indexes import index_returns
 from barwright.features.macro import macro_table
 from barwright.features.market_store import MarketStore, MarketTables, describe_tables
-from barwright.features.table import feature_table, hold_for_the_day, with_indicators, with_market_context
+from barwright.features.table import (
+    feature_table,
+    hold_for_the_day,
+    with_indicators,
+    with_market_context,
+)
 from barwright.functions.dates import utc_date
 from barwright.operators.panel import Panel
 from barwright.plans.ingestion import parse_and_quarantine
@@ -86,9 +91,11 @@ def build_feature_table(
 
 def join_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the indicators and patterns of its ticker's first bar of the day."""
-    features = with_indicators(read_bars(spark, data_dir))
-    held = [name for name in features.columns if name not in (*BAR_KEY, *BAR_VALUES)]
-    return hold_for_the_day(features.selectExpr("*", f"{utc_date()} AS date"), held)
+    bars, dated = read_bars(spark, data_dir), f"{utc_date()} AS date"
+    return hold_for_the_day(
+        bars.current().selectExpr(*BAR_KEY, *BAR_VALUES, dated),
+        with_indicators(bars).selectExpr("*", dated),
+    )
 
 
 def incremental_feature_refresh(

@@ -150,7 +150,8 @@ def tune_direction_model(
 ) -> DataFrame:
     """Try boosted-tree settings on the validation split, and save the winner refitted on both."""
     folder = output_folder(spark, output_dir)
-    winner, report = selection.search(with_split(build_feature_table(spark, data_dir, folder)), grid)
+    features = with_split(build_feature_table(spark, data_dir, folder))
+    winner, report = selection.search(features, grid)
     winner.save(spark, f"{folder}/model")
     return Table(spark, f"{folder}/tuning_report", ["candidate"]).replace(report)
 
@@ -161,7 +162,7 @@ def model_strategy_report(
     output_dir: str | None = None,
     settings: BoostedTrees = BoostedTrees(),
 ) -> DataFrame:
-    """From raw bars to profit: fit one model and trade its test predictions in every configuration."""
+    """Fit one model and report what its test predictions earn in every configuration."""
     folder, configs = output_folder(spark, output_dir), STRATEGY_CONFIGS.read(spark, data_dir)
     features = with_split(build_feature_table(spark, data_dir, folder))
     scored = TrainingSet(features).fit(settings).score(features.where(IS_TEST_ROW))

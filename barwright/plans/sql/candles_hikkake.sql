@@ -11,8 +11,8 @@ WITH setups AS (
 ), forms AS (
     SELECT *, unnest(['plain', 'modified']) AS form, unnest([plain, modified]) AS side FROM setups
 ), pending AS (
-    SELECT *, last_value(if(side IS NULL, NULL, {'n': n, 'side': side, 'level': level}) IGNORE NULLS)
-                  OVER (PARTITION BY ticker, form ORDER BY n) AS setup
+    SELECT *, last_value(if(side IS NULL, NULL, {'n': n, 'side': side, 'level': level})
+                         IGNORE NULLS) OVER (PARTITION BY ticker, form ORDER BY n) AS setup
     FROM forms
 ), tested AS (
     SELECT *, side IS NULL AND n - setup.n <= 3 AND setup.side * (close - setup.level) > 0 AS beyond

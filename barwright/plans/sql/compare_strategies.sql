@@ -1,6 +1,7 @@
 -- uses: rival_configs as configs, capital_curve
 WITH curves AS (
-    SELECT *, list_sum(list(capital ORDER BY date DESC) OVER (PARTITION BY config_id)[1:30]) AS ending
+    SELECT *,
+           list_sum(list(capital ORDER BY date DESC) OVER (PARTITION BY config_id)[1:30]) AS ending
     FROM capital_curve
 )
 SELECT date, four.capital AS capital_four, one.capital AS capital_one,

@@ -1,6 +1,7 @@
 -- uses: fixed_stake_trades
 WITH names AS (
-    SELECT column_name AS predictor FROM (DESCRIBE scored_bars) WHERE starts_with(predictor, 'pred_')
+    SELECT column_name AS predictor FROM (DESCRIBE scored_bars)
+    WHERE starts_with(predictor, 'pred_')
     UNION SELECT 'pred_threshold'
 ), totals AS (
     SELECT predictor, count(ts) AS trades, coalesce(sum(gross), 0) AS gross,

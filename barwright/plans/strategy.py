@@ -116,7 +116,7 @@ def parameter_sweep(
     base: StrategyConfig = StrategyConfig(),
     settings: Mapping[str, Sequence[float]] = SWEEP,
 ) -> DataFrame:
-    """How the result responds to each parameter, changing one at a time. All runs share one pass."""
+    """How the result responds to each parameter, changed one at a time, all in one pass."""
     runs = one_at_a_time(base, settings)
     summary = _backtest(spark, data_dir, config_table(spark, list(runs.values()))).summary()
     names = ", ".join(text_literal(name) for name, _ in runs)

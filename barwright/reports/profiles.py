@@ -101,8 +101,9 @@ def signals_per_date(predictions: DataFrame) -> DataFrame:
         f"count_if(fired_{number} > 0) AS tickers)"
         for number, it in each.items()
     )
+    daily = {"counts": f"array({counts})", "opportunities": "sum(bars)"}
     return (
-        aggregate(ticker_days, ["date"], {"counts": f"array({counts})", "opportunities": "sum(bars)"})
+        aggregate(ticker_days, ["date"], daily)
         .selectExpr("*", "inline(counts)")
         .where("signals > 0")
         .select("predictor", "date", "signals", "tickers", "opportunities")
@@ -111,6 +112,6 @@ def signals_per_date(predictions: DataFrame) -> DataFrame:
 
 def sample_signals(predictions: DataFrame, size: int = 5, seed: int = 42) -> DataFrame:
     """A uniform sample of each predictor's signals that depends only on the seed and the data."""
-    lottery = F.xxhash64(F.lit(seed), "predictor", "ticker", "ts")
-    drawn = top_k(fired_signals(predictions), ["predictor"], [lottery, "ticker", "ts"], size, "draw")
+    lottery = [F.xxhash64(F.lit(seed), "predictor", "ticker", "ts"), "ticker", "ts"]
+    drawn = top_k(fired_signals(predictions), ["predictor"], lottery, size, "draw")
     return drawn.select("predictor", "draw", "ticker", "ts", "close", "probability")

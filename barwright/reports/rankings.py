@@ -15,18 +15,20 @@ from barwright.session import checkpoint
 from barwright.sources.predictions import BUY_THRESHOLD, buy_signal
 
 
-def best_first() -> list[Column]:
-    """The order of predictions: by falling probability, then ticker, then time."""
-    return [F.desc("probability"), F.asc("ticker"), F.asc("ts")]
+def best_first(score: str = "probability") -> list[Column]:
+    """The order of predictions: by falling score, then ticker, then time."""
+    return [F.desc(score), F.asc("ticker"), F.asc("ts")]
 
 
-def with_day_rank(predictions: DataFrame, superset: DataFrame | None = None) -> DataFrame:
-    """Add each prediction's ``day_rank`` within its date, or null if it has no probability.
+def with_day_rank(
+    predictions: DataFrame, score: str = "probability", superset: DataFrame | None = None
+) -> DataFrame:
+    """Add each prediction's ``day_rank`` within its date, or null if it has no score.
 
     See ``number_rows`` for ``superset``.
     """
-    ranked = number_rows(predictions, ["date"], best_first(), "day_rank", superset)
-    return with_columns(ranked, {"day_rank": "IF(probability IS NULL, NULL, int(day_rank))"})
+    ranked = number_rows(predictions, ["date"], best_first(score), "day_rank", superset)
+    return with_columns(ranked, {"day_rank": f"IF({score} IS NULL, NULL, int(day_rank))"})
 
 
 def top_and_bottom(predictions: DataFrame, k: int = 3, latest: int = 10) -> DataFrame:

@@ -18,6 +18,8 @@ BROADCAST_CELLS = "spark.barwright.broadcastCells"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Lets Spark remove a checkpoint once nothing refers to it, which long-running streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     # The default INT96 has no min/max statistics, so time filters could not skip row groups.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.functions.columns import aggregate
 from barwright.functions.prices import HAS_VALID_PRICES, PRICES
@@ -43,9 +46,12 @@ def bar_panel(deliveries: DataFrame) -> Panel:
     return Panel(valid_deliveries(deliveries), version="bar_id")
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> Panel:
-    """The bar panel of the ``fx_bars`` table in a data folder."""
-    return bar_panel(FX_BARS.read(spark, data_dir))
+def read_bars(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> Panel:
+    """The bar panel of a data folder, for all tickers or those listed. Unknown ones are skipped."""
+    deliveries = FX_BARS.read(spark, data_dir)
+    if tickers is not None:
+        deliveries = deliveries.where(F.col("ticker").isin(list(tickers)))
+    return bar_panel(deliveries)
 
 
 def bars_with_version_counts(deliveries: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         context = spark.sparkContext
-        self._path_class = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path_class(path).getFileSystem(context._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -20,10 +21,13 @@ class Folder:
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in this folder or a subfolder; none if it does not exist."""
         path = self._child(subfolder)
-        if not self._system.exists(path):
+        entries = self._system.listStatus(path) if self._system.exists(path) else []
+        if not len(entries):
             return []
-        entries = self._system.listStatus(path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Fetched as one "{path,path}" string, since every call into the JVM takes a millisecond.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def create_marker(self, name: str) -> None:
         """Create an empty file, which is atomic. Fails if the file exists."""

@@ -8,6 +8,7 @@ was before a write or after it, never in between. A table takes one writer at a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,12 +20,25 @@ from barwright.sources.files import Folder
 
 VERSION = "_version"
 
-# A full version replaces everything before it; a version of changes replaces rows by key.
-FULL, CHANGES = "full", "changes"
+# Upserts of similar size are folded into one when there are this many. A table then consists of
+# few versions, and a row is rewritten only once each time the table's age multiplies by this.
+FOLDED_AT_ONCE = 16
+
+
+class Version(NamedTuple):
+    """A published write, which takes the place of the versions from ``replaces_from`` on."""
+
+    number: int
+    replaces_from: int
+
+    @property
+    def span(self) -> int:
+        """How many writes it stands for."""
+        return self.number - self.replaces_from + 1
 
 
 class Versions:
-    """The numbered versions of whatever is saved in a folder."""
+    """The versions, numbered from 1, of whatever is saved in a folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
@@ -37,24 +51,23 @@ class Versions:
         """A number above every version, including those that were never published."""
         return max(self._written(), default=0) + 1
 
-    def publish(self, number: int, kind: str = FULL) -> None:
-        """Make a completely written version visible to readers."""
-        self._folder.create_marker(f"_published/{number:012d}.{kind}")
-
-    def live(self) -> list[tuple[int, str]]:
-        """Number and kind of the last published full version and of those after it, in order."""
-        live = []
-        for marker in self._folder.names("_published"):
-            number, kind = marker.split(".")
-            if kind == FULL:
-                live.clear()
-            live.append((int(number), kind))
+    def publish(self, number: int, replaces_from: int = 0) -> None:
+        """Show readers a completely written version, by default in place of all earlier ones."""
+        self._folder.create_marker(f"_published/{number}-{replaces_from}")
+
+    def live(self) -> list[Version]:
+        """The published versions that no later one has replaced, oldest first."""
+        markers = self._folder.names("_published")
+        live: list[Version] = []
+        for version in sorted(Version(*map(int, name.split("-"))) for name in markers):
+            live = [*(it for it in live if it.number < version.replaces_from), version]
         return live
 
     def superseded(self) -> list[str]:
-        """The folders that a later full version has replaced, for a retention policy to expire."""
-        oldest_live = min((number for number, _ in self.live()), default=0)
-        return [self.path(number) for number in self._written() if number < oldest_live]
+        """The folders that new readers will never open, for a retention policy to expire."""
+        live = {version.number for version in self.live()}
+        older = (number for number in self._written() if number < max(live, default=0))
+        return [self.path(number) for number in older if number not in live]
 
     def _written(self) -> list[int]:
         names = (name.partition("=") for name in self._folder.names())
@@ -67,7 +80,7 @@ class Table:
     Args:
         keys: The columns that identify a row. Filters on them reach the files.
         precedence: Columns whose highest values decide between two rows of a key, whichever was
-            written first. Without them the later write wins.
+            written first; rows equal in them must be copies. Without them the later write wins.
         partition_by: Columns to lay the files out by.
     """
 
@@ -96,17 +109,7 @@ class Table:
         live = self.versions.live()
         if not live:
             raise MissingDataError(f"No finished table is stored at {self.path}.")
-        numbers = [number for number, _ in live]
-        if live[0][1] == FULL and len(live) == 1:
-            rows = self._scan(numbers)
-        elif live[0][1] == FULL and not self.precedence:
-            # The bulk of the table is only filtered; just the changes are grouped.
-            changes = self._scan(numbers[1:])
-            untouched = self._scan(numbers[:1]).join(changes, self.keys, "left_anti")
-            rows = untouched.unionByName(latest(changes, self.keys, [VERSION]))
-        else:
-            rows = latest(self._scan(numbers), self.keys, [*self.precedence, VERSION])
-        return self._in_order(rows)
+        return self._merged(live)
 
     def write_draft(self, df: DataFrame) -> int:
         """Write a version that readers do not see yet, and return its number."""
@@ -122,20 +125,20 @@ class Table:
         self._schema = df.schema
         return number
 
-    def read_draft(self, number: int) -> DataFrame:
-        """The rows of one version, so that they can be checked before they are published."""
+    def read_version(self, number: int) -> DataFrame:
+        """The rows of one write. A draft can be checked this way before it is published."""
         return self._in_order(self._scan([number]))
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
         number = self.write_draft(df)
         self.versions.publish(number)
-        return self.read_draft(number)
+        return self.read_version(number)
 
     def replace_unless_empty(self, df: DataFrame) -> DataFrame:
         """Like ``replace``, but an empty ``df`` is only handed back and the old table stays."""
         number = self.write_draft(df)
-        written = self.read_draft(number)
+        written = self.read_version(number)
         if not written.isEmpty():
             self.versions.publish(number)
         return written
@@ -143,13 +146,35 @@ class Table:
     def upsert(self, df: DataFrame) -> DataFrame:
         """Add or replace rows by key, and return them as written. A repeat changes nothing."""
         number = self.write_draft(df)
-        self.versions.publish(number, CHANGES)
-        return self.read_draft(number)
+        self.versions.publish(number, replaces_from=number)
+        self._fold_upserts()
+        return self.read_version(number)
 
     def compact(self) -> None:
-        """Fold all upserts into one full version, which makes reads plain scans again."""
+        """Rewrite the table as a single version, which makes reading it a plain scan again."""
         self.replace(self.read())
 
+    def _fold_upserts(self) -> None:
+        recent = [version for version in self.versions.live() if version.replaces_from]
+        recent = recent[-FOLDED_AT_ONCE:]
+        if len(recent) == FOLDED_AT_ONCE and recent[0].span < 2 * recent[-1].span:
+            self.versions.publish(self.write_draft(self._merged(recent)), recent[0].replaces_from)
+            self._fold_upserts()
+
+    def _merged(self, versions: Sequence[Version]) -> DataFrame:
+        numbers = [version.number for version in versions]
+        starts_whole = not versions[0].replaces_from
+        if starts_whole and len(versions) == 1:
+            rows = self._scan(numbers)
+        elif starts_whole and not self.precedence:
+            # The bulk of the table is only filtered; just the changes are grouped.
+            changes = self._scan(numbers[1:])
+            untouched = self._scan(numbers[:1]).join(changes, self.keys, "left_anti")
+            rows = untouched.unionByName(latest(changes, self.keys, [VERSION]))
+        else:
+            rows = latest(self._scan(numbers), self.keys, self.precedence or [VERSION])
+        return self._in_order(rows)
+
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         paths = [self.versions.path(number) for number in numbers]

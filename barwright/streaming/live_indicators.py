@@ -17,8 +17,9 @@ from barwright.streaming.job import StreamJob
 
 PERIOD = 14
 
-_STATE = "bars LONG, micros LONG, close DOUBLE, gain DOUBLE, loss DOUBLE, atr DOUBLE, obv DOUBLE"
-_EMITTED = "ticker STRING, micros LONG, bar_id LONG, gain DOUBLE, loss DOUBLE, atr DOUBLE, obv DOUBLE"
+_RUNNING = "gain DOUBLE, loss DOUBLE, atr DOUBLE, obv DOUBLE"
+_STATE = f"bars LONG, micros LONG, close DOUBLE, {_RUNNING}"
+_EMITTED = f"ticker STRING, micros LONG, bar_id LONG, {_RUNNING}"
 _RESULT = "ticker STRING, ts TIMESTAMP, bar_id LONG, rsi DOUBLE, atr DOUBLE, obv DOUBLE"
 
 
@@ -56,7 +57,9 @@ class LiveIndicators(StreamJob):
             _emit_new_bars, _EMITTED, _STATE, "append", GroupStateTimeout.NoTimeout
         )
         rsi = f"{strength_index('gain', 'loss')} AS rsi"
-        rows = emitted.selectExpr("ticker", "timestamp_micros(micros) AS ts", "bar_id", rsi, "atr", "obv")
+        rows = emitted.selectExpr(
+            "ticker", "timestamp_micros(micros) AS ts", "bar_id", rsi, "atr", "obv"
+        )
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/live_indicators")
 
     def result(self) -> DataFrame:

@@ -32,8 +32,8 @@ class DailyTopPicks(UpsertJob):
 
     def apply(self, batch: DataFrame) -> None:
         month = f"{period_start('date', 'month')} AS month"
-        arrived = prediction_panel(batch).rows
-        new = self.scores.upsert(arrived.selectExpr(*BAR_KEY, "date", "score_id", "probability", month))
+        arrived = prediction_panel(batch).rows.select(*BAR_KEY, "date", "score_id", "probability")
+        new = self.scores.upsert(arrived.selectExpr("*", month))
         current = in_same_periods(self.scores.read(), new, "month", "date")
         best = top_k(current.where(self.is_buy), ["date"], best_first(), self.k, "place")
         leaders = {"leaders": "collect_list(struct(place, ticker, ts, probability))"}

@@ -45,6 +45,11 @@ def to_pandas(df) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def auc(scores: pd.Series, labels: pd.Series) -> float:
+    rises, others = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - rises * (rises + 1) / 2) / (rises * others)
+
+
 def assert_matches_definition(df, data_dir, name: str) -> None:
     actual, expected = df.toArrow(), run_sql(data_dir, definition(name))
     assert _types(actual) == _types(expected)

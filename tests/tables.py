@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from barwright.functions.prices import PRICES
 from barwright.sources import raw
 
 UTC = dt.timezone.utc
@@ -93,7 +94,8 @@ def random_walk(ticker, count, seed, step=1.0, reversion=0.0, frozen=()):
             prices = [first, max(first, last) + above, min(first, last) - below, last]
         first, high, low, close = (float(np.float32(round(it, 3))) for it in prices)
         volume = rng.choice([None, 0, 3_000_000_000]) if number % 17 == 0 else rng.randrange(5000)
-        rows.append(bar(number * step, close, ticker, open=first, high=high, low=low, volume=volume))
+        values = {"open": first, "high": high, "low": low, "volume": volume}
+        rows.append(bar(number * step, close, ticker, **values))
     return rows
 
 
@@ -125,7 +127,7 @@ def awkward_market(lead_bars=2600, other_bars=600):
         *(bar(-3200 + hour, 50.0 + hour % 3, "EARLY") for hour in range(0, 300, 20)),
         bar(5, 2.0, "ONCE", high=1.0, low=3.0),
     ]
-    deliveries = _with_faults(clean, "bar_id", ("open", "high", "low", "close"), rng)
+    deliveries = _with_faults(clean, "bar_id", PRICES, rng)
     deliveries += [deliveries[0]] * 500
 
     newer = [{**row, "ts": row["ts"] + hours * HOUR} for row in random_walk("", 40, 8)]
@@ -191,7 +193,7 @@ def awkward_market(lead_bars=2600, other_bars=600):
     return {
         "fx_bars": deliveries,
         "bar_downloads": downloads,
-        "scored_bars": _with_faults(scores, "score_id", ("high", "low", "close", "probability"), rng),
+        "scored_bars": _with_faults(scores, "score_id", (*PRICES[1:], "probability"), rng),
         "fx_ticks": _with_faults(ticks, "tick_id", ("price",), rng),
         "index_bars": _with_faults(quotes, "quote_id", ("close",), rng),
         "macro_series": _with_faults(observations, "obs_id", ("value",), rng),

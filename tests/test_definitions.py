@@ -1,23 +1,42 @@
-"""Every job that SQL can state gives the result of that SQL."""
+"""Every job that SQL can state gives the result of that SQL, on three kinds of input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barwright.plans.catalog import jobs
 from barwright.plans.sql import has_definition
-from barwright.session import GROUP_ROWS, BROADCAST_CELLS
+from barwright.session import BROADCAST_CELLS, GROUP_ROWS
 from tests.comparison import assert_matches_definition
+from tests.tables import write_tables
 
 DEFINED_JOBS = [name for name in jobs() if has_definition(name)]
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_sample_tables(spark, test_data, name):
-    data_dir = str(test_data / "sf0.01")
-    assert_matches_definition(jobs()[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, test_data, awkward_dir, tmp_path_factory):
+    """Run the selected comparisons several at a time, since small jobs mostly wait."""
+    # With these limits the awkward tables take the paths that are meant for very large ones.
+    cramped = spark.newSession()
+    cramped.conf.set(GROUP_ROWS, "64")
+    cramped.conf.set(BROADCAST_CELLS, "0")
+    inputs = {
+        "sample": (spark, str(test_data / "sf0.01")),
+        "awkward": (cramped, awkward_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(tables, name):
+        session, data_dir = inputs[tables]
+        assert_matches_definition(jobs()[name](session, data_dir), data_dir, name)
+
+    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(it["tables"], it["name"]): pool.submit(compare, **it) for it in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_awkward_tables_when_nothing_fits_one_task(spark, setting, awkward_dir, name):
-    setting(GROUP_ROWS, 64)
-    setting(BROADCAST_CELLS, 0)
-    assert_matches_definition(jobs()[name](spark, awkward_dir), awkward_dir, name)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
