@@ -281,13 +281,26 @@ def bottoms() -> Study:
     )
 
 
+def _mat_hold(penetration: float) -> Pattern:
+    if penetration <= 0:
+        return Pattern()
+    floor = f"close1 - {double_literal(penetration)} * body1"
+    return bullish(
+        "long1 AND white1 AND short2 AND short3 AND short4",
+        "black2 AND bottom2 > close1",
+        ascending("top4", "top3", "top2"),
+        ascending(floor, "bottom3", "close1"),
+        ascending(floor, "bottom4", "close1"),
+        "white5 AND open5 > close4 AND close5 > greatest(high2, high3, high4)",
+    )
+
+
 def long_formations(penetration: float = 0.0) -> Study:
     """Formations of four and five bars.
 
     ``penetration`` is the share of the first body that a mat hold's pause may give back. The
     pause has to give back something, so at 0 there is no mat hold.
     """
-    floor = f"close1 - {double_literal(penetration)} * body1"
     return detect(
         {
             "cdl3linestrike": two_sided(
@@ -310,14 +323,7 @@ def long_formations(penetration: float = 0.0) -> Study:
                 ascending("close4", "close3", "close2"),
                 "long5 AND white5 AND open5 > close4 AND close5 > close1",
             ),
-            "cdlmathold": bullish(
-                "long1 AND white1 AND short2 AND short3 AND short4",
-                "black2 AND bottom2 > close1",
-                ascending("top4", "top3", "top2"),
-                ascending(floor, "bottom3", "close1"),
-                ascending(floor, "bottom4", "close1"),
-                "white5 AND open5 > close4 AND close5 > greatest(high2, high3, high4)",
-            ),
+            "cdlmathold": _mat_hold(penetration),
         }
     )
 

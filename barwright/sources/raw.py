@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.errors import MissingDataError
 
+# Keeps a stream that has fallen behind from catching up in one unbounded batch.
+BATCH_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Source:
@@ -36,7 +39,9 @@ class Source:
                 raise
             raise MissingDataError(f"The {self.name} table was not found at {path}.") from error
 
-    def stream(self, spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+    ) -> DataFrame:
         """Read the Parquet files that arrive in a folder, at most ``batch_bytes`` per batch."""
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         return spark.readStream.schema(self.schema).options(**limit).parquet(folder)
