@@ -7,8 +7,6 @@ that can differ.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ _WINDOWED = (growth([1]), moving_averages(), volatility(), next_bar())
 def first_features(bars: Panel) -> DataFrame:
     """The table for a whole history."""
     unset = (f"double(NULL) AS resume_{name}" for name in (*_AVERAGED, "obv"))
-    return _stored_columns(_compute(replace(bars, rows=bars.rows.selectExpr("*", *unset))))
+    return _stored_columns(_compute(bars.with_rows(bars.rows.selectExpr("*", *unset))))
 
 
 def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -50,10 +50,9 @@ def with_indicators(bars: Panel, *more: Study) -> DataFrame:
     """
     # The cycle comes first, so that only narrow rows pass through Python and the second shuffle.
     tracked = cycle.dominant_cycle(bars, cycle.PERIOD, cycle.PHASE)
-    if bars.version:
-        tracked = tracked.drop(bars.version)
-    studies = [*more, *indicator_studies(), cycle.trend_mode(), *all_patterns()]
-    return Panel(tracked, bars.key, parent=bars).compute(*studies).drop(*cycle.TREND_MODE_INPUTS)
+    from_phase = [Study([cycle.SINE_LINES]), cycle.trend_mode()]
+    studies = [*from_phase, *more, *indicator_studies(), *all_patterns()]
+    return tracked.compute(*studies).drop(*cycle.TREND_MODE_INPUTS)
 
 
 def with_market_context(bars: DataFrame, indexes: DataFrame, macro: DataFrame) -> DataFrame:

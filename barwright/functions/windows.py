@@ -5,6 +5,10 @@ clause is left as a placeholder that ``Panel.compute`` fills in, because only th
 the series have been cut into blocks.
 """
 
+from collections.abc import Sequence
+
+from barwright.functions.columns import Formulas
+
 SERIES_WINDOW = "{series}"
 
 # Windows over consecutive segments of a block, by the number of rows in a segment.
@@ -19,9 +23,10 @@ POSITION = "_position"
 OWNED = "_owned"
 
 
-def uses_segments(formula: str) -> bool:
-    """Whether a formula needs one of the ``SEGMENT_WINDOWS``."""
-    return any(window in formula for window in SEGMENT_WINDOWS.values())
+def uses_segments(steps: Sequence[Formulas]) -> bool:
+    """Whether any formula needs one of the ``SEGMENT_WINDOWS``."""
+    formulas = [sql for step in steps for sql in step.values()]
+    return any(window in sql for sql in formulas for window in SEGMENT_WINDOWS.values())
 
 
 def lag(value: str, rows: int = 1, default: str = "NULL") -> str:

@@ -12,9 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
 
-from barwright.functions.columns import aliased
 from barwright.functions.windows import POSITION, lag, trailing
 from barwright.operators.panel import Panel, Study
 from barwright.operators.recurrence import Recurrence, State, run_recurrences
@@ -104,16 +102,16 @@ PERIOD = Recurrence(_advance_period, ("ht_dcperiod", "ht_phasor_inphase", "ht_ph
 TREND_MODE_INPUTS = ("cycle_phase", "cycle_period", "cycle_price", "cycle_mean")
 PHASE = Recurrence(_advance_phase, ("ht_dcphase", *TREND_MODE_INPUTS))
 
+# Over the phase: two lines that cross at the turning points of the cycle.
 SINE_LINES = {
     "ht_sine_sine": "sin(radians(ht_dcphase))",
     "ht_sine_leadsine": "sin(radians(ht_dcphase + 45))",
 }
 
 
-def dominant_cycle(bars: Panel, *parts: Recurrence) -> DataFrame:
+def dominant_cycle(bars: Panel, *parts: Recurrence) -> Panel:
     """The current bars with the cycle's ``PERIOD``, its ``PHASE`` in degrees, or both."""
-    tracked = run_recurrences(bars, "close", parts, LEAD_IN)
-    return tracked.selectExpr("*", *aliased(SINE_LINES)) if PHASE in parts else tracked
+    return run_recurrences(bars, "close", parts, LEAD_IN)
 
 
 def trend_mode() -> Study:

@@ -23,9 +23,9 @@ from barwright.sources.bars import BAR_KEY
 from barwright.sources.predictions import BUY_THRESHOLD, buy_signal
 from barwright.sources.store import Versions
 
-# A level outside the most frequent so many has about half the rows that a leaf needs, at most. No
-# tree could split on its dummy, so leaving it out bounds the vector without changing the model.
-MOST_DUMMIES = int(2 / MIN_LEAF_SHARE)
+# No tree can split on a dummy that has under half the rows that a leaf needs. Leaving those out of
+# the vector changes no model, and bounds each group at 400 dummies however many tickers there are.
+RAREST_DUMMY_SHARE = MIN_LEAF_SHARE / 2
 
 # Every tree level is a Spark job, so tiny partitions cost more than they save.
 FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 5_000, 250_000
@@ -110,7 +110,7 @@ class TrainingSet:
         if not self.size:
             raise MissingDataError(f"No {' or '.join(splits)} bar has a next bar to learn from.")
         self._levels = dummy_levels(features, counted=usable) if dummies else None
-        self._encoding = _encoding(numeric_features(features.columns), self._levels)
+        self._encoding = _encoding(numeric_features(features.columns), self._vocabulary())
 
         # A fixed layout makes the row sampling, and so the model, independent of the input order.
         partitions = _partitions(features.sparkSession, self.size)
@@ -123,14 +123,18 @@ class TrainingSet:
         classifier = settings.estimator(self.size).fit(self._rows)
         return DirectionModel(PipelineModel([*self._encoding, classifier]), self._levels)
 
+    def _vocabulary(self) -> list[str]:
+        if self._levels is None:
+            return []
+        common = self._levels.where(f"row_count >= {RAREST_DUMMY_SHARE * self.size}")
+        return [name for _, name in sorted(common.select("position", "name").collect())]
 
-def _encoding(numeric: Sequence[str], levels: DataFrame | None) -> list[Transformer]:
+
+def _encoding(numeric: Sequence[str], vocabulary: list[str]) -> list[Transformer]:
     inputs = [f"input_{name}" for name in numeric]
     columns = [f"{finite_or_zero(name)} AS input_{name}" for name in numeric]
     one_hot = []
-    if levels is not None:
-        common = levels.orderBy(F.desc("row_count"), "position").limit(MOST_DUMMIES).collect()
-        vocabulary = [level.name for level in sorted(common, key=lambda level: level.position)]
+    if vocabulary:
         one_hot.append(CountVectorizerModel.from_vocabulary(vocabulary, "dummy_names", "dummies"))
         columns.append(f"{DUMMY_NAMES} AS dummy_names")
         inputs.append("dummies")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from barwright.operators.ordering import number_rows_in_runs, oversized_groups
 from barwright.session import group_rows
 
 BLOCK = "_block"
+_ROW = "_row"
 
 # Up to this many long series are singled out by name. If there are more, every series is cut.
 MOST_NAMED_SERIES = 1000
@@ -87,24 +89,40 @@ def side_by_side(*step_lists: Sequence[Formulas]) -> list[Formulas]:
     return merged
 
 
-@dataclass(frozen=True)
+class _ByLength(NamedTuple):
+    """The untouched rows of the short series, and the numbered current rows of the long ones."""
+
+    short: DataFrame
+    long: DataFrame | None
+
+
 class Panel:
     """A table of time series, ordered by column ``ts``.
 
-    Attributes:
+    Args:
         rows: The table. ``key`` and ``ts`` must not be null.
         key: The column that names a row's series.
         version: If a series can have several rows for one time, the column whose highest value
             marks the current one.
         condition: A SQL condition on current rows. Rows that fail it are not part of any series.
-        parent: A panel with the same series, whose lengths need not be counted a second time.
     """
 
-    rows: DataFrame
-    key: str = "ticker"
-    version: str | None = None
-    condition: str | None = None
-    parent: Panel | None = None
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str = "ticker",
+        version: str | None = None,
+        condition: str | None = None,
+    ) -> None:
+        self.rows = rows
+        self.key = key
+        self.version = version
+        self.condition = condition
+        self._partition = f"PARTITION BY {key}, {BLOCK}"
+
+    def with_rows(self, rows: DataFrame) -> Panel:
+        """A panel of other rows under the same rules."""
+        return Panel(rows, self.key, self.version, self.condition)
 
     def current(self) -> DataFrame:
         """One row per series and time, for work that needs no neighbours."""
@@ -114,7 +132,7 @@ class Panel:
         """The current rows with the output columns of all the studies added."""
         blocks, long_blocks = self._uncut(), self.long_series(*reach(studies))
         if long_blocks is not None:
-            blocks = blocks.unionByName(long_blocks)
+            blocks = blocks.unionByName(long_blocks.drop(_ROW))
         result = self._evaluate(self._resolve_in_blocks(blocks), studies)
         running = [study for study in studies if study.totals]
         if running and long_blocks is not None:
@@ -128,40 +146,42 @@ class Panel:
 
     def long_series(self, before: int, after: int) -> DataFrame | None:
         """The current rows of all other series in overlapping blocks; None if there are none."""
-        numbered = self._by_length[1]
+        numbered = self._by_length.long
         if numbered is None:
             return None
         size = max(group_rows(self.rows.sparkSession) // BLOCKS_PER_LIMIT, before + after, 1)
-        first_reader = f"greatest(_row - 1 - {after}, 0) div {size}"
-        last_reader = f"(_row - 1 + {before}) div {size}"
+        first_reader = f"greatest({_ROW} - 1 - {after}, 0) div {size}"
+        last_reader = f"({_ROW} - 1 + {before}) div {size}"
         copies = numbered.selectExpr(
             "*", f"explode(sequence({first_reader}, {last_reader})) AS {BLOCK}"
         )
-        return copies.selectExpr("* EXCEPT (_row)", f"{BLOCK} = (_row - 1) div {size} AS {OWNED}")
+        return copies.selectExpr("*", f"{BLOCK} = ({_ROW} - 1) div {size} AS {OWNED}")
 
-    @cached_property
-    def _long_names(self) -> list[str]:
-        if self.parent is not None:
-            return self.parent._long_names
-        found = oversized_groups(self.rows, [self.key]).take(MOST_NAMED_SERIES + 1)
-        return [row[self.key] for row in found]
+    def reassemble(self, short: DataFrame, long: DataFrame | None) -> Panel:
+        """A panel from the owned rows of ``short_series`` and ``long_series`` with columns added.
+
+        It stays divided as this one is, so its series are not counted and numbered again.
+        """
+        spent = [BLOCK, OWNED, *filter(None, [self.version])]
+        parts = _ByLength(short.drop(*spent), None if long is None else long.drop(*spent))
+        rows = parts.short if long is None else parts.short.unionByName(parts.long.drop(_ROW))
+        panel = Panel(rows, self.key)
+        panel._by_length = parts
+        return panel
 
     @cached_property
-    def _by_length(self) -> tuple[DataFrame, DataFrame | None]:
-        """The untouched rows of the short series, and the numbered current rows of the long."""
-        names = self._long_names
-        if not names:
-            return self.rows, None
+    def _by_length(self) -> _ByLength:
+        found = oversized_groups(self.rows, [self.key]).take(MOST_NAMED_SERIES + 1)
+        if not found:
+            return _ByLength(self.rows, None)
+        names = [row[self.key] for row in found]
         is_long = F.col(self.key).isin(names) if len(names) <= MOST_NAMED_SERIES else F.lit(True)
         long_rows = self._current(self.rows.where(is_long))
-        return self.rows.where(~is_long), number_rows_in_runs(long_rows, [self.key], ["ts"], "_row")
-
-    @property
-    def _partition(self) -> str:
-        return f"PARTITION BY {self.key}, {BLOCK}"
+        numbered = number_rows_in_runs(long_rows, [self.key], ["ts"], _ROW)
+        return _ByLength(self.rows.where(~is_long), numbered)
 
     def _uncut(self) -> DataFrame:
-        return self._by_length[0].selectExpr("*", f"0L AS {BLOCK}", f"true AS {OWNED}")
+        return self._by_length.short.selectExpr("*", f"0L AS {BLOCK}", f"true AS {OWNED}")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.version:
@@ -177,10 +197,10 @@ class Panel:
         return blocks.where(self.condition) if self.condition else blocks
 
     def _evaluate(self, blocks: DataFrame, studies: Sequence[Study]) -> DataFrame:
-        steps = side_by_side(*map(_ending_in_projection, studies))
+        steps = side_by_side(*map(_lined_up, studies))
         windows = {"series": f"{self._partition} ORDER BY ts"}
         df = blocks.selectExpr("*", f"row_number() OVER ({windows['series']}) AS {POSITION}")
-        if any(uses_segments(sql) for step in steps for sql in step.values()):
+        if uses_segments(steps):
             df = df.selectExpr(
                 "*",
                 f"({POSITION} - 1) div {LONG_SEGMENT} AS _long",
@@ -211,7 +231,11 @@ class Panel:
         )
 
 
-def _ending_in_projection(study: Study) -> list[Formulas]:
-    """Line the studies' last windows up, so that no window has to buffer the wide final rows."""
+def _lined_up(study: Study) -> list[Formulas]:
+    """The study's steps, shifted so that they fall into the same passes as those of others.
+
+    The very last step is kept free of windows, which would have to buffer the widest rows, and
+    the two steps of every smoothing fall on the same beat.
+    """
     ends_in_window = any(SERIES_WINDOW in sql for sql in study.steps[-1].values())
-    return [*study.steps, {}] if ends_in_window else list(study.steps)
+    return [*study.steps, {}] if ends_in_window or uses_segments(study.steps) else [*study.steps]

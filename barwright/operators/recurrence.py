@@ -42,25 +42,24 @@ class Recurrence(NamedTuple):
 
 def run_recurrences(
     panel: Panel, source: str, recurrences: Sequence[Recurrence], lead_in: int
-) -> DataFrame:
+) -> Panel:
     """The panel's current rows with the outputs of the recurrences added; NaN becomes null.
 
     ``lead_in`` is how many earlier values of column ``source`` a block gets to see.
     """
-    columns = panel.rows.columns + [name for _, outputs in recurrences for name in outputs]
     block = [panel.key, BLOCK]
     run = partial(_run_blocks, block=block, source=source, recurrences=recurrences)
 
-    short = run(panel.short_series()).selectExpr(*columns)
+    short = run(panel.short_series()).drop("_start", "_end")
     long_blocks = panel.long_series(before=lead_in, after=0)
     if long_blocks is None:
-        return short
+        return panel.reassemble(short, None)
 
     result = checkpoint(run(long_blocks))
     while not (wrong := checkpoint(_wrong_starts(result, panel.key))).isEmpty():
         confirmed = result.join(wrong, block, "left_anti")
         result = checkpoint(confirmed.unionByName(run(long_blocks.join(wrong, block))))
-    return short.unionByName(result.selectExpr(*columns))
+    return panel.reassemble(short, result.drop("_start", "_end"))
 
 
 def _run_blocks(

@@ -99,16 +99,16 @@ def chaikin_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_cycle_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the dominant price cycle, and its in-phase and quadrature parts."""
     tracked = cycle.dominant_cycle(read_bars(spark, data_dir), cycle.PERIOD)
-    return tracked.select(*BAR_KEY, *cycle.PERIOD.outputs)
+    return tracked.current().select(*BAR_KEY, *cycle.PERIOD.outputs)
 
 
 def hilbert_phase_sine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phase of the dominant cycle, and the two sine lines that cross at its turns."""
     tracked = cycle.dominant_cycle(read_bars(spark, data_dir), cycle.PHASE)
-    return tracked.select(*BAR_KEY, "ht_dcphase", *cycle.SINE_LINES)
+    return tracked.current().selectExpr(*BAR_KEY, "ht_dcphase", *aliased(cycle.SINE_LINES))
 
 
 def hilbert_trend_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the market is trending (1) or cycling (0) on each bar."""
-    bars = read_bars(spark, data_dir)
-    return per_bar(Panel(cycle.dominant_cycle(bars, cycle.PHASE), parent=bars), cycle.trend_mode())
+    tracked = cycle.dominant_cycle(read_bars(spark, data_dir), cycle.PHASE)
+    return per_bar(tracked, cycle.trend_mode())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +114,7 @@ def score_with_saved_model(
     new = checkpoint(fresh.where("origin = 'inserted'").select(*BAR_KEY))
     history = merged_panel(FX_BARS.read(spark, data_dir), lines)
     needed = history.rows.join(lookup_side(new.select("ticker").distinct()), "ticker", "left_semi")
-    features = feature_table(replace(history, rows=needed), **market_context(spark, data_dir))
+    features = feature_table(history.with_rows(needed), **market_context(spark, data_dir))
 
     scored = model.score(features.join(lookup_side(new), list(BAR_KEY), "left_semi"))
     columns = (*BAR_KEY, "date", "close", "known_ticker", "probability", "signal")

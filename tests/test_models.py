@@ -7,7 +7,6 @@ import pytest
 
 from barwright.errors import MissingDataError
 from barwright.features.bars import FUTURE_GROWTH, LABEL
-from barwright.models import direction
 from barwright.models.direction import DirectionModel, TrainingSet
 from barwright.models.matrix import with_split
 from barwright.models.selection import search
@@ -60,14 +59,13 @@ def test_nothing_to_learn_from_is_reported(planted):
         TrainingSet(planted.where("split = 'test'"))
 
 
-def test_rare_tickers_stay_known_but_do_not_widen_the_vector(planted, monkeypatch):
-    monkeypatch.setattr(direction, "MOST_DUMMIES", 60)
+def test_rare_tickers_stay_known_but_do_not_widen_the_vector(planted):
     rare = "IF(int(ts) % 10 = 0, concat('RARE', int(ts)), ticker) AS ticker"
     features = planted.selectExpr("* EXCEPT (ticker)", rare)
     model = TrainingSet(features).fit(SMALL)
 
     vocabulary = model.stages.stages[1].vocabulary
-    assert len(vocabulary) == 60
+    assert not [name for name in vocabulary if "RARE" in name]
     assert {"ticker_T0", "ticker_T3", "month_March", "month_weekday_March_6"} <= set(vocabulary)
     # April falls in the test split, so no tree could use it.
     assert "month_April" not in vocabulary

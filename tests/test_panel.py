@@ -114,7 +114,7 @@ def test_cycle_is_the_same_in_blocks_even_across_a_freeze(spark, setting):
     rows = random_walk("LEAD", 9000, 6, frozen=range(1500, 4500))
 
     def tracked():
-        return by_time(cycle.dominant_cycle(panel_of(spark, rows), cycle.PERIOD))
+        return by_time(cycle.dominant_cycle(panel_of(spark, rows), cycle.PERIOD).current())
 
     whole = tracked()
     setting(GROUP_ROWS, 1000)
@@ -123,7 +123,7 @@ def test_cycle_is_the_same_in_blocks_even_across_a_freeze(spark, setting):
 
 def test_cycle_finds_the_period_of_a_sine_wave(spark):
     closes = 100 + np.sin(2 * np.pi * np.arange(400) / 20)
-    result = by_time(cycle.dominant_cycle(panel_of(spark, bars(closes)), cycle.PERIOD))
+    result = by_time(cycle.dominant_cycle(panel_of(spark, bars(closes)), cycle.PERIOD).current())
     assert result["ht_dcperiod"].first_valid_index() == 32
     np.testing.assert_allclose(result["ht_dcperiod"][200:], 20, atol=0.1)
 
@@ -135,5 +135,7 @@ def test_recurrence_that_never_forgets_is_repaired_block_by_block(spark, setting
 
     setting(GROUP_ROWS, 40)
     panel = panel_of(spark, [*bars(range(1, 46), "LONG"), *bars([5.0, 7.0], "SHORT")])
-    result = by_time(run_recurrences(panel, "close", [Recurrence(advance, ["total"])], lead_in=3))
+    summed = run_recurrences(panel, "close", [Recurrence(advance, ["total"])], lead_in=3)
+    result = by_time(summed.compute(Study([{"step": f"total - {lag('total', default='0')}"}], 1)))
     assert result["total"].tolist() == [*np.cumsum(range(1, 46)), 5, 12]
+    assert result["step"].tolist() == result["close"].tolist()
