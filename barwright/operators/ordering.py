@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import Formulas, aggregate
+from barwright.functions.columns import Formulas, aggregate, quoted
 from barwright.operators.joins import lookup_side
 from barwright.session import group_rows, checkpoint
 
@@ -49,24 +49,28 @@ def number_rows(
 
 def number_rows_in_runs(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """``number_rows`` for a caller that already knows that some group is large."""
-    runs = _sorted_runs(df, by, order)
-    placed = _with_earlier_runs(runs, by, {"_run_total": "count(*)", "_run_start": "min(_serial)"})
-    return placed.select(*df.columns, F.expr(f"_earlier + _serial - _run_start + 1 AS {name}"))
+    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, {"rows": "1"})
+    number = f"_earlier_rows + _serial - _first_serial + 1 AS {name}"
+    return placed.selectExpr(*map(quoted, df.columns), number)
 
 
-def running_total(
-    df: DataFrame, by: Sequence[str], order: Order, value: str, name: str
+def running_totals(
+    df: DataFrame, by: Sequence[str], order: Order, values: Sequence[str]
 ) -> DataFrame:
-    """Sum ``value`` over each group's rows up to and including the current one."""
+    """Add ``<value>_so_far``: each value's sum over its group up to and including this row."""
 
-    def so_far(*partition: str) -> Column:
+    def so_far(value: str, *partition: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     if oversized_groups(df, by).isEmpty():
-        return df.withColumn(name, so_far(*by))
-    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, {"_run_total": f"sum({value})"})
-    return placed.select(*df.columns, (so_far(*by, "_run") + F.col("_earlier")).alias(name))
+        return df.withColumns({f"{value}_so_far": so_far(value, *by) for value in values})
+    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, {it: it for it in values})
+    totals = (
+        (so_far(value, *by, "_run") + F.col(f"_earlier_{value}")).alias(f"{value}_so_far")
+        for value in values
+    )
+    return placed.select(*df.columns, *totals)
 
 
 def _number_in_window(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -80,10 +84,11 @@ def _sorted_runs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(ranged.selectExpr("*", *labels))
 
 
-def _with_earlier_runs(runs: DataFrame, by: Sequence[str], summary: Formulas) -> DataFrame:
-    """Attach each run's summary, and as ``_earlier`` the ``_run_total`` of the runs before it."""
+def _with_earlier_runs(runs: DataFrame, by: Sequence[str], values: Formulas) -> DataFrame:
+    """Attach each run's ``_first_serial``, and each value's sum over the group's earlier runs."""
+    sums = {name: f"sum({value})" for name, value in values.items()}
+    totals = aggregate(runs, [*by, "_run"], {"_first_serial": "min(_serial)", **sums})
+    # A group has at most one row here for each shuffle partition.
     before = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    totals = aggregate(runs, [*by, "_run"], summary).withColumn(
-        "_earlier", F.coalesce(F.sum("_run_total").over(before), F.lit(0))
-    )
-    return runs.join(lookup_side(totals), [*by, "_run"])
+    earlier = {f"_earlier_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums}
+    return runs.join(lookup_side(totals.withColumns(earlier).drop(*sums)), [*by, "_run"])

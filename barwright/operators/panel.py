@@ -26,10 +26,10 @@ from barwright.functions.windows import (
     SHORT_SEGMENT,
     uses_segments,
 )
-from barwright.operators.joins import lookup_side
+from barwright.operators.joins import broadcast_if_small
 from barwright.operators.keys import latest
-from barwright.operators.ordering import number_rows_in_runs, oversized_groups
-from barwright.session import group_rows
+from barwright.operators.ordering import number_rows_in_runs, oversized_groups, running_totals
+from barwright.session import checkpoint, group_rows
 
 BLOCK = "_block"
 _ROW = "_row"
@@ -219,16 +219,15 @@ class Panel:
     def _add_earlier_blocks(self, result: DataFrame, studies: Sequence[Study]) -> DataFrame:
         """Turn running sums within a block into running sums over the whole series."""
         names = [name for study in studies for name in study.totals]
-        block = [self.key, BLOCK]
         within = self._evaluate(self.long_series(*reach(studies)), studies)
-        ends = aggregate(within, block, {name: f"max_by({name}, ts)" for name in names})
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        window = f"PARTITION BY {self.key} ORDER BY {BLOCK} {frame}"
-        earlier = {f"_earlier_{name}": f"sum({name}) OVER ({window})" for name in names}
-        joined = result.join(lookup_side(ends.selectExpr(*block, *aliased(earlier))), block, "left")
-        return with_columns(
-            joined, {name: f"{name} + coalesce(_earlier_{name}, 0)" for name in names}
+        last_values = {name: f"max_by({name}, ts)" for name in names}
+        ends = checkpoint(aggregate(within, [self.key, BLOCK], last_values))
+        handed_on = running_totals(ends, [self.key], [BLOCK], names).selectExpr(
+            self.key, f"{BLOCK} + 1 AS {BLOCK}", *(f"{name}_so_far" for name in names)
         )
+        joined = result.join(broadcast_if_small(handed_on, ends.count()), [self.key, BLOCK], "left")
+        whole = {name: f"{name} + coalesce({name}_so_far, 0)" for name in names}
+        return with_columns(joined, whole)
 
 
 def _lined_up(study: Study) -> list[Formulas]:

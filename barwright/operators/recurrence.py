@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barwright.functions.windows import OWNED
+from barwright.operators.joins import lookup_side
 from barwright.operators.panel import BLOCK, Panel
 from barwright.session import checkpoint
 
@@ -55,10 +56,20 @@ def run_recurrences(
     if long_blocks is None:
         return panel.reassemble(short, None)
 
+    def states_of(rows: DataFrame, repaired: bool) -> DataFrame:
+        first_rows = rows.where("_end IS NOT NULL")
+        return first_rows.selectExpr(*block, "_start", "_end", f"{repaired} AS _repaired")
+
     result = checkpoint(run(long_blocks))
-    while not (wrong := checkpoint(_wrong_starts(result, panel.key))).isEmpty():
-        confirmed = result.join(wrong, block, "left_anti")
-        result = checkpoint(confirmed.unionByName(run(long_blocks.join(wrong, block))))
+    states = guessed = checkpoint(states_of(result, repaired=False))
+    # Each pass settles at least the first wrong block of every series, and stores only states.
+    while not (wrong := lookup_side(_wrong_starts(states, panel.key))).isEmpty():
+        again = states_of(run(long_blocks.join(wrong, block)), repaired=True)
+        states = checkpoint(states.join(wrong, block, "left_anti").unionByName(again))
+    if states is not guessed:
+        starts = lookup_side(states.where("_repaired").selectExpr(*block, "_start AS _true_start"))
+        repaired = checkpoint(run(long_blocks.join(starts, block)))
+        result = result.join(starts, block, "left_anti").unionByName(repaired)
     return panel.reassemble(short, result.drop("_start", "_end"))
 
 
@@ -97,9 +108,8 @@ def _run_blocks(
     return blocks.groupBy(*block).applyInArrow(run_block, StructType(kept.fields + added + noted))
 
 
-def _wrong_starts(result: DataFrame, key: str) -> DataFrame:
+def _wrong_starts(states: DataFrame, key: str) -> DataFrame:
     """The blocks that did not start where their predecessor ended, with that ``_true_start``."""
-    states = result.where("_end IS NOT NULL")
     handed_on = states.selectExpr(key, f"{BLOCK} + 1 AS {BLOCK}", "_end AS _true_start")
     agree = f"a <=> b OR abs(a - b) <= {STATE_PRECISION} * least(abs(a), abs(b))"
     agreements = f"zip_with(flatten(_start), flatten(_true_start), (a, b) -> {agree})"

@@ -28,6 +28,7 @@ from barwright.sources.downloads import fresh_bars, merged_panel, with_origin
 from barwright.sources.predictions import IS_TEST_ROW
 from barwright.sources.raw import BAR_DOWNLOADS, FX_BARS, STRATEGY_CONFIGS
 from barwright.sources.store import Table
+from barwright.strategy import fixed_stake
 from barwright.strategy.backtest import Backtest
 
 logger = logging.getLogger(__name__)
@@ -74,6 +75,12 @@ def manual_rule_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manual_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fixed stake on each hand-written rule would have earned over the test split."""
+    test_rows = manual_rule_signals(spark, data_dir).where(IS_TEST_ROW)
+    return fixed_stake.scorecard(test_rows)
+
+
 def train_direction_model(
     spark: SparkSession,
     data_dir: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.models.evaluation import predictor_metrics
-from barwright.operators.statistics import histogram
+from barwright.operators.statistics import describe, histogram
 from barwright.reports import growth, profiles, rankings
 from barwright.sources.bars import read_bars
 from barwright.sources.predictions import buy_signal, read_predictions, read_predictors
@@ -55,6 +55,11 @@ def signals_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.signals_per_date(read_predictors(spark, data_dir, test_only=True).current())
 
 
+def daily_signal_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many positions each predictor opens on a quiet, a usual and a busy test date."""
+    return describe(signals_per_date(spark, data_dir), ["predictor"], "double(signals)")
+
+
 def sample_test_signals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Five randomly drawn test signals per predictor, to look at by eye."""
     test_rows = read_predictors(spark, data_dir, test_only=True).current()

@@ -1,9 +1,5 @@
--- uses: fixed_stake_trades
-WITH names AS (
-    SELECT column_name AS predictor FROM (DESCRIBE scored_bars)
-    WHERE starts_with(predictor, 'pred_')
-    UNION SELECT 'pred_threshold'
-), totals AS (
+-- uses: fixed_stake_trades, stored_predictors as names
+WITH totals AS (
     SELECT predictor, count(ts) AS trades, coalesce(sum(gross), 0) AS gross,
            coalesce(sum(fees), 0) AS fees, coalesce(sum(net), 0) AS net
     FROM names LEFT JOIN fixed_stake_trades USING (predictor)

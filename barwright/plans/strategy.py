@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.features.bars import FUTURE_GROWTH
+from barwright.features.bars import FUTURE_GROWTH, next_bar
 from barwright.functions.columns import double_literal, text_literal
 from barwright.operators.statistics import describe, histogram
 from barwright.session import checkpoint, concurrently, output_folder
@@ -26,12 +26,14 @@ BID_KEY = ("config_id", *BAR_KEY)
 
 def fixed_stake_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of staking 100 on each signal of each predictor and selling a bar later."""
-    return fixed_stake.trades(read_predictors(spark, data_dir, test_only=True))
+    test_rows = read_predictors(spark, data_dir, test_only=True)
+    return fixed_stake.trades(test_rows.compute(next_bar()))
 
 
 def predictor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictor's fixed-stake totals, the capital it ties up, and the return on that."""
-    return fixed_stake.scorecard(read_predictors(spark, data_dir, test_only=True))
+    test_rows = read_predictors(spark, data_dir, test_only=True)
+    return fixed_stake.scorecard(test_rows.compute(next_bar()))
 
 
 def forward_excursions(spark: SparkSession, data_dir: str) -> DataFrame:

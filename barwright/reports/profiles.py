@@ -14,9 +14,9 @@ from barwright.sources.predictions import (
     IS_TEST_ROW,
     REPORTED_SPLIT,
     buy_signal,
+    fired_signals,
     predictors,
 )
-from barwright.strategy.fixed_stake import fired_signals
 
 # 2 ** 15 registers give distinct counts a standard error of about 0.6 percent.
 SKETCH_BITS = 15

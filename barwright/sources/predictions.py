@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barwright.functions.columns import double_literal, quoted, with_columns
+from barwright.functions.columns import double_literal, quoted, text_literal, with_columns
 from barwright.functions.dates import utc_date
 from barwright.functions.numbers import finite
 from barwright.operators.panel import Panel
@@ -48,6 +48,16 @@ def predictors(predictions: DataFrame, threshold: float = TRADE_THRESHOLD) -> li
     return found
 
 
+def fired_signals(predictions: DataFrame) -> DataFrame:
+    """One row per prediction and ``predictor`` that fires on it."""
+    fired = ", ".join(
+        f"CASE WHEN {fires} THEN {text_literal(name)} END"
+        for name, _, fires in predictors(predictions)
+    )
+    each = predictions.selectExpr(f"explode(array({fired})) AS predictor", "*")
+    return each.where("predictor IS NOT NULL")
+
+
 def prediction_panel(scores: DataFrame, test_only: bool = False) -> Panel:
     """Each ticker's latest predictions with their UTC ``date``; non-finite numbers become null.
 

@@ -9,7 +9,7 @@ from barwright.errors import DuplicateKeyError
 from barwright.models.evaluation import classification_metrics
 from barwright.operators.joins import unique_side
 from barwright.operators.keys import earliest, latest, require_unique
-from barwright.operators.ordering import number_rows, running_total, top_k
+from barwright.operators.ordering import number_rows, running_totals, top_k
 from barwright.operators.statistics import describe, histogram
 from barwright.session import GROUP_ROWS
 from tests.comparison import to_pandas
@@ -50,12 +50,12 @@ def test_number_rows(spark, setting, skewed, group_rows):
 
 
 @EVERY_PATH
-def test_running_total(spark, setting, skewed, group_rows):
+def test_running_totals(spark, setting, skewed, group_rows):
     setting(GROUP_ROWS, group_rows)
-    totals = running_total(spark.createDataFrame(skewed), ["g"], ["id"], "x", "total")
+    totals = running_totals(spark.createDataFrame(skewed), ["g"], ["id"], ["x"])
     result = to_pandas(totals).sort_values("id")
     assert len(result) == len(skewed)
-    assert result["total"].tolist() == result.groupby("g")["x"].cumsum().tolist()
+    assert result["x_so_far"].tolist() == result.groupby("g")["x"].cumsum().tolist()
 
 
 @pytest.mark.parametrize("k", [0, 3, 1500])

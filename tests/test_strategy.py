@@ -2,6 +2,7 @@
 
 import pytest
 
+from barwright.features.bars import next_bar
 from barwright.sources.predictions import prediction_panel
 from barwright.sources.raw import SCORED_BARS
 from barwright.strategy import fixed_stake
@@ -27,7 +28,8 @@ def test_forward_window(spark, start, expected):
 
 def test_a_signal_without_a_next_bar_pays_fees_but_has_no_result(spark):
     scores = [score(0, 0.1, close=100.0, pred_rule=1), score(1, 0.1, close=101.0, pred_rule=1)]
-    rule, silent, threshold = sorted(fixed_stake.scorecard(panel_of(spark, scores)).collect())
+    scorecard = fixed_stake.scorecard(panel_of(spark, scores).compute(next_bar()))
+    rule, silent, threshold = sorted(scorecard.collect())
     totals = (rule.trades, rule.gross, rule.fees, rule.net, rule.capital)
     assert totals == pytest.approx((2, 1.0, -0.4, 0.8, 6000.0))
     assert silent[1:] == threshold[1:] == (0, 0.0, 0.0, 0.0, *[None] * 7)
