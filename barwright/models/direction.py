@@ -51,7 +51,8 @@ class DirectionModel:
 
     def score(self, features: DataFrame, threshold: float = BUY_THRESHOLD) -> DataFrame:
         """Add each row's ``probability`` of a higher next close, and the buy ``signal``."""
-        chance = vector_to_array("probability")[1]
+        # A tree or forest that never saw a rise knows only one class.
+        chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
         scored = self.stages.transform(features).withColumn("probability", chance)
         signal = f"{buy_signal(threshold)} AS signal"
         return scored.selectExpr(*features.columns, "probability", signal)

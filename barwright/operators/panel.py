@@ -22,6 +22,7 @@ from barwright.functions.windows import (
     LONG_SEGMENT,
     OWNED,
     POSITION,
+    SEGMENT_WINDOWS,
     SERIES_WINDOW,
     SHORT_SEGMENT,
     uses_segments,
@@ -141,7 +142,7 @@ class Panel:
         return result.selectExpr(*map(quoted, columns))
 
     def short_series(self) -> DataFrame:
-        """The current rows of the series that fit into a single block."""
+        """The current rows of the series that are short enough to stay whole."""
         return self._resolve_in_blocks(self._uncut())
 
     def long_series(self, before: int, after: int) -> DataFrame | None:
@@ -198,8 +199,8 @@ class Panel:
 
     def _evaluate(self, blocks: DataFrame, studies: Sequence[Study]) -> DataFrame:
         steps = side_by_side(*map(_lined_up, studies))
-        windows = {"series": f"{self._partition} ORDER BY ts"}
-        df = blocks.selectExpr("*", f"row_number() OVER ({windows['series']}) AS {POSITION}")
+        windows = {SERIES_WINDOW: f"{self._partition} ORDER BY ts"}
+        df = blocks.selectExpr("*", f"row_number() OVER ({windows[SERIES_WINDOW]}) AS {POSITION}")
         if uses_segments(steps):
             df = df.selectExpr(
                 "*",
@@ -208,12 +209,15 @@ class Panel:
             )
             # Spelt this way, all three windows are served by the same sort.
             windows = {
-                "series": f"{self._partition} ORDER BY _long, _short, ts",
-                "long_segment": f"{self._partition}, _long ORDER BY _short, ts",
-                "short_segment": f"{self._partition}, _long, _short ORDER BY ts",
+                SERIES_WINDOW: f"{self._partition} ORDER BY _long, _short, ts",
+                SEGMENT_WINDOWS[LONG_SEGMENT]: f"{self._partition}, _long ORDER BY _short, ts",
+                SEGMENT_WINDOWS[SHORT_SEGMENT]: f"{self._partition}, _long, _short ORDER BY ts",
             }
         for step in filter(None, steps):
-            df = df.selectExpr("*", *(item.format(**windows) for item in aliased(step)))
+            items = aliased(step)
+            for placeholder, window in windows.items():
+                items = [item.replace(placeholder, window) for item in items]
+            df = df.selectExpr("*", *items)
         return df.where(OWNED)
 
     def _add_earlier_blocks(self, result: DataFrame, studies: Sequence[Study]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from barwright.functions.columns import aggregate
 from barwright.functions.windows import OWNED
 from barwright.operators.joins import lookup_side
 from barwright.operators.panel import BLOCK, Panel
@@ -111,11 +112,10 @@ def _run_blocks(
 def _wrong_starts(states: DataFrame, key: str) -> DataFrame:
     """The blocks that did not start where their predecessor ended, with that ``_true_start``."""
     handed_on = states.selectExpr(key, f"{BLOCK} + 1 AS {BLOCK}", "_end AS _true_start")
+    # A self-join would square the plan's size estimate on every pass, until planning stalls.
+    both = states.select(key, BLOCK, "_start").unionByName(handed_on, allowMissingColumns=True)
+    paired = {name: f"first({name}) IGNORE NULLS" for name in ("_start", "_true_start")}
     agree = f"a <=> b OR abs(a - b) <= {STATE_PRECISION} * least(abs(a), abs(b))"
     agreements = f"zip_with(flatten(_start), flatten(_true_start), (a, b) -> {agree})"
-    return (
-        states.select(key, BLOCK, "_start")
-        .join(handed_on, [key, BLOCK])
-        .where(f"array_contains({agreements}, false)")
-        .drop("_start")
-    )
+    seams = aggregate(both, [key, BLOCK], paired)
+    return seams.where(f"array_contains({agreements}, false)").drop("_start")

@@ -4,15 +4,16 @@ import datetime as dt
 
 import pytest
 
-from barwright.features.bars import LABEL, bar_features
+from barwright.features.bars import LABEL, bar_features, basic_studies
 from barwright.features.indexes import INDEX_SYMBOLS, align_on_lead, index_returns
 from barwright.features.macro import MACRO_FEATURES, align_on_days, macro_table
-from barwright.features.table import hold_for_the_day
+from barwright.features.table import hold_for_the_day, with_indicators
+from barwright.models.matrix import numeric_features
 from barwright.plans.features import incremental_feature_refresh
 from barwright.sources.bars import BAR_KEY, bar_panel
 from barwright.sources.raw import FX_BARS, INDEX_BARS, MACRO_SERIES
 from barwright.sources.store import Table
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, assert_same_rows, to_pandas
 from tests.tables import HOUR, START, bar, bars, download, frame, line, random_walk, write_tables
 
 
@@ -40,6 +41,18 @@ def test_warm_ups(spark):
     assert [row.volatility is None for row in rows[29:31]] == [True, False]
 
 
+def test_no_model_input_depends_on_later_bars(spark):
+    history = random_walk("WHOLE", 160, 9)
+    shortened = [{**row, "ticker": str(end)} for end in (20, 70, 159) for row in history[:end]]
+    panel = bar_panel(frame(spark, FX_BARS, history + shortened))
+    features = to_pandas(with_indicators(panel, *basic_studies())).sort_values("ts")
+
+    inputs = ["ts", *numeric_features(features.columns)]
+    by_ticker = dict(iter(features.groupby("ticker")[inputs]))
+    for known in by_ticker.values():
+        assert_same_rows(known, by_ticker["WHOLE"].head(len(known)))
+
+
 def test_index_growth_counts_bars_that_the_lead_index_lacks(spark):
     closes = {"snp500": {0: 10.0, 2: 20.0, 3: 10.0}, "gold": {0: 1.0, 1: 2.0, 2: 6.0, 4: 1.0}}
     quotes = [

@@ -10,7 +10,7 @@ from barwright.features.bars import FUTURE_GROWTH, LABEL
 from barwright.models.direction import DirectionModel, TrainingSet
 from barwright.models.matrix import with_split
 from barwright.models.selection import search
-from barwright.models.settings import BoostedTrees
+from barwright.models.settings import BoostedTrees, DecisionTree
 from barwright.plans import refresh
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.store import Table
@@ -54,6 +54,13 @@ def test_model_ignores_test_rows_and_row_order_and_survives_saving(spark, plante
     np.testing.assert_allclose(reloaded["probability"], first["probability"], atol=1e-12)
 
 
+@pytest.mark.parametrize("settings", [SMALL, DecisionTree()])
+def test_a_market_that_never_rose_gives_no_signal(planted, settings):
+    flat = planted.where("ticker = 'T0'").selectExpr(f"* EXCEPT ({LABEL})", f"0 AS {LABEL}")
+    scored = TrainingSet(flat, dummies=False).fit(settings).score(flat)
+    assert scored.where("probability IS NULL OR probability > 0.5").isEmpty()
+
+
 def test_nothing_to_learn_from_is_reported(planted):
     with pytest.raises(MissingDataError, match="to learn from"):
         TrainingSet(planted.where("split = 'test'"))
