@@ -53,14 +53,15 @@ def smooth(name: str, value: str, factor: float, seed: tuple[int, int]) -> list[
         f"pow({decay}, {distance - rows // 2}) * {lag(f'{name}_segment', distance, default='0D')}"
         for distance in range(rows, memory(factor) + rows, rows)
     )
-    fading = f"pow({decay}, {rows // 2}) / {name}_weight"
+    fading = f"pow({decay}, {rows // 2}) * {name}_scale"
+    # None of these is ever null. Saying so keeps the generated code small enough for the JIT.
     return [
         {
-            f"{name}_weight": weight,
-            f"{name}_so_far": f"{total} OVER ({frame} CURRENT ROW)",
-            f"{name}_segment": f"{total} OVER ({frame} UNBOUNDED FOLLOWING)",
+            f"{name}_scale": f"coalesce(1 / {weight}, 0D)",
+            f"{name}_so_far": f"coalesce({total} OVER ({frame} CURRENT ROW), 0D)",
+            f"{name}_segment": f"coalesce({total} OVER ({frame} UNBOUNDED FOLLOWING), 0D)",
         },
-        {name: from_row(last, f"{name}_so_far / {name}_weight + ({carried}) * ({fading})")},
+        {name: from_row(last, f"{name}_so_far * {name}_scale + ({carried}) * ({fading})")},
     ]
 
 

@@ -318,9 +318,8 @@ def long_formations(penetration: float = 0.0) -> Study:
             ),
             "cdlrisefall3methods": two_sided(
                 "long1 AND white1",
-                *(f"short{bar} AND black{bar}" for bar in (2, 3, 4)),
-                *(f"close{bar} < high1 AND open{bar} > low1" for bar in (2, 3, 4)),
-                ascending("close4", "close3", "close2"),
+                *(f"short{bar} AND black{bar} AND open{bar} > low1" for bar in (2, 3, 4)),
+                ascending("close4", "close3", "close2", "high1"),
                 "long5 AND white5 AND open5 > close4 AND close5 > close1",
             ),
             "cdlmathold": _mat_hold(penetration),
