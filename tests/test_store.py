@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from barwright.errors import DuplicateKeyError, MissingDataError
@@ -14,7 +15,11 @@ from tests.tables import START, bars, write_tables
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), "key INT, rank INT, note STRING")
+    def build(*values):
+        local = pd.DataFrame(values, columns=["key", "rank", "note"])
+        return spark.createDataFrame(local, "key INT, rank INT, note STRING").coalesce(1)
+
+    return build
 
 
 @pytest.fixture(params=[(), ("key",)], ids=["flat", "partitioned"])
