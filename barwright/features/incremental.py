@@ -1,4 +1,4 @@
-"""A feature table that is brought up to date without going over the history again.
+"""A feature table that is brought up to date without computing its history again.
 
 The table keeps, next to its features, the inputs and the smoothed averages behind them. An update
 starts from the last row before a ticker's first change, so it computes and writes only the rows

@@ -15,8 +15,6 @@ from barwright.operators.panel import Panel
 # The first symbol leads: the wide table has a row for each of its bars.
 INDEX_SYMBOLS = ("snp500", "dax", "dji", "vix", "gold", "wti_oil", "brent_oil", "btc_usd")
 
-INDEX_COLUMNS = tuple(f"growth_{symbol}_{n}h" for symbol in INDEX_SYMBOLS for n in GROWTH_LAGS)
-
 
 def index_returns(
     quotes: DataFrame, symbols: Sequence[str] = INDEX_SYMBOLS, lags: Sequence[int] = GROWTH_LAGS

@@ -22,6 +22,9 @@ SHORTEST_CYCLE, LONGEST_CYCLE = 6, 50
 # The filters forget their start within a few hundred bars.
 LEAD_IN = 2048
 
+# A cycle smaller than this share of the price is arithmetic noise, and its angle counts as 0.
+NO_CYCLE = 1e-9
+
 # A smoothed price this far from the trend line means a trend, whatever the phase says.
 TREND_DISTANCE = 0.015
 
@@ -90,6 +93,7 @@ def _advance_phase(close: np.ndarray, start: int, state: State | None) -> tuple[
         rows = lengths == length
         # One term of a discrete Fourier transform over the last full cycle.
         term = _history(smoothed, length)[rows] @ np.exp(2j * np.pi * np.arange(length) / length)
+        term[abs(term) < NO_CYCLE * close[rows]] = 0
         phase[rows] = (np.angle(term, deg=True) + 90) % 360 + 360 / period[rows]
         cycle_mean[rows] = _history(close, length)[rows].mean(axis=1)
     phase[phase > 315] -= 360

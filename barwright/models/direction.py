@@ -24,7 +24,7 @@ from barwright.sources.predictions import BUY_THRESHOLD, buy_signal
 from barwright.sources.store import Versions
 
 # No tree can split on a dummy that has under half the rows that a leaf needs. Leaving those out of
-# the vector changes no model, and bounds each group at 400 dummies however many tickers there are.
+# the vector loses nothing, and bounds each group at 400 dummies however many tickers there are.
 RAREST_DUMMY_SHARE = MIN_LEAF_SHARE / 2
 
 # Every tree level is a Spark job, so tiny partitions cost more than they save.

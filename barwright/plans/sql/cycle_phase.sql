@@ -11,8 +11,8 @@ WITH recent AS (
     FROM recent
 )
 SELECT ticker, ts, n, s, m, list_avg(closes[1:bars]) AS mean_close,
-       abs(b) < 1e-9 * close AS undefined,
-       degrees(atan(a / b)) + 90 + 360 / m + if(b < 0, 180, 0) AS angle,
+       if(sqrt(a * a + b * b) < 1e-9 * close, 0, degrees(atan(a / b)) + if(b < 0, 180, 0))
+           + 90 + 360 / m AS angle,
        if(angle > 315, angle - 360, angle) AS phase,
        sin(radians(phase)) AS sine, sin(radians(phase + 45)) AS lead_sine
 FROM sums

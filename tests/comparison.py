@@ -26,8 +26,6 @@ ABSOLUTE_ERRORS = {
     "target_pnl": 1e-7,
 }
 
-PHASE_COLUMNS = ("ht_dcphase", "ht_sine_sine", "ht_sine_leadsine")
-
 
 def run_sql(data_dir, statement: str) -> pa.Table:
     with duckdb.connect() as db:
@@ -53,10 +51,7 @@ def auc(scores: pd.Series, labels: pd.Series) -> float:
 def assert_matches_definition(df, data_dir, name: str) -> None:
     actual, expected = df.toArrow(), run_sql(data_dir, definition(name))
     assert _types(actual) == _types(expected)
-    frames = [table.to_pandas() for table in (actual, expected)]
-    if {"ht_dcphase", "ht_trendmod"} & set(actual.column_names):
-        frames = [_without_undefined_phases(frame, data_dir, name) for frame in frames]
-    assert_same_rows(*frames)
+    assert_same_rows(actual.to_pandas(), expected.to_pandas())
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
@@ -82,22 +77,3 @@ def _in_order(frame: pd.DataFrame, like: pd.DataFrame) -> pd.DataFrame:
     for name in frame.select_dtypes(object):
         frame[name] = [tuple(it) if isinstance(it, np.ndarray) else it for it in frame[name]]
     return frame.sort_values(list(like.columns[:4]), ignore_index=True)
-
-
-def _without_undefined_phases(frame: pd.DataFrame, data_dir, name: str) -> pd.DataFrame:
-    """On a frozen price the phase is the angle of a zero vector, so any finite value is right."""
-    phases = defined_result(data_dir, "cycle_phase").sort_values(["ticker", "ts"])
-    phases["no_phase"] = phases["undefined"].eq(True)
-    last_undefined = phases["n"].where(phases["no_phase"]).groupby(phases["ticker"]).ffill()
-    phases["no_mode"] = phases["n"] - last_undefined < 25
-    if name == "join_daily_indicators":
-        days = phases.groupby(["ticker", phases["ts"].dt.date])
-        phases[["no_phase", "no_mode"]] = days[["no_phase", "no_mode"]].transform("first")
-
-    marks = frame[["ticker", "ts"]].merge(phases, on=["ticker", "ts"], how="left")
-    frame = frame.copy()
-    for column in frame.columns.intersection(PHASE_COLUMNS):
-        frame.loc[marks["no_phase"] & (marks["n"] >= 64), column] = 0.0
-    if "ht_trendmod" in frame:
-        frame.loc[marks["no_mode"] & (marks["n"] >= 64), "ht_trendmod"] = 0
-    return frame
