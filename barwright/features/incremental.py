@@ -8,7 +8,6 @@ that can differ.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barwright.features.bars import (
     FUTURE_GROWTH,
@@ -18,30 +17,22 @@ from barwright.features.bars import (
     next_bar,
     volatility,
 )
-from barwright.functions.columns import aggregate, aliased
-from barwright.functions.prices import signed_volume, true_range
-from barwright.functions.smoothing import memory, smooth
-from barwright.functions.windows import lag, running_sum
-from barwright.indicators.momentum import GAIN, LOSS, strength_index
+from barwright.functions.columns import aggregate
+from barwright.indicators import resumable
+from barwright.indicators.resumable import INPUTS
 from barwright.operators.joins import broadcast_if_small, lookup_side
-from barwright.operators.ordering import top_k
-from barwright.operators.panel import Panel, Study, side_by_side
+from barwright.operators.panel import Panel, reach
 from barwright.session import checkpoint
 from barwright.sources.bars import BAR_KEY
 
-PERIOD = 14
-
-INPUTS = ("high", "low", "close", "volume")
 FEATURES = ("growth_1h", FUTURE_GROWTH, "sma20", "volatility", LABEL, "rsi", "atr", "obv")
 
-_AVERAGED = {"mean_gain": GAIN, "mean_loss": LOSS, "atr": true_range("previous_close")}
 _WINDOWED = (growth([1]), moving_averages(), volatility(), next_bar())
 
 
 def first_features(bars: Panel) -> DataFrame:
     """The table for a whole history."""
-    unset = (f"double(NULL) AS resume_{name}" for name in (*_AVERAGED, "obv"))
-    return _stored_columns(_compute(bars.with_rows(bars.rows.selectExpr("*", *unset))))
+    return _stored_columns(_compute(bars.with_rows(resumable.from_start(bars.rows))))
 
 
 def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -50,7 +41,8 @@ def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     starts = aggregate(fresh, ["ticker"], {"first_change": "min(ts)"})
     touched = stored.join(lookup_side(starts), "ticker")
     later = touched.where("ts >= first_change").select(*BAR_KEY, *INPUTS)
-    old = _lead_in(touched.where("ts < first_change")).unionByName(later, allowMissingColumns=True)
+    recent = resumable.last_rows(touched.where("ts < first_change"), 1 + reach(_WINDOWED)[0])
+    old = resumable.lead_in(recent).unionByName(later, allowMissingColumns=True)
     rows = old.selectExpr("*", "false AS is_fresh").unionByName(
         fresh.selectExpr("*", "true AS is_fresh"), allowMissingColumns=True
     )
@@ -66,35 +58,9 @@ def _news(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.exceptAll(overlap.select(*fresh.columns))
 
 
-def _lead_in(unchanged: DataFrame) -> DataFrame:
-    """Each ticker's last rows, with values that make the recurrences arrive at the stored state.
-
-    All but the last row contribute 0. A ticker still in its warm-up simply starts over.
-    """
-    rows = 1 + max(study.before for study in _WINDOWED)
-    recent = top_k(unchanged, ["ticker"], [F.desc("ts")], rows, "bars_back")
-    warmed_up = f"count(*) OVER (PARTITION BY ticker) > {PERIOD}"
-    resume = {
-        f"resume_{name}": f"CASE WHEN {warmed_up} THEN IF(bars_back = 1, {PERIOD} * {name}, 0) END"
-        for name in _AVERAGED
-    }
-    return recent.selectExpr(
-        *BAR_KEY, *INPUTS, "bars_back", *aliased(resume), "IF(bars_back = 1, obv, 0) AS resume_obv"
-    )
-
-
 def _compute(bars: Panel) -> DataFrame:
-    averages = [
-        smooth(f"next_{name}", f"coalesce(resume_{name}, {value})", 1 / PERIOD, (2, PERIOD + 1))
-        for name, value in _AVERAGED.items()
-    ]
-    outputs = {name: f"next_{name}" for name in _AVERAGED} | {
-        "rsi": strength_index("next_mean_gain", "next_mean_loss"),
-        "obv": running_sum(f"coalesce(resume_obv, {signed_volume('previous_close')})"),
-    }
-    steps = [{"previous_close": lag("close")}, *side_by_side(*averages), outputs]
-    return bars.compute(*_WINDOWED, Study(steps, PERIOD + memory(1 / PERIOD), totals=["obv"]))
+    return bars.compute(*_WINDOWED, resumable.running_indicators())
 
 
 def _stored_columns(features: DataFrame) -> DataFrame:
-    return features.selectExpr(*BAR_KEY, *INPUTS, *FEATURES, "mean_gain", "mean_loss")
+    return features.selectExpr(*dict.fromkeys((*BAR_KEY, *INPUTS, *FEATURES, *resumable.STATE)))

@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups of any size.
+"""Ranks and running aggregates within groups of any size.
 
 A plain window sends a whole group to one task. These operators use one only after counting that
 every group is small. Otherwise they range-partition the rows, which spreads a large group over
@@ -7,16 +7,17 @@ many sorted runs, work within each run, and add what the group's earlier runs ho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.columns import Formulas, aggregate, quoted
+from barwright.functions.columns import aggregate, quoted
 from barwright.operators.joins import lookup_side
 from barwright.session import checkpoint, group_rows
 
 Order = Sequence[str | Column]
+Aggregate = Callable[[str], Column]
 
 
 def oversized_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,8 +50,9 @@ def number_rows(
 
 def number_rows_in_runs(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """``number_rows`` for a caller that already knows that some group is large."""
-    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, {"rows": "1"})
-    number = f"_earlier_rows + _serial - _first_serial + 1 AS {name}"
+    runs = _sorted_runs(df, by, order).selectExpr("*", "1 AS _count")
+    placed = _with_earlier_runs(runs, by, ["_count"], F.sum)
+    number = f"zeroifnull(_count_earlier) + _serial - _first_serial + 1 AS {name}"
     return placed.selectExpr(*map(quoted, df.columns), number)
 
 
@@ -58,19 +60,34 @@ def running_totals(
     df: DataFrame, by: Sequence[str], order: Order, values: Sequence[str]
 ) -> DataFrame:
     """Add ``<value>_so_far``: each value's sum over its group up to and including this row."""
+    return _running(df, by, order, values, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
+
+def running_max(df: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add ``<value>_so_far``: the group's highest value up to and including this row."""
+    return _running(df, by, order, [value], F.max, F.greatest)
+
+
+def _running(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    values: Sequence[str],
+    function: Aggregate,
+    combine: Callable[[Column, str], Column],
+) -> DataFrame:
     def so_far(value: str, *partition: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return function(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     if oversized_groups(df, by).isEmpty():
         return df.withColumns({f"{value}_so_far": so_far(value, *by) for value in values})
-    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, {it: it for it in values})
-    totals = (
-        (so_far(value, *by, "_run") + F.col(f"_earlier_{value}")).alias(f"{value}_so_far")
+    placed = _with_earlier_runs(_sorted_runs(df, by, order), by, values, function)
+    results = (
+        combine(so_far(value, *by, "_run"), f"{value}_earlier").alias(f"{value}_so_far")
         for value in values
     )
-    return placed.select(*df.columns, *totals)
+    return placed.select(*df.columns, *results)
 
 
 def _number_in_window(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -84,11 +101,14 @@ def _sorted_runs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(ranged.selectExpr("*", *labels))
 
 
-def _with_earlier_runs(runs: DataFrame, by: Sequence[str], values: Formulas) -> DataFrame:
-    """Attach each run's ``_first_serial``, and each value's sum over the group's earlier runs."""
-    sums = {name: f"sum({value})" for name, value in values.items()}
-    totals = aggregate(runs, [*by, "_run"], {"_first_serial": "min(_serial)", **sums})
+def _with_earlier_runs(
+    runs: DataFrame, by: Sequence[str], values: Sequence[str], function: Aggregate
+) -> DataFrame:
+    """Attach each run's ``_first_serial``, and each value's aggregate over the runs before it."""
+    totals = runs.groupBy(*by, "_run").agg(
+        F.min("_serial").alias("_first_serial"), *(function(it).alias(it) for it in values)
+    )
     # A group has at most one row here for each shuffle partition.
     before = Window.partitionBy(*by).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = {f"_earlier_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in sums}
-    return runs.join(lookup_side(totals.withColumns(earlier).drop(*sums)), [*by, "_run"])
+    earlier = {f"{value}_earlier": function(value).over(before) for value in values}
+    return runs.join(lookup_side(totals.withColumns(earlier).drop(*values)), [*by, "_run"])

@@ -15,6 +15,9 @@ from barwright.sources.raw import FX_BARS
 BAR_KEY = ("ticker", "ts")
 BAR_VALUES = (*PRICES, "volume")
 
+# The order in which deliveries came in.
+BAR_ARRIVAL = ("fetched_at", "bar_id")
+
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries whose four prices are finite and above 0, with volume as a double.

@@ -2,102 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from pyspark.sql import DataFrame, SparkSession
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from barwright.functions.prices import HAS_VALID_PRICES
+from barwright.indicators import resumable
+from barwright.operators.joins import lookup_side
+from barwright.operators.keys import earliest
+from barwright.operators.ordering import running_max
+from barwright.operators.panel import Panel
+from barwright.session import checkpoint
+from barwright.sources.bars import BAR_ARRIVAL, BAR_KEY
+from barwright.sources.store import Table
+from barwright.streaming.job import UpsertJob
 
-from barwright.functions.prices import HAS_VALID_PRICES, VOLUME
-from barwright.indicators.momentum import strength_index
-from barwright.streaming.job import StreamJob
 
-PERIOD = 14
-
-_RUNNING = "gain DOUBLE, loss DOUBLE, atr DOUBLE, obv DOUBLE"
-_STATE = f"bars LONG, micros LONG, close DOUBLE, {_RUNNING}"
-_EMITTED = f"ticker STRING, micros LONG, bar_id LONG, {_RUNNING}"
-_RESULT = "ticker STRING, ts TIMESTAMP, bar_id LONG, rsi DOUBLE, atr DOUBLE, obv DOUBLE"
-
-
-class _LastBar(NamedTuple):
-    """All that is kept of a ticker. During the warm-up the averages are plain means so far."""
-
-    bars: int = 0
-    micros: int = -(2**63)
-    close: float = np.nan
-    gain: float = 0.0
-    loss: float = 0.0
-    atr: float = 0.0
-    obv: float = 0.0
-
-
-class LiveIndicators(StreamJob):
+class LiveIndicators(UpsertJob):
     """Appends RSI, average true range and on-balance volume for each bar that is the newest yet.
 
-    Repeats, corrections and late bars are ignored, so a ticker's state is seven numbers. One task
-    orders a ticker's share of a micro-batch; bound that with the source's batch size.
+    Repeats, corrections and late bars are ignored, so a ticker's state is its last few bars. It is
+    kept in a table, because Spark's state store would send all of a ticker's bars to one task.
     """
 
-    def _sink(self, stream: DataFrame) -> DataStreamWriter:
-        arrivals = stream.where(HAS_VALID_PRICES).selectExpr(
-            "ticker",
-            "unix_micros(ts) AS micros",
-            "unix_micros(fetched_at) AS arrival",
-            "bar_id",
-            "high",
-            "low",
-            "close",
-            f"{VOLUME} AS volume",
-        )
-        emitted = arrivals.groupBy("ticker").applyInPandasWithState(
-            _emit_new_bars, _EMITTED, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        rsi = f"{strength_index('gain', 'loss')} AS rsi"
-        rows = emitted.selectExpr(
-            "ticker", "timestamp_micros(micros) AS ts", "bar_id", rsi, "atr", "obv"
-        )
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/live_indicators")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(_RESULT).parquet(f"{self.folder}/live_indicators")
-
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.emitted = Table(spark, f"{folder}/live_indicators", BAR_KEY)
+        self.state = Table(spark, f"{folder}/last_bars", ["ticker", "bars_back"])
 
-def _emit_new_bars(
-    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    last = _LastBar(*state.get) if state.exists else _LastBar()
-    arrivals = pd.concat(chunks).sort_values(["arrival", "bar_id"])
-    newest_before = np.maximum.accumulate(np.append(last.micros, arrivals["micros"]))[:-1]
-    bars = arrivals[arrivals["micros"].to_numpy() > newest_before]
-    if bars.empty:
-        return
+    def apply(self, batch: DataFrame) -> None:
+        rows = checkpoint(self._rows_to_compute(batch))
+        computed = checkpoint(Panel(rows).compute(resumable.running_indicators()))
+        new = computed.where("bar_id IS NOT NULL")
+        # The state goes last: until it moves on, a repeated batch emits the same rows again.
+        self.emitted.upsert(new.select(*BAR_KEY, "bar_id", "rsi", "atr", "obv"))
+        self.state.upsert(resumable.last_rows(computed))
 
-    high, low, close, volume = bars[["high", "low", "close", "volume"]].to_numpy().T
-    previous = np.append(last.close, close[:-1])
-    number = last.bars + 1 + np.arange(len(bars))
-    moves = {
-        "gain": np.maximum(close - previous, 0),
-        "loss": np.maximum(previous - close, 0),
-        "atr": np.maximum(high, previous) - np.minimum(low, previous),
-    }
-    averages = {name: _continue_average(getattr(last, name), moves[name], number) for name in moves}
-    obv = last.obv + np.cumsum(volume * np.where(number == 1, 1, np.sign(close - previous)))
+    def result(self) -> DataFrame:
+        return self.emitted.read()
 
-    ends = (number, bars["micros"].to_numpy(), close, *averages.values(), obv)
-    state.update(tuple(values[-1].item() for values in ends))
-    settled = {name: np.where(number > PERIOD, values, np.nan) for name, values in averages.items()}
-    yield bars[["ticker", "micros", "bar_id"]].assign(**settled, obv=obv)
+    def _rows_to_compute(self, batch: DataFrame) -> DataFrame:
+        """The batch's accepted bars, behind the stored rows that they continue from."""
+        valid = batch.where(HAS_VALID_PRICES).selectExpr(
+            *BAR_KEY, *BAR_ARRIVAL, "high", "low", "close", "double(volume) AS volume"
+        )
+        first_versions = earliest(valid, BAR_KEY, BAR_ARRIVAL)
+        if not self.state.exists():
+            return resumable.from_start(_newest_yet(checkpoint(first_versions)))
+
+        recent = self.state.read()
+        ends = lookup_side(recent.where("bars_back = 1").selectExpr("ticker", "ts AS last_ts"))
+        newer = checkpoint(
+            first_versions.join(ends, "ticker", "left").where("last_ts IS NULL OR ts > last_ts")
+        )
+        continued = recent.join(newer.select("ticker").distinct(), "ticker", "left_semi")
+        lead_in = resumable.lead_in(continued)
+        return lead_in.unionByName(_newest_yet(newer), allowMissingColumns=True)
 
 
-def _continue_average(average: float, moves: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Wilder's average after each bar, given the bars' numbers. Bar 1 has no move."""
-    warm_up = []
-    for bar, move in zip(number[number <= PERIOD], moves):
-        average += (move - average) / (bar - 1) if bar > 1 else 0.0
-        warm_up.append(average)
-    rest = pd.Series(np.append(average, moves[len(warm_up) :]))
-    return np.append(warm_up, rest.ewm(alpha=1 / PERIOD, adjust=False).mean()[1:])
+def _newest_yet(bars: DataFrame) -> DataFrame:
+    """The bars, unique by key, that no later bar of their ticker overtook on the way in."""
+    newest = running_max(bars, ["ticker"], BAR_ARRIVAL, "ts").where("ts = ts_so_far")
+    return newest.select(*BAR_KEY, "bar_id", *resumable.INPUTS)

@@ -9,7 +9,7 @@ from barwright.errors import DuplicateKeyError
 from barwright.models.evaluation import classification_metrics
 from barwright.operators.joins import unique_side
 from barwright.operators.keys import earliest, latest, require_unique
-from barwright.operators.ordering import number_rows, running_totals, top_k
+from barwright.operators.ordering import number_rows, running_max, running_totals, top_k
 from barwright.operators.statistics import describe, histogram
 from barwright.session import GROUP_ROWS
 from tests.comparison import to_pandas
@@ -58,6 +58,15 @@ def test_running_totals(spark, setting, skewed, group_rows):
     assert result["x_so_far"].tolist() == result.groupby("g")["x"].cumsum().tolist()
 
 
+@EVERY_PATH
+def test_running_max(spark, setting, skewed, group_rows):
+    setting(GROUP_ROWS, group_rows)
+    rising = spark.createDataFrame(skewed).selectExpr("g", "id", "id + 30 * x AS x")
+    result = to_pandas(running_max(rising, ["g"], ["id"], "x")).sort_values("id")
+    assert len(result) == len(skewed)
+    assert result["x_so_far"].tolist() == result.groupby("g")["x"].cummax().tolist()
+
+
 @pytest.mark.parametrize("k", [0, 3, 1500])
 def test_top_k(spark, setting, skewed, k):
     setting(GROUP_ROWS, 50)

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from barwright.plans.streams import BAR_ARRIVAL
 from barwright.sources import raw
+from barwright.sources.bars import BAR_ARRIVAL
 from barwright.streaming.bar_features import BarFeatures
 from barwright.streaming.downloads import DownloadIngest
 from barwright.streaming.hourly_bars import HourlyBars
@@ -83,3 +83,18 @@ def test_live_indicators_carry_their_state_through_the_warm_up(spark, tmp_path):
     job = LiveIndicators(spark, str(tmp_path))
     result = replay(job, raw.FX_BARS, data_dir, BAR_ARRIVAL, min_batches=5)
     assert_matches_definition(result, data_dir, "stream_live_indicators")
+
+
+def test_live_indicators_emit_nothing_twice_whenever_a_batch_stops(spark, tmp_path, monkeypatch):
+    rows = arrow_table(raw.FX_BARS, random_walk("A", 40, 1)).to_pylist()
+    first, second = (frame(spark, raw.FX_BARS, part) for part in (rows[:20], rows[20:]))
+    job = LiveIndicators(spark, str(tmp_path))
+    job.apply(first)
+    with monkeypatch.context() as stopped_early:
+        stopped_early.setattr(job.state, "upsert", lambda rows: None)
+        job.apply(second)
+    job.apply(second)
+    job.apply(second)
+
+    data_dir = write_tables(tmp_path / "in", fx_bars=rows)
+    assert_matches_definition(job.result(), data_dir, "stream_live_indicators")
