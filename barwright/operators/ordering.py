@@ -68,6 +68,26 @@ def running_max(df: DataFrame, by: Sequence[str], order: Order, value: str) -> D
     return _running(df, by, order, [value], F.max, F.greatest)
 
 
+def latest_so_far(df: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Fill each null ``value`` with the last one before it in its group; keys must not be null.
+
+    This always works in sorted runs, so it suits groups of all sizes in one table. Only a run's
+    last group can go on in the next run, so one row per run is all that is carried over.
+    """
+    runs = _sorted_runs(df, by, order)
+    last = F.max_by(F.struct(*by, value), F.when(F.col(value).isNotNull(), F.col("_serial")))
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    ends = runs.groupBy("_run").agg(last.alias("_last"))
+    carried = ends.select("_run", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+
+    so_far = Window.partitionBy(*by, "_run").orderBy("_serial")
+    own = F.last(value, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    same_group = F.struct(*by) == F.struct(*(F.col("_carried")[key].alias(key) for key in by))
+    inherited = F.when(same_group, F.col("_carried")[value])
+    filled = runs.withColumn(value, own).join(lookup_side(carried), "_run")
+    return filled.withColumn(value, F.coalesce(value, inherited)).select(*df.columns)
+
+
 def _running(
     df: DataFrame,
     by: Sequence[str],
