@@ -40,9 +40,14 @@ MAX_INNOCENT_WORDS = 100_000
 # Characters kept on each side of a mention, for judging its context.
 CONTEXT_LENGTH = 160
 
-# Beliefs before any label is seen: that a word is a term, that a seed is, that a document with a
-# term is toxic, and how much of a term's weight each edit leaves.
-_WORD_PRIOR, _SEED_PRIOR, _PRECISION, _EDIT_DISCOUNT = 0.001, 0.99, 0.97, 0.85
+# Beliefs before any label is seen: that a word or a stem is abusive, that a seed is, and that a
+# word with an abusive stem is.
+_PRIOR, _SEED_PRIOR, _KIN_PRIOR = 0.001, 0.99, 0.7
+# The share of toxic documents among those that use an abusive word, or an abusive stem.
+_PRECISION, _STEM_PRECISION = 0.97, 0.85
+_STEM_LETTERS = 5
+# How much of a term's weight each edit leaves.
+_EDIT_DISCOUNT = 0.85
 _LEAST_WEIGHT = 0.2
 _SIGNATURES = 9
 _SCAN_CHARACTERS = 2**20
@@ -147,24 +152,43 @@ def learn_lexicon(sample: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> Lexic
     )
     toxic, clean = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("clean"))).first()
     # The chance that the document around an ordinary word is toxic.
-    base_rate = min((toxic + 1) / (toxic + clean + 2), _PRECISION)
+    base_rate = min((toxic + 1) / (toxic + clean + 2), _STEM_PRECISION)
     return _with_misspellings(Lexicon.of(_terms(counts, seeds, base_rate)), counts, base_rate)
 
 
 def _terms(counts: DataFrame, seeds: Sequence[str], base_rate: float) -> dict[str, float]:
-    """Each likely term with the posterior probability that it is one, likeliest first."""
-    seed_words = F.explode(F.lit([seed.lower() for seed in seeds]).cast("ARRAY<STRING>"))
-    seeded = counts.sparkSession.range(1).select(seed_words.alias("word")).distinct()
-    candidates = counts.join(seeded.withColumn("prior", F.lit(_SEED_PRIOR)), "word", "full")
-    candidates = candidates.fillna({"toxic": 0, "clean": 0, "prior": _WORD_PRIOR})
-    log_odds = (
-        F.log(F.col("prior") / (1 - F.col("prior")))
-        + F.col("toxic") * math.log(_PRECISION / base_rate)
-        + F.col("clean") * math.log((1 - _PRECISION) / (1 - base_rate))
+    """Each likely term with the posterior probability that it is one, likeliest first.
+
+    Inflections of one insult are each rare, so words with the same stem vouch for each other.
+    """
+    stem = F.substring("word", 1, _STEM_LETTERS).alias("stem")
+    totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    stem_odds = _log_odds(F.lit(_PRIOR), _STEM_PRECISION, base_rate)
+    stems = _likeliest(counts.groupBy(stem).agg(*totals), "stem", stem_odds)
+
+    seed_words = F.lit([seed.lower() for seed in seeds]).cast("ARRAY<STRING>")
+    unseen = counts.sparkSession.range(1).select(F.explode(seed_words), F.lit(0), F.lit(0))
+    is_seed = F.array_contains(seed_words, F.col("word"))
+    words = counts.where((F.col("toxic") > 0) | is_seed).union(unseen).groupBy("word")
+    words = words.agg(*(F.max(name).alias(name) for name in ("toxic", "clean")))
+    related = words.select("*", stem).join(F.broadcast(stems), "stem", "left")
+    prior = F.when(is_seed, _SEED_PRIOR).otherwise(_PRIOR + _KIN_PRIOR * F.zeroifnull("chance"))
+    return dict(_likeliest(related, "word", _log_odds(prior, _PRECISION, base_rate)).collect())
+
+
+def _log_odds(prior: Column, precision: float, base_rate: float) -> Column:
+    """The posterior log odds that the ``toxic`` and ``clean`` counts come from something abusive."""
+    return (
+        F.log(prior / (1 - prior))
+        + F.col("toxic") * math.log(precision / base_rate)
+        + F.col("clean") * math.log((1 - precision) / (1 - base_rate))
     )
-    likely = candidates.where(sigmoid(log_odds) >= _LEAST_WEIGHT)
-    best = likely.orderBy(log_odds.desc(), "word").limit(MAX_TERMS)
-    return dict(best.select("word", sigmoid(log_odds)).collect())
+
+
+def _likeliest(df: DataFrame, key: str, log_odds: Column) -> DataFrame:
+    likely = df.where(sigmoid(log_odds) >= _LEAST_WEIGHT)
+    best = likely.orderBy(log_odds.desc(), key).limit(MAX_TERMS)
+    return best.select(key, sigmoid(log_odds).alias("chance"))
 
 
 def _with_misspellings(lexicon: Lexicon, counts: DataFrame, base_rate: float) -> Lexicon:
