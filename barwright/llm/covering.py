@@ -44,7 +44,7 @@ HAMMING = PerfectCode(15, 0b10011, 1)
 
 # Radius 14 and 2^26 anchors. At distance 3 a word goes to about 190 of them.
 COARSE = (GOLAY, GOLAY, repetition(9), repetition(9))
-# Radius 8 and 2^36 anchors. A word goes to about 590, which pays from some 10^10 words on.
+# Radius 8 and 2^36 anchors. A word goes to about 590 of them.
 FINE = (GOLAY, GOLAY, HAMMING, repetition(3))
 
 
@@ -92,7 +92,8 @@ class _Ball:
         cells = code.syndromes(flips) * self._steps + excess
         order = np.argsort(cells, kind="stable")
         self._flips, self._excess = flips[order].astype(np.int32), excess[order]
-        self._bounds = np.searchsorted(cells[order], np.arange((self._steps << code.check_bits) + 1))
+        sizes = np.bincount(cells, minlength=self._steps << code.check_bits)
+        self._bounds = np.append(0, np.cumsum(sizes))
 
     def flips(
         self, syndromes: np.ndarray, allowance: np.ndarray

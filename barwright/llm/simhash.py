@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from barwright.functions.columns import quoted
 from barwright.llm.components import component_roots, spanning_stars
-from barwright.llm.covering import COARSE, Anchors, PerfectCode
+from barwright.llm.covering import COARSE, FINE, Anchors, PerfectCode
 from barwright.llm.expressions import per_text
 from barwright.llm.rows import (
     annotate_from,
@@ -37,19 +37,22 @@ HASH_SEED = 42
 
 _VISITS = "fingerprint BIGINT, anchor BIGINT, home BOOLEAN"
 _PROBES_PER_TILE = 8
+# With more, every anchor of the coarse code would be a busy one.
+_COARSE_FINGERPRINTS = 2**28
 
 
 @dataclass(frozen=True)
 class Linking:
     """Fingerprints of ``shingle_words``-word shingles link at ``max_distance`` bits or fewer.
 
-    The other fields only shape the work: ``code`` gives the anchors, and the rows of an anchor are
-    cut into tiles of about ``tile_rows`` residents and as many visitors.
+    The other fields shape the work and never the result. ``code`` gives the anchors; by default it
+    suits the number of fingerprints. The rows of a busy anchor are cut into tiles of about
+    ``tile_rows`` residents and as many visitors.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    code: Sequence[PerfectCode] = COARSE
+    code: Sequence[PerfectCode] | None = None
     tile_rows: int = 1024
 
 
@@ -101,7 +104,8 @@ def link_fingerprints(fingerprints: DataFrame, linking: Linking = Linking()) ->
 
     A task returns a spanning forest of the close pairs it finds, never the pairs themselves.
     """
-    anchors = Anchors(linking.code, linking.max_distance)
+    code = linking.code or (COARSE if fingerprints.count() <= _COARSE_FINGERPRINTS else FINE)
+    anchors = Anchors(code, linking.max_distance)
 
     def visits(df: DataFrame) -> DataFrame:
         return df.mapInArrow(partial(_replicate, anchors=anchors), _VISITS)
