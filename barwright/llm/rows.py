@@ -9,8 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.session import broadcast_cells, checkpoint
+
 Results = Callable[[Column], Mapping[str, Column]]
 
+# In a hash table, a row key takes as much room as this many plain numbers.
+_CELLS_PER_KEY = 8
+
 
 def row_key() -> Column:
     """A join key for document rows. It matches null ids, and tells apart texts that share an id."""
@@ -56,9 +61,14 @@ def annotate_from(docs: DataFrame, found: DataFrame, results: Results) -> DataFr
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not in the column ``row`` of ``unwanted``."""
+    """The documents whose ``row_key`` is not in the column ``row`` of ``unwanted``.
+
+    The keys are counted. If they are few they are broadcast, and no text is shuffled.
+    """
     key = spare_name(docs)
-    keys = unwanted.select(F.col("row").alias(key)).hint("shuffle_hash")
+    keys = checkpoint(unwanted.select(F.col("row").alias(key)).distinct())
+    few = keys.count() * _CELLS_PER_KEY <= broadcast_cells(docs.sparkSession)
+    keys = keys.hint("broadcast" if few else "shuffle_hash")
     return docs.withColumn(key, row_key()).join(keys, key, "left_anti").drop(key)
 
 
