@@ -177,7 +177,7 @@ def _terms(counts: DataFrame, seeds: Sequence[str], base_rate: float) -> dict[st
 
 
 def _log_odds(prior: Column, precision: float, base_rate: float) -> Column:
-    """The posterior log odds that the ``toxic`` and ``clean`` counts come from something abusive."""
+    """The log odds that the ``toxic`` and ``clean`` counts are those of something abusive."""
     return (
         F.log(prior / (1 - prior))
         + F.col("toxic") * math.log(precision / base_rate)

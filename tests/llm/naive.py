@@ -62,7 +62,8 @@ def components(prints, distance=3):
             at = pending.pop()
             if ids[at] not in names:
                 names[ids[at]] = ids[first]
-                pending += np.flatnonzero(np.bitwise_count(values ^ values[at]) <= distance).tolist()
+                close = np.bitwise_count(values ^ values[at]) <= distance
+                pending += np.flatnonzero(close).tolist()
     return names
 
 
