@@ -7,7 +7,7 @@ rest goes through the same fold where it stands. No text or token is ever shuffl
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import accumulate, pairwise
@@ -15,24 +15,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.errors import BarwrightError
 from barwright.llm.expressions import let, literal, whole_text
-from barwright.llm.rows import whole_groups
 from barwright.session import checkpoint
 
 # The usual pre-tokenizer of byte-level vocabularies: contractions, letters, digits, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARED_WORDS = 2**18
+SHARED_WORDS = 2**20
 SHARED_WORD_BYTES = 48
 
-# Spark scans a map entry by entry, so the rank map is an array of this (prime) number of short maps.
+# Spark scans a map entry by entry, so the rank map is an array of this many short maps.
 _RANK_BUCKETS = 16_381
 # From this many occurrences of the best pair on, rewriting the whole word beats splicing each.
 _MANY = 16
+_FIRST_STEPS = 32
+_WORDS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -81,23 +83,30 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row; other columns are left out.
+    """Add the token ``ids`` of its text to every row.
 
-    No text is special. Null and empty texts give no ids, null ids and repeated rows are returned
-    as they are, and an empty table gives an empty result. Among equal pairs the leftmost merges
+    No text is special. Null and empty texts give no ids, and among equal pairs the leftmost merges
     first. ``shared_words`` bounds the broadcast table of frequent words and never changes an id.
+    Only ``text`` is read, so null ids and repeated rows need no care.
     """
-    matches = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
-    words = docs.select("doc_id", F.posexplode_outer(matches).alias("position", "word"))
-    folded = encode_word(F.col("word"), vocabulary)
-    shared = checkpoint(_frequent(words, shared_words).withColumn("ids", folded))
-    encoded = words.join(F.broadcast(shared), "word", "left").select(
-        "doc_id",
-        (F.zeroifnull("position") == 0).alias("opens"),
-        F.coalesce("ids", F.when(F.col("word").isNotNull(), folded), F.array()).alias("ids"),
-    )
-    # Nothing above moves a row, so the words of a document are still together and in order.
-    return encoded.mapInArrow(_join_words, "doc_id BIGINT, ids ARRAY<INT>")
+    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    frequent = _frequent(docs.select(F.explode(words).alias("word")), shared_words)
+    folded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(folded.toArrow().combine_chunks())
+
+    @F.arrow_udf("ARRAY<STRUCT<rare: STRING, ids: ARRAY<INT>>>")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, ids = (shared.value[name].combine_chunks() for name in ("word", "ids"))
+        for batch in batches:
+            portions = batch.offsets.to_numpy()[:-1] // _WORDS_AT_ONCE
+            for start, end in pairwise([*np.unique(portions, return_index=True)[1], len(batch)]):
+                yield _runs(batch[start:end], known, ids)
+
+    def completed(run: Column) -> Column:
+        with_rare = F.concat(encode_word(run["rare"], vocabulary), run["ids"])
+        return F.when(run["rare"].isNull(), run["ids"]).otherwise(with_rare)
+
+    return docs.withColumn("ids", F.flatten(F.transform(look_up(words), completed)))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -150,9 +159,12 @@ class _Fold:
             inner = F.slice(state["cells"], 2, F.size(state["cells"]) - 2)
             return F.transform(inner, lambda cell: _token(cell).cast("int"))
 
-        padded = F.concat(F.array(self.none), ids, F.array(self.none))
-        # A word needs fewer merges than it has bytes, so its bytes also count the steps.
-        return let(padded, lambda it: F.aggregate(it, _state(self._cells(it)), self._step, tokens))
+        def fold(padded: Column) -> Column:
+            doublings = F.floor(F.log2(F.size(padded) / _FIRST_STEPS + 1)).cast("int")
+            start = _state(self._cells(padded))
+            return F.aggregate(F.sequence(F.lit(0), doublings), start, self._steps, tokens)
+
+        return let(F.concat(F.array(self.none), ids, F.array(self.none)), fold)
 
     def _cell(self, token: Column, following: Column) -> Column:
         pair = F.shiftleft(token, 32).bitwiseOR(following)
@@ -162,13 +174,25 @@ class _Fold:
     def _cells(self, ids: Column) -> Column:
         return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), self._cell)
 
+    def _unfinished(self, state: Column) -> Column:
+        return state["best"] < F.shiftleft(self.none, 32)
+
+    def _steps(self, state: Column, doublings: Column) -> Column:
+        """One batch of steps, if there is work left.
+
+        A fold cannot stop early and copies its state even when idle, so steps come in batches.
+        """
+        count = F.least((_FIRST_STEPS * 2**doublings).cast("long"), F.size(state["cells"]) - 3)
+        stepped = F.aggregate(F.array_repeat(F.lit(0), count.cast("int")), state, self._step)
+        return F.when(self._unfinished(state), stepped).otherwise(state)
+
     def _step(self, state: Column, _: Column) -> Column:
         cells, best = state["cells"], state["best"]
         occurrences = F.size(cells) - F.size(F.array_remove(cells, best))
         repetitive = (F.size(cells) > 4 * _MANY) & (occurrences >= _MANY)
         merged = F.when(repetitive, self._merge_all(cells, best))
         merged = merged.otherwise(self._merge_first(cells, best))
-        return F.when(best < F.shiftleft(self.none, 32), _state(merged)).otherwise(state)
+        return F.when(self._unfinished(state), _state(merged)).otherwise(state)
 
     def _merge_first(self, cells: Column, best: Column) -> Column:
         def splice(at: Column) -> Column:
@@ -214,14 +238,14 @@ def _frequent(words: DataFrame, limit: int) -> DataFrame:
     return banded.where(F.col("band").isin(bands)).select("word")
 
 
-def _openings(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
-
-
-def _join_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a row per word into a row per document by dropping the inner list offsets."""
-    for batch in whole_groups(batches, _openings):
-        starts, ids = _openings(batch), batch["ids"]
-        offsets = ids.offsets.take(np.append(starts, len(batch)))
-        joined = pa.ListArray.from_arrays(offsets, ids.values)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(starts), "ids": joined})
+def _runs(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray) -> pa.ListArray:
+    """Cut each list of words into runs: a ``rare`` word or null, then the ``ids`` of known ones."""
+    words = texts.flatten()
+    first_words = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+    ids = known_ids.take(pc.index_in(words, known))
+    is_rare = ids.is_null().to_numpy(zero_copy_only=False)
+    bounds = np.union1d(np.flatnonzero(is_rare), first_words)
+    rare = words.take(pa.array(bounds[:-1], mask=~is_rare[bounds[:-1]]))
+    joined = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+    runs = pa.StructArray.from_arrays([rare, joined], ["rare", "ids"])
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, first_words), runs)
