@@ -44,11 +44,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids``, ``n_tokens`` and the digest of the decoded ids, for every row."""
     vocabulary = production_vocabulary()
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode(F.col("ids"), vocabulary), 256),
-        }
+    return bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 
 
