@@ -25,8 +25,8 @@ def span_factor(period: int) -> float:
 def memory(factor: float) -> int:
     """The number of rows after which a value's weight is below the smallest double.
 
-    A smoothing started this far back cannot be told from one that never restarted. That also
-    holds for the ratio of two smoothings that are both fading away on a frozen price.
+    A smoothing started this far back cannot be told from one that never restarted. The ratio of
+    two smoothings outlives both of them on a frozen price, so it has to be ``held``.
     """
     return math.ceil(math.log(math.ulp(0.0)) / math.log(1 - factor))
 
@@ -48,9 +48,11 @@ def smooth(name: str, value: str, factor: float, seed: tuple[int, int]) -> list[
     )
     total = f"sum(coalesce({value}, 0) * {share} * {weight})"
     frame = f"{SEGMENT_WINDOWS[rows]} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    # A segment's total is taken at its last row, so that no factor underflows before the value.
+    at_end = f"{total} OVER ({frame} UNBOUNDED FOLLOWING) * pow({decay}, {rows // 2})"
     # What the earlier segments add up to on the last row before this segment.
     carried = " + ".join(
-        f"pow({decay}, {distance - rows // 2}) * {lag(f'{name}_segment', distance, default='0D')}"
+        f"pow({decay}, {distance - rows}) * {lag(f'{name}_segment', distance, default='0D')}"
         for distance in range(rows, memory(factor) + rows, rows)
     )
     fading = f"pow({decay}, {rows // 2}) * {name}_scale"
@@ -59,7 +61,7 @@ def smooth(name: str, value: str, factor: float, seed: tuple[int, int]) -> list[
         {
             f"{name}_scale": f"coalesce(1 / {weight}, 0D)",
             f"{name}_so_far": f"coalesce({total} OVER ({frame} CURRENT ROW), 0D)",
-            f"{name}_segment": f"coalesce({total} OVER ({frame} UNBOUNDED FOLLOWING), 0D)",
+            f"{name}_segment": f"coalesce({at_end}, 0D)",
         },
         {name: from_row(last, f"{name}_so_far * {name}_scale + ({carried}) * ({fading})")},
     ]

@@ -22,6 +22,9 @@ POSITION = "_position"
 # False on rows that a block has borrowed from its neighbours.
 OWNED = "_owned"
 
+# False on the earlier half of a block's borrowed history, which only serves to warm the rest up.
+SETTLED = "_settled"
+
 
 def uses_segments(steps: Sequence[Formulas]) -> bool:
     """Whether any formula needs one of the ``SEGMENT_WINDOWS``."""
@@ -68,6 +71,16 @@ def running_sum(value: str) -> str:
     return _framed("sum", f"IF({OWNED}, {value}, 0)", "UNBOUNDED PRECEDING", "CURRENT ROW")
 
 
+def held(column: str) -> str:
+    """The column's last value that is not null, however far back in the series.
+
+    The study has to list the column in ``holds``. Half of its ``before`` must suffice to compute
+    the column, and the other half for whatever it derives from the held value.
+    """
+    known = f"IF({SETTLED}, {column}, {column}_carried)"
+    return f"last({known}) IGNORE NULLS OVER ({SERIES_WINDOW} ROWS UNBOUNDED PRECEDING)"
+
+
 def from_row(first: int, value: str) -> str:
     """The value from the series' ``first`` row on, and null during the warm-up before it."""
     return f"CASE WHEN {POSITION} >= {first} THEN {value} END"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from barwright.functions.numbers import ratio_or_zero
 from barwright.functions.prices import TYPICAL_PRICE, true_range
 from barwright.functions.smoothing import memory, smooth
-from barwright.functions.windows import from_row, lag, trailing
+from barwright.functions.windows import POSITION, from_row, held, lag, trailing
 from barwright.operators.panel import Study, side_by_side
 
 # A relative strength that moves less than this counts as flat; the rest is arithmetic noise.
@@ -91,44 +93,60 @@ def ultimate_oscillator(short: int = 7, medium: int = 14, long: int = 28) -> Stu
     return Study(steps, before=long)
 
 
-def strength_index(gain: str, loss: str) -> str:
-    """The relative strength index from smoothed gains and losses; 0 if nothing ever moved."""
-    return f"100 * {ratio_or_zero(gain, f'{gain} + {loss}')}"
+def gain_share(gain: str, loss: str, period: int) -> str:
+    """The smoothed gain's share of all smoothed moves, on the bars where that can change.
+
+    It is null in between, where both only fade, and while nothing has ever moved.
+    """
+    changes = f"close != previous_close OR {POSITION} = {period + 1}"
+    return f"CASE WHEN {changes} THEN try_divide({gain}, {gain} + {loss}) END"
+
+
+def strength_index(share: str, period: int) -> str:
+    """The relative strength index from the held ``gain_share``; 0 if nothing ever moved."""
+    return from_row(period + 1, f"coalesce(100 * {share}, 0D)")
 
 
-def _smoothed_moves(period: int) -> Study:
-    """Wilder's averages of the rises and of the falls from close to close."""
+def _held_gain_share(period: int) -> Study:
+    """The share of rises in Wilder's averages of the rises and falls from close to close."""
+    gain, loss, share = (f"{name}_{period}" for name in ("gain", "loss", "gain_share"))
     averages = side_by_side(
-        smooth(f"gain_{period}", GAIN, 1 / period, seed=(2, period + 1)),
-        smooth(f"loss_{period}", LOSS, 1 / period, seed=(2, period + 1)),
+        smooth(gain, GAIN, 1 / period, seed=(2, period + 1)),
+        smooth(loss, LOSS, 1 / period, seed=(2, period + 1)),
     )
-    return Study([{"previous_close": lag("close")}, *averages], before=period + memory(1 / period))
+    steps = [
+        {"previous_close": lag("close")},
+        *averages,
+        {share: gain_share(gain, loss, period)},
+        {f"held_{share}": held(share)},
+    ]
+    return Study(steps, before=period + memory(1 / period), holds=[share])
 
 
 def relative_strength(period: int = 14) -> Study:
     """The relative strength index (0 to 100) and Chande's momentum oscillator (-100 to 100)."""
-    moves = _smoothed_moves(period)
-    gain, loss = moves.columns
+    moves = _held_gain_share(period)
+    (share,) = moves.columns
     outputs = {
-        "rsi": strength_index(gain, loss),
-        "cmo": f"100 * {ratio_or_zero(f'{gain} - {loss}', f'{gain} + {loss}')}",
+        "rsi": strength_index(share, period),
+        "cmo": from_row(period + 1, f"coalesce(200 * {share} - 100, 0D)"),
     }
-    return Study([*moves.steps, outputs], before=moves.before)
+    return replace(moves, steps=[*moves.steps, outputs])
 
 
 def stochastic_rsi(period: int = 14, window: int = 5, smoothing: int = 3) -> Study:
     """The relative strength index's place in its own recent range, and the average of that."""
-    moves = _smoothed_moves(period)
+    moves = _held_gain_share(period)
     start = period + window + smoothing - 1
     spread = "srsi_high - srsi_low"
     place = f"IF({spread} < {FLAT_STRENGTH}, 0D, try_divide(100 * (srsi - srsi_low), {spread}))"
     steps = [
         *moves.steps,
-        {"srsi": strength_index(*moves.columns)},
+        {"srsi": strength_index(*moves.columns, period)},
         {"srsi_high": trailing("max", "srsi", window), "srsi_low": trailing("min", "srsi", window)},
         {
             "fastk_rsi": from_row(start, place),
             "fastd_rsi": from_row(start, trailing("avg", place, smoothing)),
         },
     ]
-    return Study(steps, before=moves.before + window + smoothing)
+    return replace(moves, steps=steps, before=moves.before + window + smoothing)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barwright.functions.columns import aliased
 from barwright.functions.prices import signed_volume, true_range
 from barwright.functions.smoothing import memory, smooth
-from barwright.functions.windows import lag, running_sum
-from barwright.indicators.momentum import GAIN, LOSS, strength_index
+from barwright.functions.windows import held, lag, running_sum
+from barwright.indicators.momentum import GAIN, LOSS, gain_share, strength_index
 from barwright.operators.ordering import top_k
 from barwright.operators.panel import Study, side_by_side
 from barwright.sources.bars import BAR_KEY
@@ -22,23 +22,25 @@ PERIOD = 14
 
 # A stored row needs these columns for the indicators to continue from it.
 INPUTS = ("high", "low", "close", "volume")
-STATE = ("mean_gain", "mean_loss", "atr", "obv")
+STATE = ("mean_gain", "mean_loss", "rsi", "atr", "obv")
 
 _AVERAGED = {"mean_gain": GAIN, "mean_loss": LOSS, "atr": true_range("previous_close")}
 
 
 def running_indicators() -> Study:
-    """``rsi`` and the ``STATE`` columns, for rows from ``from_start`` or after a ``lead_in``."""
+    """The ``STATE`` columns, for rows from ``from_start`` or after a ``lead_in``."""
     averages = [
         smooth(f"next_{name}", f"coalesce(resume_{name}, {value})", 1 / PERIOD, (2, PERIOD + 1))
         for name, value in _AVERAGED.items()
     ]
     outputs = {name: f"next_{name}" for name in _AVERAGED} | {
-        "rsi": strength_index("next_mean_gain", "next_mean_loss"),
+        "rsi": strength_index(held("next_share"), PERIOD),
         "obv": running_sum(f"coalesce(resume_obv, {signed_volume('previous_close')})"),
     }
-    steps = [{"previous_close": lag("close")}, *side_by_side(*averages), outputs]
-    return Study(steps, before=PERIOD + memory(1 / PERIOD), totals=["obv"])
+    share = f"coalesce(resume_rsi / 100, {gain_share('next_mean_gain', 'next_mean_loss', PERIOD)})"
+    steps = [{"previous_close": lag("close")}, *side_by_side(*averages), {"next_share": share}]
+    before = PERIOD + memory(1 / PERIOD)
+    return Study([*steps, outputs], before, totals=["obv"], holds=["next_share"])
 
 
 def from_start(bars: DataFrame) -> DataFrame:
@@ -62,6 +64,6 @@ def lead_in(recent: DataFrame) -> DataFrame:
         f"resume_{name}": f"CASE WHEN {warmed_up} THEN IF(bars_back = 1, {PERIOD} * {name}, 0) END"
         for name in _AVERAGED
     }
-    return recent.selectExpr(
-        *BAR_KEY, *INPUTS, "bars_back", *aliased(resume), "IF(bars_back = 1, obv, 0) AS resume_obv"
-    )
+    resume["resume_rsi"] = "IF(bars_back = 1, rsi, NULL)"
+    resume["resume_obv"] = "IF(bars_back = 1, obv, 0)"
+    return recent.selectExpr(*BAR_KEY, *INPUTS, "bars_back", *aliased(resume))

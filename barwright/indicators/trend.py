@@ -5,7 +5,7 @@ from __future__ import annotations
 from barwright.functions.numbers import ratio_or_zero
 from barwright.functions.prices import true_range
 from barwright.functions.smoothing import memory, smooth, span_factor
-from barwright.functions.windows import POSITION, from_row, lag, trailing
+from barwright.functions.windows import POSITION, from_row, held, lag, trailing
 from barwright.operators.panel import Study, side_by_side
 
 # The traditional rounded factors for the 12-bar and 26-bar averages.
@@ -107,7 +107,19 @@ def directional_movement(period: int = 14) -> Study:
     name ``minus_di`` is not scaled by the true range, as ``plus_di`` is.
     """
     factor, seed = 1 / period, (1, period)
-    index = ratio_or_zero("100 * abs(dm_plus - dm_minus)", "dm_plus + dm_minus")
+    plus = "IF(dm_up > greatest(dm_down, 0), dm_up, 0)"
+    minus = "IF(dm_down > greatest(dm_up, 0), dm_down, 0)"
+    span = true_range("previous_close")
+
+    def percent(part: str, whole: str, moved: str) -> str:
+        # Without a move both sums only fade, and their ratio is held.
+        changes = f"{moved} OR {POSITION} = {period + 1}"
+        return f"CASE WHEN {changes} THEN {ratio_or_zero(f'100 * {part}', whole)} END"
+
+    shares = {
+        "dm_share": percent("dm_plus", "dm_range", f"{plus} > 0 OR {span} != 0"),
+        "dm_gap": percent("abs(dm_plus - dm_minus)", "dm_plus + dm_minus", f"{plus} + {minus} > 0"),
+    }
     steps = [
         {
             "previous_close": lag("close"),
@@ -115,18 +127,20 @@ def directional_movement(period: int = 14) -> Study:
             "dm_down": f"{lag('low')} - low",
         },
         *side_by_side(
-            smooth("dm_plus", "IF(dm_up > greatest(dm_down, 0), dm_up, 0)", factor, seed),
-            smooth("dm_minus", "IF(dm_down > greatest(dm_up, 0), dm_down, 0)", factor, seed),
-            smooth("dm_range", true_range("previous_close"), factor, seed),
+            smooth("dm_plus", plus, factor, seed),
+            smooth("dm_minus", minus, factor, seed),
+            smooth("dm_range", span, factor, seed),
         ),
-        *smooth("dm_average", index, factor, seed=(period + 1, 2 * period)),
+        shares,
+        {f"held_{name}": held(name) for name in shares},
+        *smooth("dm_average", "held_dm_gap", factor, seed=(period + 1, 2 * period)),
         {
             "dm": f"{period} * dm_plus",
             "minus_di": f"{period} * dm_minus",
-            "plus_di": from_row(period + 1, ratio_or_zero("100 * dm_plus", "dm_range")),
-            "dx": from_row(period + 1, index),
+            "plus_di": from_row(period + 1, "held_dm_share"),
+            "dx": from_row(period + 1, "held_dm_gap"),
             "adx": "dm_average",
             "adxr": f"(dm_average + {lag('dm_average', period - 1)}) / 2",
         },
     ]
-    return Study(steps, before=3 * period + memory(factor))
+    return Study(steps, before=3 * period + memory(factor), holds=list(shares))

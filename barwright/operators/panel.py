@@ -8,6 +8,7 @@ neighbours just the rows that the studies can reach, so the cuts leave no trace
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,7 @@ from barwright.functions.windows import (
     POSITION,
     SEGMENT_WINDOWS,
     SERIES_WINDOW,
+    SETTLED,
     SHORT_SEGMENT,
     uses_segments,
 )
@@ -52,12 +54,14 @@ class Study:
         before: How many earlier rows can influence a row, through all steps together.
         after: How many later rows can.
         totals: The outputs that are a ``running_sum`` over the whole series.
+        holds: The columns, all of one step, that a later step uses as ``held``.
     """
 
     steps: Sequence[Formulas]
     before: int = 0
     after: int = 0
     totals: Sequence[str] = ()
+    holds: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -132,12 +136,17 @@ class Panel:
     def compute(self, *studies: Study) -> DataFrame:
         """The current rows with the output columns of all the studies added."""
         blocks, long_blocks = self._uncut(), self.long_series(*reach(studies))
+        if holds := list(dict.fromkeys(name for study in studies for name in study.holds)):
+            nothing = (f"double(NULL) AS {name}_carried" for name in holds)
+            blocks = blocks.selectExpr("*", f"true AS {SETTLED}", *nothing)
+            if long_blocks is not None:
+                long_blocks = self._with_carried(long_blocks, studies, holds)
         if long_blocks is not None:
             blocks = blocks.unionByName(long_blocks.drop(_ROW))
         result = self._evaluate(self._resolve_in_blocks(blocks), studies)
         running = [study for study in studies if study.totals]
         if running and long_blocks is not None:
-            result = self._add_earlier_blocks(result, running)
+            result = self._add_earlier_blocks(result, long_blocks, running)
         columns = dict.fromkeys(self.rows.columns + columns_of(*studies))
         return result.selectExpr(*map(quoted, columns))
 
@@ -150,7 +159,7 @@ class Panel:
         numbered = self._by_length.long
         if numbered is None:
             return None
-        size = max(group_rows(self.rows.sparkSession) // BLOCKS_PER_LIMIT, before + after, 1)
+        size = self._block_rows(before, after)
         first_reader = f"greatest({_ROW} - 1 - {after}, 0) div {size}"
         last_reader = f"({_ROW} - 1 + {before}) div {size}"
         copies = numbered.selectExpr(
@@ -181,6 +190,9 @@ class Panel:
         numbered = number_rows_in_runs(long_rows, [self.key], ["ts"], _ROW)
         return _ByLength(self.rows.where(~is_long), numbered)
 
+    def _block_rows(self, before: int, after: int) -> int:
+        return max(group_rows(self.rows.sparkSession) // BLOCKS_PER_LIMIT, before + after, 1)
+
     def _uncut(self) -> DataFrame:
         return self._by_length.short.selectExpr("*", f"0L AS {BLOCK}", f"true AS {OWNED}")
 
@@ -213,17 +225,38 @@ class Panel:
                 SEGMENT_WINDOWS[LONG_SEGMENT]: f"{self._partition}, _long ORDER BY _short, ts",
                 SEGMENT_WINDOWS[SHORT_SEGMENT]: f"{self._partition}, _long, _short ORDER BY ts",
             }
-        for step in filter(None, steps):
+        for step, spent in zip(steps, _spent_columns(steps, columns_of(*studies)), strict=True):
             items = aliased(step)
             for placeholder, window in windows.items():
                 items = [item.replace(placeholder, window) for item in items]
-            df = df.selectExpr("*", *items)
+            df = df.selectExpr(f"* EXCEPT ({', '.join(spent)})" if spent else "*", *items)
         return df.where(OWNED)
 
-    def _add_earlier_blocks(self, result: DataFrame, studies: Sequence[Study]) -> DataFrame:
+    def _with_carried(
+        self, blocks: DataFrame, studies: Sequence[Study], holds: Sequence[str]
+    ) -> DataFrame:
+        """Give each block the last values that the held columns had before it is settled."""
+        before, after = reach(studies)
+        # The last block in which a row is settled.
+        settled_up_to = f"({_ROW} - 1 + {before // 2}) div {self._block_rows(before, after)}"
+        within = self._evaluate(blocks, [_up_to_holds(study) for study in studies if study.holds])
+        last_values = {name: f"max_by({name}, IF({name} IS NULL, NULL, ts))" for name in holds}
+        handing = with_columns(within, {BLOCK: f"{settled_up_to} + 1"})
+        ends = checkpoint(aggregate(handing, [self.key, BLOCK], last_values))
+        # This window sees one row per block.
+        so_far = f"IGNORE NULLS OVER (PARTITION BY {self.key} ORDER BY {BLOCK})"
+        carried = ends.selectExpr(
+            self.key, BLOCK, *(f"last({name}) {so_far} AS {name}_carried" for name in holds)
+        )
+        joined = blocks.join(broadcast_if_small(carried, ends.count()), [self.key, BLOCK], "left")
+        return joined.selectExpr("*", f"{BLOCK} <= {settled_up_to} AS {SETTLED}")
+
+    def _add_earlier_blocks(
+        self, result: DataFrame, blocks: DataFrame, studies: Sequence[Study]
+    ) -> DataFrame:
         """Turn running sums within a block into running sums over the whole series."""
         names = [name for study in studies for name in study.totals]
-        within = self._evaluate(self.long_series(*reach(studies)), studies)
+        within = self._evaluate(blocks, studies)
         last_values = {name: f"max_by({name}, ts)" for name in names}
         ends = checkpoint(aggregate(within, [self.key, BLOCK], last_values))
         handed_on = running_totals(ends, [self.key], [BLOCK], names).selectExpr(
@@ -234,6 +267,24 @@ class Panel:
         return with_columns(joined, whole)
 
 
+def _up_to_holds(study: Study) -> Study:
+    """The study cut short after the step that computes its held columns."""
+    last = max(at for at, step in enumerate(study.steps) if step.keys() & study.holds)
+    return Study(study.steps[: last + 1])
+
+
+def _spent_columns(steps: Sequence[Formulas], outputs: Sequence[str]) -> list[list[str]]:
+    """For each step, the working columns of earlier steps that no later step reads."""
+    made = {name: at for at, step in enumerate(steps) for name in step if name not in outputs}
+    last_read = {
+        name: at
+        for at, step in enumerate(steps)
+        for name in re.findall(r"\w+", " ".join(step.values()))
+        if made.get(name, at) < at
+    }
+    return [[name for name in last_read if last_read[name] == at] for at in range(len(steps))]
+
+
 def _lined_up(study: Study) -> list[Formulas]:
     """The study's steps, shifted so that they fall into the same passes as those of others.
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from barwright.session import build_session
+from barwright.session import build_session, shared_folder
 from tests.tables import awkward_market, write_tables
 
 
@@ -20,6 +20,7 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     yield session
     session.stop()
 
@@ -27,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,7 +9,13 @@ from barwright.errors import DuplicateKeyError
 from barwright.models.evaluation import classification_metrics
 from barwright.operators.joins import unique_side
 from barwright.operators.keys import earliest, latest, require_unique
-from barwright.operators.ordering import number_rows, running_max, running_totals, top_k
+from barwright.operators.ordering import (
+    latest_so_far,
+    number_rows,
+    running_max,
+    running_totals,
+    top_k,
+)
 from barwright.operators.statistics import describe, histogram
 from barwright.session import GROUP_ROWS
 from tests.comparison import to_pandas
@@ -131,3 +137,13 @@ def test_auc_equals_counting_all_pairs(spark, setting, group_rows):
     assert mixed.accuracy == pytest.approx((rows["signal"] == labels).mean())
     assert mixed.signal_precision == pytest.approx(labels[scores >= 0.6].mean())
     assert (lopsided.auc, lopsided.signal_precision, lopsided.accuracy) == (None, None, 0)
+
+
+def test_latest_so_far_carries_a_value_across_runs_but_not_across_groups(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(2000).selectExpr(
+        "id", "int(id >= 1500) AS part", "IF(id IN (10, 900, 1990), id, NULL) AS mark"
+    )
+    filled = latest_so_far(rows, ["part"], ["id"], "mark").orderBy("id").collect()
+    expected = [None] * 10 + [10] * 890 + [900] * 600 + [None] * 490 + [1990] * 10
+    assert [row.mark for row in filled] == expected

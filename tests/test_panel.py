@@ -1,5 +1,7 @@
 """Cutting a series into blocks must not show in any result."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from barwright.features.bars import growth, moving_averages, next_bar
 from barwright.functions.smoothing import memory, smooth
 from barwright.functions.windows import OWNED, around, lag, running_sum
-from barwright.indicators import cycle, momentum, trend, volume
+from barwright.indicators import cycle, momentum, resumable, trend, volume
 from barwright.operators import panel as panel_module
 from barwright.operators.panel import BLOCK, Panel, Study
 from barwright.operators.recurrence import Recurrence, run_recurrences
@@ -90,10 +92,46 @@ def test_smoothing_refuses_factors_that_it_cannot_represent(factor):
         smooth("level", "close", factor, seed=(1, 1))
 
 
-def test_recursive_indicators_survive_a_cut_inside_a_long_freeze(spark, setting):
-    rows = random_walk("LEAD", 24_000, 5, frozen=range(5_000, 11_000))
+def wilder_ratios(bars: pd.DataFrame) -> dict[str, pd.Series]:
+    """The ratio indicators by plain loops, in decimals, which no freeze can make underflow."""
+
+    def smoothed(values, first=1):
+        exact = np.array([Decimal(it) for it in values.fillna(0)])
+        return smoothed_one_by_one(exact, Decimal(1) / 14, first, first + 13)[14:]
+
+    def percent(part, whole):
+        return pd.Series(100 * np.divide(part, whole), range(14, len(bars)), float)
+
+    moves, up, down = bars["close"].diff(), bars["high"].diff(), -bars["low"].diff()
+    gain, loss = smoothed(moves.clip(0), first=2), smoothed((-moves).clip(0), first=2)
+    plus, minus = smoothed(up.where(up > down.clip(0))), smoothed(down.where(down > up.clip(0)))
+    previous = bars["close"].shift()
+    span = smoothed(np.maximum(bars["high"], previous) - np.minimum(bars["low"], previous))
+
+    rsi = percent(gain, np.add(gain, loss))
+    dx = percent(np.abs(np.subtract(plus, minus)), np.add(plus, minus))
+    adx = pd.Series(smoothed_one_by_one(dx.to_numpy(), 1 / 14, 1, 14), dx.index)
+    lowest, spread = rsi.rolling(5).min(), rsi.rolling(5).max() - rsi.rolling(5).min()
+    return {
+        "rsi": rsi,
+        "cmo": 2 * rsi - 100,
+        "plus_di": percent(plus, span),
+        "dx": dx,
+        "adx": adx,
+        "adxr": (adx + adx.shift(13)) / 2,
+        "fastk_rsi": (100 * (rsi - lowest) / spread).mask(spread < 1e-9, 0).loc[20:],
+    }
+
+
+@pytest.mark.parametrize("frozen", [range(4090, 13_000), range(5000, 37_000)], ids=str)
+def test_recursive_indicators_survive_any_freeze_cut_or_not(spark, setting, frozen):
+    rows = random_walk("LEAD", frozen.stop + 11_000, 5, frozen=frozen)
+    thawing = rows[frozen.stop - 1]["close"]
+    for step, move in enumerate([0.1, 0.3, 0.2, -0.1]):
+        rows[frozen.stop + step] = bar(frozen.stop + step, thawing + move, "LEAD")
     studies = [
         momentum.relative_strength(),
+        momentum.stochastic_rsi(),
         trend.macd(),
         trend.trix(),
         trend.average_true_range(),
@@ -104,10 +142,18 @@ def test_recursive_indicators_survive_a_cut_inside_a_long_freeze(spark, setting)
     setting(GROUP_ROWS, 1000)
     cut = by_time(panel_of(spark, rows).compute(*studies))
     assert_same_rows(cut, whole)
-
-    moves = np.diff(whole["close"], prepend=np.nan)
-    gain, loss = (smoothed_one_by_one(np.maximum(it, 0), 1 / 14, 2, 15) for it in (moves, -moves))
-    np.testing.assert_allclose(cut["rsi"], 100 * np.divide(gain, np.add(gain, loss)), atol=1e-9)
+    for name, expected in wilder_ratios(whole).items():
+        np.testing.assert_allclose(cut[name][expected.index], expected, atol=1e-7, err_msg=name)
+
+
+def test_resumed_strength_outlives_its_faded_averages(spark):
+    rows = frame(spark, FX_BARS, random_walk("A", 12_000, 5, frozen=range(100, 11_990)))
+    first = Panel(resumable.from_start(rows.where("bar_id <= 11900")))
+    state = resumable.last_rows(first.compute(resumable.running_indicators()))
+    rest = resumable.lead_in(state).unionByName(rows.where("bar_id > 11900"), True)
+    resumed = by_time(Panel(rest).compute(resumable.running_indicators()).where("bar_id > 0"))
+    expected = wilder_ratios(by_time(rows))["rsi"]
+    np.testing.assert_allclose(resumed["rsi"], expected[-100:], atol=1e-7)
 
 
 def test_cycle_is_the_same_in_blocks_even_across_a_freeze(spark, setting):
