@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 
 from barwright.errors import BarwrightError
@@ -14,12 +15,13 @@ from barwright.plans.catalog import Job, jobs
 from barwright.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+    offered = offered or jobs()
+    arguments = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
-    job, spark = jobs()[arguments.job], build_session(arguments.master)
+    job, spark = offered[arguments.job], build_session(arguments.master)
     try:
         result = job(spark, arguments.data_dir, **_options(job, arguments))
         if arguments.save:
@@ -32,10 +34,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
@@ -59,15 +61,20 @@ def _flags(option: str, default: object) -> dict[str, object]:
     """A plain option is one flag, and a settings object is one flag for each of its fields."""
     if is_dataclass(default):
         return {field.name: getattr(default, field.name) for field in fields(default)}
-    return {option: default} if isinstance(default, int | float | str | None) else {}
+    plain = isinstance(default, int | float | str | None) or default == ()
+    return {option: default} if plain else {}
 
 
 def _add_flag(command: argparse.ArgumentParser, name: str, default: object) -> None:
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        kind = {"type": lambda names: tuple(names.split(",")), "metavar": "A,B"}
+    elif isinstance(default, dt.date):
+        kind = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     else:
         kind = {"type": str if default is None else type(default)}
-    about = None if default is None else f"default: {default}"
+    about = None if default in (None, ()) else f"default: {default}"
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **kind)
 
 

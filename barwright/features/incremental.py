@@ -7,7 +7,7 @@ that can differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.features.bars import (
     FUTURE_GROWTH,
@@ -18,16 +18,58 @@ from barwright.features.bars import (
     volatility,
 )
 from barwright.functions.columns import aggregate
+from barwright.functions.dates import DAY_SECONDS, interval_start
 from barwright.indicators import resumable
 from barwright.indicators.resumable import INPUTS
 from barwright.operators.joins import broadcast_if_small, lookup_side
 from barwright.operators.panel import Panel, reach
 from barwright.session import checkpoint
 from barwright.sources.bars import BAR_KEY
+from barwright.sources.store import Table
 
 FEATURES = ("growth_1h", FUTURE_GROWTH, "sma20", "volatility", LABEL, "rsi", "atr", "obv")
 
 _WINDOWED = (growth([1]), moving_averages(), volatility(), next_bar())
+_LEAD_IN = 1 + reach(_WINDOWED)[0]
+
+# The table's rows are counted per ticker in periods of four weeks.
+_PERIOD_SECONDS = 28 * DAY_SECONDS
+
+
+class RunningFeatures:
+    """The stored features, and counts that tell which periods an update has to read.
+
+    A count may be too low, which only makes an update read more. But no period may be missing, so
+    each is entered before its rows are written and counted afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.table = Table(spark, f"{folder}/running_features", BAR_KEY, by_time=True)
+        self.counts = Table(spark, f"{folder}/running_feature_counts", BAR_KEY, ["bars"])
+
+    def exists(self) -> bool:
+        """Whether ``build`` has finished."""
+        return self.counts.exists()
+
+    def build(self, bars: Panel) -> None:
+        """Store the features of a whole history."""
+        self.counts.replace(_periods(self.table.replace(first_features(bars))))
+
+    def update(self, fresh: DataFrame) -> None:
+        """Apply new and corrected bars, which are unique by key."""
+        fresh = checkpoint(fresh.select(*BAR_KEY, *INPUTS))
+        self.counts.upsert(_periods(fresh, count="0L"))
+        self.table.upsert(changed_features(checkpoint(self.history_for(fresh)), fresh))
+        self.counts.upsert(_periods(self.table.read_near(fresh, _PERIOD_SECONDS, "ticker")))
+
+    def history_for(self, fresh: DataFrame) -> DataFrame:
+        """The stored rows of each fresh ticker, from a warm-up before its first fresh bar on."""
+        starts = aggregate(_periods(fresh), ["ticker"], {"start": "min(ts)"})
+        later = "PARTITION BY ticker ORDER BY ts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        between = f"zeroifnull(sum(IF(ts < start, bars, 0)) OVER ({later} 1 PRECEDING))"
+        periods = self.counts.read().join(starts, "ticker").selectExpr("*", f"{between} AS gap")
+        needed = periods.where(f"gap < {_LEAD_IN}")
+        return self.table.read_near(needed, _PERIOD_SECONDS, "ticker")
 
 
 def first_features(bars: Panel) -> DataFrame:
@@ -37,11 +79,11 @@ def first_features(bars: Panel) -> DataFrame:
 
 def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The rows to upsert into the stored table once the fresh bars, unique by key, are applied."""
-    fresh = checkpoint(_news(checkpoint(fresh.select(*BAR_KEY, *INPUTS)), stored))
+    fresh = checkpoint(_news(fresh, stored))
     starts = aggregate(fresh, ["ticker"], {"first_change": "min(ts)"})
     touched = stored.join(lookup_side(starts), "ticker")
     later = touched.where("ts >= first_change").select(*BAR_KEY, *INPUTS)
-    recent = resumable.last_rows(touched.where("ts < first_change"), 1 + reach(_WINDOWED)[0])
+    recent = resumable.last_rows(touched.where("ts < first_change"), _LEAD_IN)
     old = resumable.lead_in(recent).unionByName(later, allowMissingColumns=True)
     rows = old.selectExpr("*", "false AS is_fresh").unionByName(
         fresh.selectExpr("*", "true AS is_fresh"), allowMissingColumns=True
@@ -51,6 +93,11 @@ def changed_features(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return _stored_columns(updated.where("coalesce(bars_back, 0) <= 1"))
 
 
+def _periods(bars: DataFrame, count: str = "count(*)") -> DataFrame:
+    placed = bars.selectExpr("ticker", f"{interval_start('ts', _PERIOD_SECONDS)} AS ts")
+    return aggregate(placed, BAR_KEY, {"bars": count})
+
+
 def _news(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh bars that differ from the stored ones. A backfill is mostly old news."""
     keys = broadcast_if_small(fresh.select(*BAR_KEY), fresh.count())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,14 +16,13 @@ from barwright.functions.dates import utc_date
 from barwright.operators.keys import require_unique
 from barwright.session import concurrently
 from barwright.sources.bars import BAR_KEY
-from barwright.sources.store import Table, Version
+from barwright.sources.files import Manifest
+from barwright.sources.store import Table
 
 logger = logging.getLogger(__name__)
 
 TABLE_KEYS = {"bars": BAR_KEY, "indexes": ("ts",), "macro": ("date",)}
 
-SOURCE_FAILURES = (MissingDataError, PySparkException, Py4JJavaError)
-
 MarketTables = Mapping[str, DataFrame]
 
 
@@ -33,44 +33,62 @@ class MarketStore:
         self.spark = spark
         self.folder = folder
         self.tables = {
-            name: Table(spark, f"{folder}/{name}", keys) for name, keys in TABLE_KEYS.items()
+            name: Table(spark, f"{folder}/{name}", keys, by_time=name == "bars")
+            for name, keys in TABLE_KEYS.items()
         }
+        self._manifest = Manifest(spark, f"{folder}/_market_manifest")
+
+    def live_versions(self) -> dict[str, int]:
+        """The version of each stored table. One write replaces all of them together."""
+        return self._manifest.read() or {}
 
     def load(self) -> MarketTables:
         """The stored tables by name."""
-        return {name: table.read() for name, table in self.tables.items()}
+        live = self.live_versions()
+        for name, table in self.tables.items():
+            if name not in live:
+                raise MissingDataError(f"No finished table is stored at {table.path}.")
+        return {name: table.read_version(live[name]) for name, table in self.tables.items()}
 
     def refresh(self, build: Callable[[], MarketTables]) -> MarketTables:
         """Store what ``build`` returns, and return the tables to work with.
 
         Nothing is published until all three are written and their keys checked. An empty result
-        leaves the old table in place. If a source fails, the stored tables are served instead.
+        leaves the old table in place. If a source is missing or unreadable, the stored tables are
+        served instead. Any other failure is raised.
         """
         try:
             fresh = build()
-            writes = (partial(self._checked_draft, name, fresh[name]) for name in self.tables)
-            drafts = concurrently(self.spark, *writes)
-        except SOURCE_FAILURES as failure:
+            writes = (partial(it.write_draft, fresh[name]) for name, it in self.tables.items())
+            drafts = dict(zip(self.tables, concurrently(self.spark, *writes), strict=True))
+        except MissingDataError as failure:
+            return self._fall_back(failure)
+        except (PySparkException, Py4JJavaError) as failure:
+            if "[FAILED_READ_FILE" not in str(failure):
+                raise
             return self._fall_back(failure)
 
-        served = {}
-        for (name, table), number in zip(self.tables.items(), drafts, strict=True):
-            served[name] = table.read_version(number)
-            if not served[name].isEmpty():
-                table.versions.publish(number)
-            elif table.exists():
-                logger.warning("The new %s table is empty; keeping the stored one.", name)
-                served[name] = table.read()
-        return served
-
-    def _checked_draft(self, name: str, rows: DataFrame) -> int:
-        table = self.tables[name]
-        number = table.write_draft(rows)
-        require_unique(table.read_version(number), table.keys, f"The new {name} table")
-        return number
+        checks = (partial(self._has_rows, name, number) for name, number in drafts.items())
+        filled = dict(compress(drafts.items(), concurrently(self.spark, *checks)))
+        live = self.live_versions() | filled
+        self._manifest.write(live)
+        # From here on the store is complete. This only serves readers of a single table.
+        for name, number in filled.items():
+            self.tables[name].versions.publish(number)
+        served = drafts | live
+        return {name: table.read_version(served[name]) for name, table in self.tables.items()}
+
+    def _has_rows(self, name: str, number: int) -> bool:
+        """Whether a draft is worth publishing. Raises if it repeats a key."""
+        draft = self.tables[name].read_version(number)
+        if draft.isEmpty():
+            logger.warning("The new %s table is empty; it replaces nothing.", name)
+            return False
+        require_unique(draft, self.tables[name].keys, f"The new {name} table")
+        return True
 
     def _fall_back(self, failure: Exception) -> MarketTables:
-        missing = [name for name, table in self.tables.items() if not table.exists()]
+        missing = [name for name in self.tables if name not in self.live_versions()]
         if missing:
             raise MissingDataError(
                 f"A source failed and {self.folder} has no stored {', '.join(missing)} table "
@@ -79,10 +97,6 @@ class MarketStore:
         logger.warning("A source failed; serving the stored tables. Cause: %s", failure)
         return self.load()
 
-    def live_versions(self) -> dict[str, list[Version]]:
-        """What each table consists of now. It differs after a refresh that wrote the table."""
-        return {name: table.versions.live() for name, table in self.tables.items()}
-
 
 def describe_tables(tables: MarketTables, written: Mapping[str, bool]) -> DataFrame:
     """One row per table with its size and the dates it covers."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -74,10 +75,14 @@ def with_market_context(bars: DataFrame, indexes: DataFrame, macro: DataFrame) -
 
 
 def feature_table(
-    bars: Panel, indexes: DataFrame, macro: DataFrame, first_date: dt.date = FIRST_DATE
+    bars: Panel,
+    indexes: DataFrame,
+    macro: DataFrame,
+    first_date: dt.date = FIRST_DATE,
+    more: Sequence[Study] = (),
 ) -> DataFrame:
     """One row per bar from ``first_date`` on. Earlier bars still feed the indicators."""
-    recent = since(with_indicators(bars, *basic_studies()), first_date)
+    recent = since(with_indicators(bars, *basic_studies(), *more), first_date)
     return with_market_context(recent, indexes, macro).drop("has_macro", "has_indexes")
 
 

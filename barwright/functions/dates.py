@@ -1,5 +1,7 @@
 """Calendar expressions that work in UTC whatever the session's time zone is."""
 
+MINUTE_SECONDS, HOUR_SECONDS, DAY_SECONDS = 60, 3600, 24 * 3600
+
 
 def utc_date(instant: str = "ts") -> str:
     """The UTC day of an instant."""

@@ -12,23 +12,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.errors import MissingDataError
+from barwright.errors import BarwrightError, MissingDataError
 from barwright.features.bars import LABEL
 from barwright.functions.numbers import finite_or_zero
 from barwright.models.matrix import DUMMY_NAMES, HAS_NEXT_BAR, dummy_levels, numeric_features
-from barwright.models.settings import MIN_LEAF_SHARE, Settings
+from barwright.models.settings import Settings
 from barwright.operators.joins import lookup_side
 from barwright.session import checkpoint
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.predictions import BUY_THRESHOLD, buy_signal
 from barwright.sources.store import Versions
 
-# No tree can split on a dummy that has under half the rows that a leaf needs. Leaving those out of
-# the vector loses nothing, and bounds each group at 400 dummies however many tickers there are.
-RAREST_DUMMY_SHARE = MIN_LEAF_SHARE / 2
+# Boosting passes over its rows once per level of every tree, so a fit takes at most this many.
+MAX_TRAINING_ROWS = 1_000_000
 
-# Every tree level is a Spark job, so tiny partitions cost more than they save.
-FEWEST_PARTITION_ROWS, MOST_PARTITION_ROWS = 5_000, 250_000
+# The list of dummies is part of the model. A table with more of them is refused, never trimmed.
+MAX_DUMMIES = 100_000
+
+# The most values, rows times features, in one partition of a training set.
+PARTITION_CELLS = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,9 @@ class TrainingSet:
     Args:
         features: A feature table with ``split``. Bars without a next bar are left out.
         splits: The splits to learn from.
-        dummies: Whether month, weekday, ticker and month by weekday are inputs too.
+        dummies: Whether month, weekday, ticker and month by weekday are inputs too. Every level
+            that occurs in any split gets its place in a sparse vector.
+        max_rows: Of more rows, this many are drawn by a hash of ticker, time and ``seed``.
     """
 
     def __init__(
@@ -104,31 +108,60 @@ class TrainingSet:
         features: DataFrame,
         splits: Sequence[str] = ("train", "validation"),
         dummies: bool = True,
+        max_rows: int = MAX_TRAINING_ROWS,
+        seed: int = 42,
     ) -> None:
-        usable = f"{HAS_NEXT_BAR} AND split IN ({', '.join(map(repr, splits))})"
-        rows = features.where(usable)
-        self.size = rows.count()
-        if not self.size:
+        rows = features.where(f"{HAS_NEXT_BAR} AND split IN ({', '.join(map(repr, splits))})")
+        available = rows.count()
+        self.size = min(available, max_rows)
+        if self.size <= 0:
             raise MissingDataError(f"No {' or '.join(splits)} bar has a next bar to learn from.")
-        self._levels = dummy_levels(features, counted=usable) if dummies else None
-        self._encoding = _encoding(numeric_features(features.columns), self._vocabulary())
-
-        # A fixed layout makes the row sampling, and so the model, independent of the input order.
-        partitions = _partitions(features.sparkSession, self.size)
+        if available > max_rows:
+            rows = _drawn(rows, max_rows, available, seed)
+        self._levels = dummy_levels(features) if dummies else None
+        numeric, vocabulary = numeric_features(features.columns), self._vocabulary()
+        self._encoding = _encoding(numeric, vocabulary)
+
+        # With a layout that follows from the rows alone, so does the model, on any cluster.
+        partitions = _partitions(self.size * (len(numeric) + len(vocabulary)))
         laid_out = rows.repartition(partitions, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
         encoded = PipelineModel(self._encoding).transform(laid_out)
-        self._rows = checkpoint(encoded.selectExpr("features", f"double({LABEL}) AS label"))
+        vectors = F.col("features").alias("features", metadata=_attributes(numeric, vocabulary))
+        self.rows = checkpoint(encoded.select(vectors, F.col(LABEL).cast("double").alias("label")))
 
     def fit(self, settings: Settings) -> DirectionModel:
         """Fit one classifier."""
-        classifier = settings.estimator(self.size).fit(self._rows)
+        classifier = settings.estimator(self.size).fit(self.rows)
         return DirectionModel(PipelineModel([*self._encoding, classifier]), self._levels)
 
     def _vocabulary(self) -> list[str]:
         if self._levels is None:
             return []
-        common = self._levels.where(f"row_count >= {RAREST_DUMMY_SHARE * self.size}")
-        return [name for _, name in sorted(common.select("position", "name").collect())]
+        if (count := self._levels.count()) > MAX_DUMMIES:
+            raise BarwrightError(
+                f"{count} dummies are more than the {MAX_DUMMIES} that one model can hold. "
+                "Fit separate models for groups of tickers."
+            )
+        return [name for _, name in sorted(self._levels.select("position", "name").collect())]
+
+
+def _drawn(rows: DataFrame, wanted: int, available: int, seed: int) -> DataFrame:
+    """The ``wanted`` rows with the lowest hashes. Only about twice as many hashes are ranked."""
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *BAR_KEY), 1)
+    likely = rows.where(lot / 2.0**63 < (2 * wanted + 100) / available).select(lot.alias("lot"))
+    return rows.where(lot <= likely.orderBy("lot").limit(wanted).agg(F.max("lot")).first()[0])
+
+
+def _attributes(numeric: Sequence[str], vocabulary: Sequence[str]) -> dict:
+    """Declare the dummies as binary. MLlib would seek their values in a sample, and miss some."""
+    size = len(numeric) + len(vocabulary)
+    binary = [{"idx": index} for index in range(len(numeric), size)]
+    return {"ml_attr": {"num_attrs": size, **({"attrs": {"binary": binary}} if binary else {})}}
+
+
+def _partitions(cells: int) -> int:
+    """Partitions share the scan of each tree level but add to its merge; the root balances both."""
+    return math.ceil(max(math.sqrt(cells / 1e6), cells / PARTITION_CELLS))
 
 
 def _encoding(numeric: Sequence[str], vocabulary: list[str]) -> list[Transformer]:
@@ -144,8 +177,3 @@ def _encoding(numeric: Sequence[str], vocabulary: list[str]) -> list[Transformer
         *one_hot,
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
-
-
-def _partitions(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / FEWEST_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / MOST_PARTITION_ROWS))

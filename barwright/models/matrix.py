@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.features.bars import FUTURE_GROWTH, LABEL
-from barwright.functions.columns import aggregate, aliased
+from barwright.functions.columns import aliased
 from barwright.functions.dates import calendar_parts, month_name
 from barwright.functions.numbers import finite_or_zero
 from barwright.operators.joins import broadcast_if_small
@@ -71,16 +71,12 @@ def with_split(df: DataFrame) -> DataFrame:
     return TimeSplit.of(df).assign(df)
 
 
-def dummy_levels(df: DataFrame, counted: str = "true") -> DataFrame:
-    """Every dummy that occurs: its ``name``, its ``position`` from 0, and its ``row_count``.
-
-    Only rows that meet the condition ``counted`` add to the count.
-    """
-    days = aggregate(df, ["ticker", "date"], {"bars": f"count_if({counted})"})
-    named = days.selectExpr(f"posexplode({DUMMY_NAMES}) AS (dummy_group, name)", "bars")
-    levels = checkpoint(aggregate(named, ["dummy_group", "name"], {"row_count": "sum(bars)"}))
-    numbered = number_rows(levels, [], ["dummy_group", "name"], "place")
-    return checkpoint(numbered.selectExpr("name", "int(place - 1) AS position", "row_count"))
+def dummy_levels(df: DataFrame) -> DataFrame:
+    """Every dummy that occurs: its ``name`` and its ``position`` from 0."""
+    days = df.select("ticker", "date").distinct()
+    named = days.selectExpr(f"posexplode({DUMMY_NAMES}) AS (dummy_group, name)")
+    numbered = number_rows(checkpoint(named.distinct()), [], ["dummy_group", "name"], "place")
+    return checkpoint(numbered.selectExpr("name", "int(place - 1) AS position"))
 
 
 def with_dummies(df: DataFrame, levels: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ Job = Callable[..., DataFrame]
 MODULES = (refresh, ingestion, features, indicators, candles, models, reports, strategy, streams)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Job]:
     """Every public function of the job modules that maps ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(inspect.signature(function))

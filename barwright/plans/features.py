@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.features import incremental
@@ -16,8 +18,9 @@ from barwright.features.table import (
     with_market_context,
 )
 from barwright.functions.dates import utc_date
-from barwright.operators.panel import Panel
+from barwright.operators.panel import Panel, Study
 from barwright.plans.ingestion import parse_and_quarantine
+from barwright.plans.scope import Scope
 from barwright.session import output_folder
 from barwright.sources.bars import BAR_KEY, BAR_VALUES, read_bars
 from barwright.sources.downloads import fresh_bars
@@ -25,24 +28,33 @@ from barwright.sources.raw import BAR_DOWNLOADS, INDEX_BARS, MACRO_SERIES
 from barwright.sources.store import Table
 
 
-def market_context(spark: SparkSession, data_dir: str) -> MarketTables:
+def market_context(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> MarketTables:
     """The ``indexes`` and ``macro`` tables of a data folder."""
     return {
         "indexes": index_returns(INDEX_BARS.read(spark, data_dir)),
-        "macro": macro_table(MACRO_SERIES.read(spark, data_dir)),
+        "macro": macro_table(MACRO_SERIES.read(spark, data_dir), scope.first_date),
     }
 
 
-def market_tables(bars: Panel, data_dir: str) -> MarketTables:
+def market_tables(bars: Panel, data_dir: str, scope: Scope = Scope()) -> MarketTables:
     """The three tables of a market store, for the given bars."""
-    return {"bars": bar_features(bars), **market_context(bars.rows.sparkSession, data_dir)}
+    return {"bars": bar_features(bars), **market_context(bars.rows.sparkSession, data_dir, scope)}
+
+
+def stored_features(
+    spark: SparkSession, folder: str, data_dir: str, scope: Scope, more: Sequence[Study] = ()
+) -> DataFrame:
+    """Build the feature table of a data folder, with any ``more`` studies, into ``folder``."""
+    bars, context = scope.select(read_bars(spark, data_dir)), market_context(spark, data_dir, scope)
+    features = feature_table(bars, **context, first_date=scope.first_date, more=more)
+    return Table(spark, f"{folder}/features", BAR_KEY, by_time=True).replace_unless_empty(features)
 
 
 def build_bar_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every bar with its calendar parts, growths, averages, volatility and label."""
-    table = Table(spark, f"{output_folder(spark, output_dir)}/bars", BAR_KEY)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/bars", BAR_KEY, by_time=True)
     return table.replace_unless_empty(bar_features(read_bars(spark, data_dir)))
 
 
@@ -69,7 +81,7 @@ def refresh_market_store(
     store = MarketStore(spark, output_folder(spark, output_dir))
     before = store.live_versions()
     tables = store.refresh(lambda: market_tables(read_bars(spark, data_dir), data_dir))
-    written = {name: live != before[name] for name, live in store.live_versions().items()}
+    written = {name: store.live_versions().get(name) != before.get(name) for name in tables}
     return describe_tables(tables, written)
 
 
@@ -81,12 +93,10 @@ def bars_with_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
     """Store the table that models learn from: 177 numeric features and the label of every bar."""
-    features = feature_table(read_bars(spark, data_dir), **market_context(spark, data_dir))
-    table = Table(spark, f"{output_folder(spark, output_dir)}/features", BAR_KEY)
-    return table.replace_unless_empty(features)
+    return stored_features(spark, output_folder(spark, output_dir), data_dir, scope)
 
 
 def join_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +116,8 @@ def incremental_feature_refresh(
     The first run builds the table from ``fx_bars``. After that only changed rows are written.
     """
     folder = output_folder(spark, output_dir)
-    table = Table(spark, f"{folder}/running_features", BAR_KEY)
-    if not table.exists():
-        table.replace(incremental.first_features(read_bars(spark, data_dir)))
-    fresh = fresh_bars(parse_and_quarantine(BAR_DOWNLOADS.read(spark, data_dir), folder))
-    table.upsert(incremental.changed_features(table.read(), fresh))
-    return table.read().selectExpr(*BAR_KEY, "close", *incremental.FEATURES)
+    features = incremental.RunningFeatures(spark, folder)
+    if not features.exists():
+        features.build(read_bars(spark, data_dir))
+    features.update(fresh_bars(parse_and_quarantine(BAR_DOWNLOADS.read(spark, data_dir), folder)))
+    return features.table.read().selectExpr(*BAR_KEY, "close", *incremental.FEATURES)

@@ -11,32 +11,59 @@ from barwright.features.bars import FUTURE_GROWTH, LABEL, bar_features
 from barwright.features.table import feature_table, since, with_market_context
 from barwright.functions.columns import aggregate
 from barwright.functions.dates import utc_date
-from barwright.models import selection
+from barwright.models import screening, selection, walk_forward
 from barwright.models.direction import DirectionModel, TrainingSet
-from barwright.models.matrix import TimeSplit, dummy_levels, model_matrix, with_dummies, with_split
+from barwright.models.evaluation import classification_metrics
+from barwright.models.matrix import dummy_levels, model_matrix, with_dummies
 from barwright.models.rules import BUY_RULES, with_rule_signals
-from barwright.models.settings import BoostedTrees, DecisionTree, RandomForest
+from barwright.models.settings import BoostedTrees
 from barwright.operators.joins import lookup_side
-from barwright.operators.panel import Panel
-from barwright.plans.features import build_feature_table, market_context
+from barwright.operators.panel import Panel, Study
+from barwright.plans.features import build_feature_table, market_context, stored_features
 from barwright.plans.ingestion import parse_and_quarantine
+from barwright.plans.scope import Scope
 from barwright.plans.strategy import BID_KEY
 from barwright.reports.rankings import with_day_rank
 from barwright.session import checkpoint, output_folder
 from barwright.sources.bars import BAR_KEY, read_bars
 from barwright.sources.downloads import fresh_bars, merged_panel, with_origin
-from barwright.sources.predictions import IS_TEST_ROW
+from barwright.sources.predictions import IS_TEST_ROW, saved_predictions
 from barwright.sources.raw import BAR_DOWNLOADS, FX_BARS, STRATEGY_CONFIGS
 from barwright.sources.store import Table
-from barwright.strategy import fixed_stake
+from barwright.strategy import contest, fixed_stake
 from barwright.strategy.backtest import Backtest
 
 logger = logging.getLogger(__name__)
 
 
-def bar_dates(bars: DataFrame) -> DataFrame:
+def bar_dates(bars: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Ticker, time and UTC date of the bars that models work with."""
-    return since(bars.selectExpr(*BAR_KEY, f"{utc_date()} AS date"))
+    return since(bars.selectExpr(*BAR_KEY, f"{utc_date()} AS date"), scope.first_date)
+
+
+def split_features(
+    spark: SparkSession, folder: str, data_dir: str, scope: Scope, more: Sequence[Study] = ()
+) -> DataFrame:
+    """The ``stored_features`` with each bar's split."""
+    features = stored_features(spark, folder, data_dir, scope, more)
+    return scope.split(features).assign(features)
+
+
+def save_predictions(scored: DataFrame, folder: str) -> DataFrame:
+    """Rank scored features by date, and store them where reports and backtests look for them."""
+    rows = scored.selectExpr(
+        "1L AS score_id",
+        *BAR_KEY,
+        "date",
+        "high",
+        "low",
+        "close",
+        "split",
+        f"{LABEL} AS label",
+        "probability",
+        "signal",
+    )
+    return saved_predictions(scored.sparkSession, folder).replace(with_day_rank(checkpoint(rows)))
 
 
 def log_signal_counts(predictions: DataFrame) -> None:
@@ -45,10 +72,10 @@ def log_signal_counts(predictions: DataFrame) -> None:
     logger.info("%d buy signals and %d sell signals.", buys, sells)
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_split(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Divide the bars into train, validation and test by time, so that no model sees the future."""
-    bars = read_bars(spark, data_dir)
-    return TimeSplit.of(bar_dates(bars.rows)).assign(bar_dates(bars.current()))
+    bars = scope.select(read_bars(spark, data_dir))
+    return scope.split(bar_dates(bars.rows, scope)).assign(bar_dates(bars.current(), scope))
 
 
 def one_hot_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +92,19 @@ def prepare_model_matrix(
     return model_matrix(build_feature_table(spark, data_dir, output_dir))
 
 
-def manual_rule_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buy flags of four hand-written rules for every bar, as the baseline that models must beat."""
-    bars = read_bars(spark, data_dir)
-    features = with_market_context(since(bar_features(bars)), **market_context(spark, data_dir))
-    signals = with_rule_signals(TimeSplit.of(bar_dates(bars.rows)).assign(features))
+def manual_rule_signals(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Buy flags of three hand-written rules for every bar: the baseline that models must beat."""
+    bars, context = scope.select(read_bars(spark, data_dir)), market_context(spark, data_dir, scope)
+    features = with_market_context(since(bar_features(bars), scope.first_date), **context)
+    signals = with_rule_signals(scope.split(bar_dates(bars.rows, scope)).assign(features))
     return signals.selectExpr(
         *BAR_KEY, "date", "split", "close", FUTURE_GROWTH, f"{LABEL} AS label", *BUY_RULES
     )
 
 
-def manual_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_rule_scorecard(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """What a fixed stake on each hand-written rule would have earned over the test split."""
-    test_rows = manual_rule_signals(spark, data_dir).where(IS_TEST_ROW)
+    test_rows = manual_rule_signals(spark, data_dir, scope).where(IS_TEST_ROW)
     return fixed_stake.scorecard(test_rows)
 
 
@@ -86,18 +113,16 @@ def train_direction_model(
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Fit and save boosted trees on the train and validation bars, and score every bar."""
     folder = output_folder(spark, output_dir)
-    features = with_split(build_feature_table(spark, data_dir, folder))
-    model = TrainingSet(features).fit(settings)
+    features = split_features(spark, folder, data_dir, scope)
+    model = TrainingSet(features, max_rows=scope.max_training_rows).fit(settings)
     model.save(spark, f"{folder}/model")
-    scored = model.score(features).selectExpr(
-        *BAR_KEY, "split", f"{LABEL} AS label", "probability", "signal"
-    )
-    predictions = Table(spark, f"{folder}/predictions", BAR_KEY).replace(scored)
+    predictions = save_predictions(model.score(features), folder)
     log_signal_counts(predictions)
-    return predictions
+    return predictions.select(*BAR_KEY, "split", "label", "probability", "signal")
 
 
 def score_with_saved_model(
@@ -105,6 +130,7 @@ def score_with_saved_model(
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Score and rank the bars that downloads add, with the model saved in the output folder.
 
@@ -112,16 +138,18 @@ def score_with_saved_model(
     """
     folder = output_folder(spark, output_dir)
     if not DirectionModel.is_saved(spark, f"{folder}/model"):
-        features = with_split(build_feature_table(spark, data_dir, folder))
-        TrainingSet(features).fit(settings).save(spark, f"{folder}/model")
+        features = split_features(spark, folder, data_dir, scope)
+        training = TrainingSet(features, max_rows=scope.max_training_rows)
+        training.fit(settings).save(spark, f"{folder}/model")
     model = DirectionModel.load(spark, f"{folder}/model")
 
     lines = parse_and_quarantine(BAR_DOWNLOADS.read(spark, data_dir), folder)
     fresh = with_origin(fresh_bars(lines), read_bars(spark, data_dir).current())
     new = checkpoint(fresh.where("origin = 'inserted'").select(*BAR_KEY))
-    history = merged_panel(FX_BARS.read(spark, data_dir), lines)
+    history = scope.select(merged_panel(FX_BARS.read(spark, data_dir), lines))
     needed = history.rows.join(lookup_side(new.select("ticker").distinct()), "ticker", "left_semi")
-    features = feature_table(history.with_rows(needed), **market_context(spark, data_dir))
+    context = market_context(spark, data_dir, scope)
+    features = feature_table(history.with_rows(needed), **context, first_date=scope.first_date)
 
     scored = model.score(features.join(lookup_side(new), list(BAR_KEY), "left_semi"))
     columns = (*BAR_KEY, "date", "close", "known_ticker", "probability", "signal")
@@ -134,30 +162,75 @@ def compare_classifiers(
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Fit a tree, a forest and boosted trees on the same rows and measure each by split."""
     folder = output_folder(spark, output_dir)
-    features = with_split(build_feature_table(spark, data_dir, folder))
-    candidates = {
-        "boosted_trees": settings,
-        "random_forest": RandomForest(),
-        "decision_tree": DecisionTree(),
-    }
-    models = selection.fit_all(features, candidates, ["train", "validation"])
+    features = split_features(spark, folder, data_dir, scope)
+    training = TrainingSet(features, max_rows=scope.max_training_rows)
+    models = selection.fit_all(training, selection.rivals(settings))
     table = Table(spark, f"{folder}/model_predictions", ["model", *BAR_KEY])
     return selection.model_metrics(table.replace(selection.predict_with_all(features, models)))
 
 
+def model_rule_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
+) -> DataFrame:
+    """What a fixed stake on each fitted model and hand-written rule earns on the test split."""
+    folder = output_folder(spark, output_dir)
+    features = split_features(spark, folder, data_dir, scope)
+    training = TrainingSet(features, max_rows=scope.max_training_rows)
+    models = selection.fit_all(training, selection.rivals(settings))
+    table = Table(spark, f"{folder}/model_and_rule_signals", BAR_KEY, by_time=True)
+    return contest.scorecard(table.replace(contest.all_signals(features, models)), list(models))
+
+
+def walk_forward_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
+) -> DataFrame:
+    """Score each quarter after the train split with a model fitted only on what preceded it.
+
+    Each quarter's AUC is logged and stored, which shows whether the model holds up over time.
+    """
+    folder = output_folder(spark, output_dir)
+    features = split_features(spark, folder, data_dir, scope, [walk_forward.LABEL_DATE])
+    scores = Table(spark, f"{folder}/walk_forward_scores", BAR_KEY).replace(
+        walk_forward.quarterly_scores(features, settings, scope.max_training_rows)
+    )
+    judged = scores.where("has_next_bar").withColumnRenamed("probability", "score").dropna()
+    metrics = Table(spark, f"{folder}/walk_forward_metrics", ["quarter_start"])
+    for row in sorted(metrics.replace(classification_metrics(judged, metrics.keys)).collect()):
+        logger.info("The quarter from %s has an AUC of %s.", row.quarter_start, row.auc)
+    return scores.drop("has_next_bar")
+
+
+def screen_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
+    """Audit every numeric feature by split: its gaps, its drift and its link to the next move."""
+    folder = output_folder(spark, output_dir)
+    return screening.screen(split_features(spark, folder, data_dir, scope))
+
+
 def tune_direction_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     grid: Sequence[BoostedTrees] = selection.DEFAULT_GRID,
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Try boosted-tree settings on the validation split, and save the winner refitted on both."""
     folder = output_folder(spark, output_dir)
-    features = with_split(build_feature_table(spark, data_dir, folder))
-    winner, report = selection.search(features, grid)
+    features = split_features(spark, folder, data_dir, scope)
+    winner, report = selection.search(features, grid, scope.max_training_rows)
     winner.save(spark, f"{folder}/model")
     return Table(spark, f"{folder}/tuning_report", ["candidate"]).replace(report)
 
@@ -167,11 +240,13 @@ def model_strategy_report(
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostedTrees = BoostedTrees(),
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Fit one model and report what its test predictions earn in every configuration."""
     folder, configs = output_folder(spark, output_dir), STRATEGY_CONFIGS.read(spark, data_dir)
-    features = with_split(build_feature_table(spark, data_dir, folder))
-    scored = TrainingSet(features).fit(settings).score(features.where(IS_TEST_ROW))
+    features = split_features(spark, folder, data_dir, scope)
+    model = TrainingSet(features, max_rows=scope.max_training_rows).fit(settings)
+    scored = model.score(features.where(IS_TEST_ROW))
     predictions = Table(spark, f"{folder}/test_predictions", BAR_KEY).replace(
         scored.select(*BAR_KEY, "date", "high", "low", "close", "probability")
     )

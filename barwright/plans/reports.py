@@ -1,9 +1,13 @@
-"""Jobs that rank, profile and describe predictions and bars."""
+"""Jobs that rank, profile and describe predictions and bars.
+
+The jobs on predictions take the folder of the raw tables, or the output folder of a main run.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.functions.columns import text_literal
 from barwright.models.evaluation import predictor_metrics
 from barwright.operators.statistics import describe, histogram
 from barwright.reports import growth, profiles, rankings
@@ -11,23 +15,29 @@ from barwright.sources.bars import read_bars
 from barwright.sources.predictions import buy_signal, read_predictions, read_predictors
 
 
-def daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prediction as a buy or sell signal, ranked within its date."""
+def _on_day(rows: DataFrame, day: str | None, column: str = "date") -> DataFrame:
+    return rows if day is None else rows.where(f"date({column}) = DATE{text_literal(day)}")
+
+
+def daily_rank(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Every prediction, or those of one day, as a buy or sell signal ranked within its date."""
     predictions = read_predictions(spark, data_dir)
+    predictions = predictions.with_rows(_on_day(predictions.rows, day))
     signals = predictions.current().selectExpr(
         "ticker", "ts", "date", "probability", f"{buy_signal()} AS signal"
     )
     return rankings.with_day_rank(signals, superset=predictions.rows)
 
 
-def top_bottom_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most and the three least promising predictions of each date."""
-    return rankings.top_and_bottom(read_predictions(spark, data_dir).current())
+def top_bottom_per_date(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """The three most and the three least promising predictions of each date, or of one day."""
+    predictions = read_predictions(spark, data_dir)
+    return rankings.top_and_bottom(predictions.with_rows(_on_day(predictions.rows, day)).current())
 
 
-def confirmed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In hindsight, each date's buy signals that turned out right, best first."""
-    return rankings.confirmed_signals(read_predictions(spark, data_dir))
+def confirmed_signals(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """In hindsight, the buy signals of each date, or of one day, that turned out right."""
+    return _on_day(rankings.confirmed_signals(read_predictions(spark, data_dir)), day, "date_label")
 
 
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

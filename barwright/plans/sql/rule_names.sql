@@ -1,2 +1 @@
-SELECT unnest(['pred_bullish', 'pred_momentum_down', 'pred_trade_balance', 'pred_risk_on'])
-    AS predictor
+SELECT unnest(['pred_bullish', 'pred_momentum_down', 'pred_trade_balance']) AS predictor

@@ -1,4 +1,7 @@
-"""Jobs that trade the test split of the stored predictions on paper."""
+"""Jobs that trade the test split of the stored predictions on paper.
+
+They take the folder of the raw tables, or the output folder of a main run.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +15,18 @@ from barwright.functions.columns import double_literal, text_literal
 from barwright.operators.statistics import describe, histogram
 from barwright.session import checkpoint, concurrently, output_folder
 from barwright.sources.bars import BAR_KEY
-from barwright.sources.predictions import read_predictions, read_predictors
-from barwright.sources.raw import STRATEGY_CONFIGS
+from barwright.sources.predictions import PREDICTOR_PREFIX, read_predictions, read_predictors
 from barwright.sources.store import Table
 from barwright.strategy import fixed_stake
 from barwright.strategy.backtest import FLAGS, Backtest
-from barwright.strategy.configs import RIVALS, SWEEP, StrategyConfig, config_table, one_at_a_time
+from barwright.strategy.configs import (
+    RIVALS,
+    SWEEP,
+    StrategyConfig,
+    config_table,
+    one_at_a_time,
+    read_configs,
+)
 from barwright.strategy.excursions import RATIOS, excursions, hit_rates, ratio_values
 from barwright.strategy.picks import pick, with_shares
 
@@ -64,7 +73,7 @@ def strategy_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each configuration bids on, date by date, and how it divides its budget."""
     test_rows = read_predictions(spark, data_dir, test_only=True).current()
     scores = checkpoint(test_rows.select(*BAR_KEY, "date", "probability"))
-    picks = with_shares(pick(scores, STRATEGY_CONFIGS.read(spark, data_dir)))
+    picks = with_shares(pick(scores, read_configs(spark, data_dir)))
     return picks.selectExpr(
         *BID_KEY, "date", "probability", "int(day_rank) AS day_rank", "weight", "share"
     )
@@ -72,7 +81,7 @@ def strategy_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backtest(spark: SparkSession, data_dir: str, configs: DataFrame | None = None) -> Backtest:
     if configs is None:
-        configs = STRATEGY_CONFIGS.read(spark, data_dir)
+        configs = read_configs(spark, data_dir)
     return Backtest(read_predictions(spark, data_dir, test_only=True), configs)
 
 
@@ -96,9 +105,32 @@ def strategy_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One line per configuration. The ledger and the capital curve behind it are stored."""
-    folder, backtest = output_folder(spark, output_dir), _backtest(spark, data_dir)
-    ledger = Table(spark, f"{folder}/trade_ledger", BID_KEY)
-    curve = Table(spark, f"{folder}/capital_curve", ["config_id", "date"])
+    return _stored_summary(_backtest(spark, data_dir), output_folder(spark, output_dir))
+
+
+def backtest_predictors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_columns: tuple[str, ...] = (),
+) -> DataFrame:
+    """Which predictor earns most: one line per score column and configuration, in one pass.
+
+    By default the score columns are the probability and every ``pred_*`` flag. Ranks always come
+    from the probability. The ledgers and capital curves are stored.
+    """
+    test_rows = read_predictors(spark, data_dir, test_only=True)
+    flags = (name for name in test_rows.rows.columns if name.startswith(PREDICTOR_PREFIX))
+    configs = read_configs(spark, data_dir)
+    backtest = Backtest(test_rows, configs, score_columns=score_columns or ("probability", *flags))
+    summary = _stored_summary(backtest, output_folder(spark, output_dir), prefix="predictor_")
+    return summary.drop("bids_per_date", "fill_rate")
+
+
+def _stored_summary(backtest: Backtest, folder: str, prefix: str = "") -> DataFrame:
+    spark = backtest.configs.sparkSession
+    ledger = Table(spark, f"{folder}/{prefix}trade_ledger", [*backtest.run_key, *BAR_KEY])
+    curve = Table(spark, f"{folder}/{prefix}capital_curve", [*backtest.run_key, "date"])
     concurrently(
         spark,
         partial(ledger.replace, backtest.ledger()),

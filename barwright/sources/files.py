@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +33,61 @@ class Folder:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
-    def create_marker(self, name: str) -> None:
-        """Create an empty file, which is atomic. Fails if the file exists."""
-        self._system.create(self._child(name), False).close()
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears complete or not at all."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file, creating the target's folder if needed."""
+        """Rename a file or folder, creating the target's folder if needed."""
         target = self._child(new_name)
         self._system.mkdirs(target.getParent())
         if not self._system.rename(self._child(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
+
+class Manifest:
+    """A small JSON document that is replaced in one step, by one writer at a time.
+
+    Each revision is a new file with the next number, so the latest is found by bisection and the
+    folder never has to be listed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._revision = 0
+        self._content = None
+
+    def read(self) -> Any:
+        """The latest content, or None if none was ever written."""
+        latest, step = self._revision, 1
+        while self._folder.exists(f"{latest + step}.json"):
+            latest, step = latest + step, 2 * step
+        while step := step // 2:
+            latest += step * self._folder.exists(f"{latest + step}.json")
+        if latest != self._revision:
+            self._content = json.loads(self._folder.read_text(f"{latest}.json"))
+            self._revision = latest
+        return self._content
+
+    def write(self, content: Any) -> None:
+        """Replace the content."""
+        self.read()
+        self._folder.write_text(f"{self._revision + 1}.json", json.dumps(content))

@@ -1,4 +1,4 @@
-"""Prediction tables handed over by a modelling run."""
+"""Prediction tables, saved by this library's own runs or handed over by another."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from barwright.errors import MissingDataError
 from barwright.functions.columns import double_literal, quoted, text_literal, with_columns
 from barwright.functions.dates import utc_date
 from barwright.functions.numbers import finite
 from barwright.operators.panel import Panel
+from barwright.sources.bars import BAR_KEY
 from barwright.sources.raw import SCORED_BARS
+from barwright.sources.store import Table
 
 PREDICTOR_PREFIX = "pred_"
 
@@ -65,21 +68,38 @@ def prediction_panel(scores: DataFrame, test_only: bool = False) -> Panel:
     """
     cleaned = {name: finite(name) for name in ("high", "low", "close", "probability")}
     rows = with_columns(scores, {**cleaned, "date": utc_date()})
-    return Panel(rows, version="score_id", condition=IS_TEST_ROW if test_only else None)
+    if not test_only:
+        return Panel(rows, version="score_id")
+    # Unlike the split's name, a flag lets versions be resolved by hashing instead of sorting.
+    flagged = rows.selectExpr("*", f"{IS_TEST_ROW} AS is_test")
+    return Panel(flagged, version="score_id", condition="is_test")
+
+
+def saved_predictions(spark: SparkSession, folder: str) -> Table:
+    """The table in which a run keeps its predictions. It has the columns of ``scored_bars``."""
+    return Table(spark, f"{folder}/predictions", BAR_KEY, by_time=True)
 
 
 def read_predictions(spark: SparkSession, data_dir: str, test_only: bool = False) -> Panel:
-    """The prediction panel of the ``scored_bars`` table in a data folder."""
-    return prediction_panel(SCORED_BARS.read(spark, data_dir), test_only)
+    """The panel of a folder's ``scored_bars``, or else of the predictions a run has saved there."""
+    return prediction_panel(_scores(spark, data_dir, with_flags=False), test_only)
 
 
 def read_predictors(spark: SparkSession, data_dir: str, test_only: bool = False) -> Panel:
-    """Like ``read_predictions``, with every ``pred_*`` column that the files hold as a buy flag."""
-    schema, path = SCORED_BARS.read(spark, data_dir).schema, SCORED_BARS.path(data_dir)
-    flags = [
-        field
-        for field in spark.read.parquet(path).schema
-        if field.name.startswith(PREDICTOR_PREFIX)
-    ]
-    scores = spark.read.schema(StructType(schema.fields + flags)).parquet(path)
-    return prediction_panel(scores, test_only)
+    """Like ``read_predictions``, with every ``pred_*`` column that any file holds as a buy flag."""
+    return prediction_panel(_scores(spark, data_dir, with_flags=True), test_only)
+
+
+def _scores(spark: SparkSession, data_dir: str, with_flags: bool) -> DataFrame:
+    try:
+        declared = SCORED_BARS.read(spark, data_dir)
+    except MissingDataError:
+        if not (saved := saved_predictions(spark, data_dir)).exists():
+            raise
+        return saved.read()
+    if not with_flags:
+        return declared
+    path = SCORED_BARS.path(data_dir)
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    flags = [field for field in found if field.name.startswith(PREDICTOR_PREFIX)]
+    return spark.read.schema(StructType(declared.schema.fields + flags)).parquet(path)

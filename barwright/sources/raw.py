@@ -11,6 +11,7 @@ from barwright.errors import MissingDataError
 
 # Keeps a stream that has fallen behind from catching up in one unbounded batch.
 BATCH_BYTES = 128 * 2**20
+_BYTE_LIMIT = ("maxBytesPerTrigger", BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,14 @@ class Source:
                 raise
             raise MissingDataError(f"The {self.name} table was not found at {path}.") from error
 
-    def stream(
-        self, spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
-    ) -> DataFrame:
-        """Read the Parquet files that arrive in a folder, at most ``batch_bytes`` per batch."""
-        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        return spark.readStream.schema(self.schema).options(**limit).parquet(folder)
+    def stream(self, spark: SparkSession, folder: str, batch_files: int | None = None) -> DataFrame:
+        """Read the Parquet files that arrive under a folder.
+
+        A batch takes ``batch_files`` of them, or by default at most ``BATCH_BYTES``.
+        """
+        limit = ("maxFilesPerTrigger", batch_files) if batch_files else _BYTE_LIMIT
+        reader = spark.readStream.schema(self.schema).option(*limit)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
 
 FX_BARS = Source(

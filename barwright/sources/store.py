@@ -1,25 +1,32 @@
 """Stored results that stay readable whenever a job stops.
 
-Every write goes to a new ``_version=N`` folder, and counts only once an empty marker file has
-published it. Nothing is changed in place and nothing is deleted, so a reader sees the table as it
-was before a write or after it, never in between. A table takes one writer at a time.
+Every write goes to a new ``_version=N`` folder, and counts only once the manifest lists it.
+Nothing is changed in place and nothing is deleted, so a reader sees the table as it was before a
+write or after it, never in between. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from barwright.errors import MissingDataError
 from barwright.functions.columns import quoted
+from barwright.functions.dates import interval_start
+from barwright.operators.joins import lookup_side
 from barwright.operators.keys import latest
-from barwright.sources.files import Folder
+from barwright.sources.files import Folder, Manifest
+from barwright.sources.layout import MINUTE, MONTH, Span, laid_out, time_spans, within
 
 VERSION = "_version"
 
+# Kept beside the files, since a partitioned write of no rows leaves none to take it from.
+_SCHEMA = "_schema.json"
+
 # Upserts of similar size are folded into one when there are this many. A table then consists of
 # few versions, and a row is rewritten only once each time the table's age multiplies by this.
 FOLDED_AT_ONCE = 16
@@ -42,26 +49,27 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._manifest = Manifest(spark, f"{path}/_manifest")
 
     def path(self, number: int) -> str:
         """The folder of one version."""
         return f"{self._folder.path}/{VERSION}={number}"
 
     def unused_number(self) -> int:
-        """A number above every version, including those that were never published."""
-        return max(self._written(), default=0) + 1
+        """The next number after the published versions that no unfinished write has taken."""
+        number = max((version.number for version in self.live()), default=0) + 1
+        while self._folder.exists(f"{VERSION}={number}"):
+            number += 1
+        return number
 
     def publish(self, number: int, replaces_from: int = 0) -> None:
         """Show readers a completely written version, by default in place of all earlier ones."""
-        self._folder.create_marker(f"_published/{number}-{replaces_from}")
+        kept = (version for version in self.live() if version.number < replaces_from)
+        self._manifest.write([*kept, Version(number, replaces_from)])
 
     def live(self) -> list[Version]:
         """The published versions that no later one has replaced, oldest first."""
-        markers = self._folder.names("_published")
-        live: list[Version] = []
-        for version in sorted(Version(*map(int, name.split("-"))) for name in markers):
-            live = [*(it for it in live if it.number < version.replaces_from), version]
-        return live
+        return [Version(*entry) for entry in self._manifest.read() or []]
 
     def superseded(self) -> list[str]:
         """The folders that new readers will never open, for a retention policy to expire."""
@@ -81,7 +89,7 @@ class Table:
         keys: The columns that identify a row. Filters on them reach the files.
         precedence: Columns whose highest values decide between two rows of a key, whichever was
             written first; rows equal in them must be copies. Without them the later write wins.
-        partition_by: Columns to lay the files out by.
+        by_time: Whether to lay the files out by ``ts``, which must then be one of the keys.
     """
 
     def __init__(
@@ -90,13 +98,13 @@ class Table:
         path: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        by_time: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.partition_by = list(partition_by)
+        self.by_time = by_time
         self.versions = Versions(spark, path)
         self._schema: StructType | None = None
 
@@ -104,24 +112,35 @@ class Table:
         """Whether any write has been published."""
         return bool(self.versions.live())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned DataFrame."""
+    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned DataFrame.
+
+        Of a table that is laid out by time, only the given ``time_spans`` need to be read.
+        """
         live = self.versions.live()
         if not live:
             raise MissingDataError(f"No finished table is stored at {self.path}.")
-        return self._merged(live)
+        return self._merged(live, "true" if spans is None else within(spans))
+
+    def read_near(self, changes: DataFrame, seconds: int, *by: str) -> DataFrame:
+        """The rows that share their interval of ``seconds``, and ``by``, with a row of ``changes``.
+
+        The table must be laid out by time. Files and pages of other times are not read.
+        """
+        start = f"{interval_start('ts', seconds)} AS _start"
+        touched = lookup_side(changes.selectExpr(*by, start).distinct())
+        rows = self.read(time_spans(touched, "_start", seconds)).selectExpr("*", start)
+        return self._in_order(rows.join(touched, [*by, "_start"], "left_semi"))
 
     def write_draft(self, df: DataFrame) -> int:
         """Write a version that readers do not see yet, and return its number."""
         number = self.versions.unused_number()
-        if self.partition_by:
-            df = df.hint("rebalance", *self.partition_by).sortWithinPartitions(self.keys)
+        writer = laid_out(df, self.keys).write.partitionBy(MONTH) if self.by_time else df.write
         # Prices and indicators hardly ever repeat, so building dictionaries for them is wasted.
         doubles = (name for name, kind in df.dtypes if kind == "double")
         plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
-        df.write.options(**plain).parquet(
-            self.versions.path(number), partitionBy=self.partition_by, compression="zstd"
-        )
+        writer.options(**plain).parquet(self.versions.path(number), compression="zstd")
+        Folder(self.spark, self.versions.path(number)).write_text(_SCHEMA, df.schema.json())
         self._schema = df.schema
         return number
 
@@ -161,27 +180,31 @@ class Table:
             self.versions.publish(self.write_draft(self._merged(recent)), recent[0].replaces_from)
             self._fold_upserts()
 
-    def _merged(self, versions: Sequence[Version]) -> DataFrame:
-        numbers = [version.number for version in versions]
+    def _merged(self, versions: Sequence[Version], condition: str = "true") -> DataFrame:
+        def scan(part: Sequence[Version]) -> DataFrame:
+            return self._scan([version.number for version in part]).where(condition)
+
         starts_whole = not versions[0].replaces_from
         if starts_whole and len(versions) == 1:
-            rows = self._scan(numbers)
+            rows = scan(versions)
         elif starts_whole and not self.precedence:
             # The bulk of the table is only filtered; just the changes are grouped.
-            changes = self._scan(numbers[1:])
-            untouched = self._scan(numbers[:1]).join(changes, self.keys, "left_anti")
+            changes = scan(versions[1:])
+            untouched = scan(versions[:1]).join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(latest(changes, self.keys, [VERSION]))
         else:
-            rows = latest(self._scan(numbers), self.keys, self.precedence or [VERSION])
+            rows = latest(scan(versions), self.keys, self.precedence or [VERSION])
         return self._in_order(rows)
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
         paths = [self.versions.path(number) for number in numbers]
         if self._schema is None:
-            self._schema = reader.parquet(*paths).drop(VERSION).schema
-        versioned = StructType([*self._schema.fields, StructField(VERSION, LongType())])
-        return reader.schema(versioned).parquet(*paths)
+            stated = Folder(self.spark, paths[-1]).read_text(_SCHEMA)
+            self._schema = StructType.fromJson(json.loads(stated))
+        layout = {MINUTE: LongType(), MONTH: DateType()} if self.by_time else {}
+        hidden = [StructField(*field) for field in {**layout, VERSION: LongType()}.items()]
+        reader = self.spark.read.schema(StructType([*self._schema.fields, *hidden]))
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self._schema.names))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barwright.functions.columns import aggregate
-from barwright.functions.dates import interval_start
+from barwright.functions.dates import HOUR_SECONDS, interval_start
 from barwright.functions.numbers import is_price
 from barwright.sources.bars import BAR_KEY
 
-HOUR_SECONDS = 3600
-
 
 def valid_ticks(feed: DataFrame) -> DataFrame:
     """The ticks that have a ticker, a time and a finite positive price, repeats included."""
@@ -39,3 +37,18 @@ def roll_up(ticks: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
         "ticks": "count(*)",
     }
     return aggregate(placed, BAR_KEY, bar)
+
+
+def coarsen(bars: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Merge the bars of ``roll_up`` into those of a multiple of their interval."""
+    start = interval_start("ts", seconds)
+    placed = bars.selectExpr("* EXCEPT (ts)", "ts AS part", f"{start} AS ts")
+    bar = {
+        "open": "min_by(open, part)",
+        "high": "max(high)",
+        "low": "min(low)",
+        "close": "max_by(close, part)",
+        "volume": "sum(volume)",
+        "ticks": "sum(ticks)",
+    }
+    return aggregate(placed, BAR_KEY, bar)

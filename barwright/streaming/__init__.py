@@ -2,6 +2,6 @@
 
 Late rows and corrections count however late they come, so no watermark could ever release them
 from a state store. The jobs that revise their output therefore keep what they have seen in tables
-laid out by time, and each micro-batch reads back only the periods that it touches. Every write is
+laid out by time, and each micro-batch reads back only the minutes that it touches. Every write is
 an upsert, which makes a batch that is run again after a failure harmless.
 """

@@ -4,31 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.functions.dates import interval_start, utc_date
-from barwright.operators.joins import lookup_side
+from barwright.functions.dates import HOUR_SECONDS, MINUTE_SECONDS
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.store import Table
-from barwright.sources.ticks import HOUR_SECONDS, roll_up, valid_ticks
-from barwright.streaming.job import UpsertJob, in_same_periods
+from barwright.sources.ticks import coarsen, roll_up, valid_ticks
+from barwright.streaming.job import UpsertJob
 
 
 class HourlyBars(UpsertJob):
-    """Rolls up again every hour that a batch has a tick for, so repeats and late ticks are safe."""
+    """Rolls up again every minute that a batch has a tick for, so repeats and late ticks are safe.
+
+    An hour is then rebuilt from its minutes, without reading its other ticks.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        tick_key = ("date", "hour", "ticker", "tick_id")
-        self.ticks = Table(spark, f"{folder}/ticks", tick_key, partition_by=["date"])
+        self.ticks = Table(spark, f"{folder}/ticks", (*BAR_KEY, "tick_id"), by_time=True)
+        self.minutes = Table(spark, f"{folder}/minute_bars", BAR_KEY, by_time=True)
         self.bars = Table(spark, f"{folder}/hourly_bars", BAR_KEY)
 
     def apply(self, batch: DataFrame) -> None:
-        hour = interval_start("ts", HOUR_SECONDS)
-        new = self.ticks.upsert(
-            valid_ticks(batch).selectExpr("*", f"{hour} AS hour", f"{utc_date()} AS date")
-        )
-        touched = lookup_side(new.select("ticker", "hour").distinct())
-        known = in_same_periods(self.ticks.read(), new, "date")
-        self.bars.upsert(roll_up(known.join(touched, ["ticker", "hour"], "left_semi")))
+        new = self.ticks.upsert(valid_ticks(batch))
+        ticks = self.ticks.read_near(new, MINUTE_SECONDS, "ticker")
+        changed = self.minutes.upsert(roll_up(ticks, MINUTE_SECONDS))
+        self.bars.upsert(coarsen(self.minutes.read_near(changed, HOUR_SECONDS, "ticker")))
 
     def result(self) -> DataFrame:
         return self.bars.read()

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.columns import aggregate
-from barwright.functions.dates import period_start
+from barwright.functions.dates import DAY_SECONDS, MINUTE_SECONDS, interval_start, utc_date
 from barwright.operators.ordering import top_k
 from barwright.reports.rankings import best_first
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.predictions import BUY_THRESHOLD, buy_signal, prediction_panel
 from barwright.sources.store import Table
-from barwright.streaming.job import UpsertJob, in_same_periods
+from barwright.streaming.job import UpsertJob
 
 
 class DailyTopPicks(UpsertJob):
-    """Ranks again every date that a batch touches, since a rescoring can dethrone a leader.
+    """Ranks again every minute that a batch touches, since a rescoring can dethrone a leader.
 
-    A date's leaders are stored in a single row, so that they are replaced as one, even by none.
+    A date's leaders are the best of its minutes' leaders, so its other predictions are not read.
+    The leaders of a minute or date are stored in one row, and so are replaced as one, even by none.
     """
 
     def __init__(
@@ -26,19 +27,28 @@ class DailyTopPicks(UpsertJob):
         super().__init__(spark, folder)
         self.k = k
         self.is_buy = buy_signal(threshold)
-        score_key = ("month", "date", *BAR_KEY)
-        self.scores = Table(spark, f"{folder}/scores", score_key, ["score_id"], ["month"])
+        self.scores = Table(spark, f"{folder}/scores", BAR_KEY, ["score_id"], by_time=True)
+        self.minutes = Table(spark, f"{folder}/minute_leaders", ["ts"], by_time=True)
         self.leaders = Table(spark, f"{folder}/daily_leaders", ["date"])
 
     def apply(self, batch: DataFrame) -> None:
-        month = f"{period_start('date', 'month')} AS month"
-        arrived = prediction_panel(batch).rows.select(*BAR_KEY, "date", "score_id", "probability")
-        new = self.scores.upsert(arrived.selectExpr("*", month))
-        current = in_same_periods(self.scores.read(), new, "month", "date")
-        best = top_k(current.where(self.is_buy), ["date"], best_first(), self.k, "place")
-        leaders = {"leaders": "collect_list(struct(place, ticker, ts, probability))"}
-        dates = aggregate(current, ["date"], {"buy_signals": f"count_if({self.is_buy})"})
-        self.leaders.upsert(dates.join(aggregate(best, ["date"], leaders), "date", "left"))
+        arrived = prediction_panel(batch).rows.select(*BAR_KEY, "score_id", "probability")
+        scores = self.scores.read_near(self.scores.upsert(arrived), MINUTE_SECONDS)
+        scores = scores.selectExpr("*", f"{interval_start('ts', MINUTE_SECONDS)} AS minute")
+        counts = aggregate(scores, ["minute"], {"buy_signals": f"count_if({self.is_buy})"})
+        by_minute = self._with_leaders(counts, scores.where(self.is_buy), "minute")
+        changed = self.minutes.upsert(by_minute.withColumnRenamed("minute", "ts"))
+
+        minutes = self.minutes.read_near(changed, DAY_SECONDS)
+        minutes = minutes.selectExpr(f"{utc_date()} AS date", "buy_signals", "leaders")
+        counts = aggregate(minutes, ["date"], {"buy_signals": "sum(buy_signals)"})
+        candidates = minutes.selectExpr("date", "inline(leaders)").drop("place")
+        self.leaders.upsert(self._with_leaders(counts, candidates, "date"))
 
     def result(self) -> DataFrame:
         return self.leaders.read().selectExpr("date", "inline(leaders)", "buy_signals")
+
+    def _with_leaders(self, cells: DataFrame, candidates: DataFrame, cell: str) -> DataFrame:
+        best = top_k(candidates, [cell], best_first(), self.k, "place")
+        leaders = {"leaders": "collect_list(struct(place, ticker, ts, probability))"}
+        return cells.join(aggregate(best, [cell], leaders), cell, "left")

@@ -3,6 +3,7 @@
 import pytest
 
 from barwright import cli
+from barwright.functions.dates import utc_date
 from barwright.plans.catalog import jobs
 
 
@@ -27,3 +28,16 @@ def test_settings_become_flags_and_the_result_can_be_saved(spark, awkward_dir, t
 def test_an_expected_failure_is_one_line(awkward_dir, capsys):
     assert cli.main(["duplicate_key_report", awkward_dir, "--strict"]) == 1
     assert capsys.readouterr().err.startswith("barwright: A raw table repeats a key")
+
+
+def test_run_options_reach_the_jobs(spark, awkward_dir, tmp_path):
+    scope = ["--tickers", "PEG,NONE", "--first-date", "2024-01-11", "--train-percent", "0"]
+    assert cli.main(["temporal_split", awkward_dir, *scope, "--save", f"{tmp_path}/split"]) == 0
+    train = spark.read.parquet(f"{tmp_path}/split").where("split = 'train'")
+    assert set(train.selectExpr("ticker", "string(date)").collect()) == {("PEG", "2024-01-11")}
+
+    for job in ("daily_rank", "top_bottom_per_date", "confirmed_signals"):
+        target = str(tmp_path / job)
+        assert cli.main([job, awkward_dir, "--day", "2024-01-03", "--save", target]) == 0
+        days = spark.read.parquet(target).selectExpr(f"string({utc_date()})")
+        assert days.distinct().collect() == [("2024-01-03",)]

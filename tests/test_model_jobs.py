@@ -1,5 +1,6 @@
 """The jobs that fit a model: held-out accuracy, and everything about them that is exact."""
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -7,41 +8,61 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barwright.errors import MissingDataError
 from barwright.features.bars import FUTURE_GROWTH, LABEL
 from barwright.models.direction import DirectionModel
 from barwright.models.settings import BoostedTrees
-from barwright.plans import models, refresh, streams
-from barwright.plans.features import build_bar_features
+from barwright.plans import models, refresh, reports, strategy, streams
+from barwright.plans.features import build_bar_features, build_feature_table
+from barwright.plans.scope import Scope
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.store import Table
-from tests.comparison import assert_same_rows, auc, defined_result, to_pandas
+from barwright.strategy.configs import StrategyConfig
+from tests.comparison import (
+    assert_matches_definition,
+    assert_same_rows,
+    auc,
+    defined_result,
+    to_pandas,
+)
 from tests.tables import awkward_market, write_tables
 
 # For the tests of what surrounds a model. Its accuracy is tested with the default settings.
 SMALL = BoostedTrees(trees=3, depth=3, learning_rate=0.2, split_evidence=5)
 
+NARROW = Scope(("LEAD=X", "NEW"), dt.date(2024, 1, 5), train_percent=20, validation_percent=10)
+
 
 @pytest.fixture(scope="module")
-def outcome(spark, test_data, awkward_dir, tmp_path_factory):
+def outcome(request, spark, test_data, awkward_dir, tmp_path_factory):
     """Gives a job's result and output folder. The jobs run several at a time to save waiting."""
+    sample, two = test_data / "sf0.01", [replace(SMALL, depth=0), SMALL]
     arguments = {
-        models.compare_classifiers: (test_data / "sf0.01", BoostedTrees()),
-        models.train_direction_model: (awkward_dir, SMALL),
-        models.score_with_saved_model: (awkward_dir, SMALL),
-        models.tune_direction_model: (test_data / "sf0.01", [replace(SMALL, depth=0), SMALL]),
-        models.model_strategy_report: (awkward_dir, SMALL),
-        refresh.full_refresh: (awkward_dir, SMALL),
-        refresh.resume_from_saved_stages: (awkward_dir, SMALL),
-        streams.stream_score_bars: (awkward_dir, SMALL),
+        (models.compare_classifiers, "default"): (sample, BoostedTrees()),
+        (refresh.full_refresh, "default"): (sample, BoostedTrees()),
+        (streams.stream_score_bars, "default"): (sample, BoostedTrees()),
+        (models.train_direction_model, "small"): (awkward_dir, SMALL),
+        (models.score_with_saved_model, "small"): (awkward_dir, SMALL),
+        (models.tune_direction_model, "small"): (sample, two),
+        (models.model_strategy_report, "small"): (awkward_dir, SMALL),
+        (models.model_rule_scorecard, "small"): (awkward_dir, SMALL),
+        (models.walk_forward_scores, "small"): (sample, SMALL),
+        (refresh.publish_signal_journal, "small"): (awkward_dir, SMALL),
+        (refresh.full_refresh, "small"): (awkward_dir, SMALL),
+        (refresh.full_refresh, "narrow"): (awkward_dir, SMALL, NARROW),
+        (refresh.resume_from_saved_stages, "small"): (awkward_dir, SMALL),
+        (streams.stream_score_bars, "small"): (awkward_dir, SMALL),
     }
 
-    def run(job, folder):
-        data_dir, settings = arguments[job]
-        return to_pandas(job(spark, str(data_dir), folder, settings)), folder
+    def run(job, variant, folder):
+        data_dir, *options = arguments[job, variant]
+        return to_pandas(job(spark, str(data_dir), folder, *options)), folder
 
-    pool = ThreadPoolExecutor(4)
-    runs = {job: pool.submit(run, job, str(tmp_path_factory.mktemp("out"))) for job in arguments}
-    yield lambda job: runs[job].result()
+    if not any(item.name.startswith("test_default") for item in request.session.items):
+        arguments = {key: value for key, value in arguments.items() if "default" not in key}
+    pool = ThreadPoolExecutor(6)
+    runs = {it: pool.submit(run, *it, str(tmp_path_factory.mktemp("out"))) for it in arguments}
+    yield lambda job, variant="small": runs[job, variant].result()
     pool.shutdown(cancel_futures=True)
 
 
@@ -49,6 +70,14 @@ def stored(spark, folder, name):
     return Table(spark, f"{folder}/{name}", BAR_KEY).read()
 
 
+def hand_over(predictions: pd.DataFrame, folder) -> str:
+    """A data folder with these predictions as ``scored_bars``, and the default configuration."""
+    data_dir = write_tables(folder, strategy_configs=[vars(StrategyConfig())])
+    rows = predictions.drop(columns="date").assign(score_id=predictions.index)
+    rows.to_parquet(f"{data_dir}/scored_bars.parquet")
+    return data_dir
+
+
 def assert_ranked_signals(rows: pd.DataFrame) -> None:
     assert rows["probability"].between(0, 1).all()
     assert (rows["signal"] == (rows["probability"] >= 0.56)).all()
@@ -82,6 +111,82 @@ def test_saved_model_scores_inserted_bars_even_of_a_new_ticker(awkward_dir, outc
     assert_ranked_signals(result)
 
 
+def test_saved_model_sees_the_features_of_the_whole_history(spark, awkward_dir, outcome, tmp_path):
+    result, folder = outcome(models.score_with_saved_model)
+    merged = defined_result(awkward_dir, "upsert_bar_downloads").astype({"volume": "Int64"})
+    whole = write_tables(tmp_path, **{**awkward_market(), "fx_bars": merged.to_dict("records")})
+    scored = DirectionModel.load(spark, f"{folder}/model").score(build_feature_table(spark, whole))
+    expected = to_pandas(scored.select(*BAR_KEY, "probability")).merge(result[list(BAR_KEY)])
+    assert expected["probability"].nunique() > 2
+    assert_same_rows(result[list(expected.columns)], expected)
+
+
+def test_money_scorecard_follows_from_the_written_signals(spark, awkward_dir, outcome, tmp_path):
+    card, folder = outcome(models.model_rule_scorecard)
+    signals = to_pandas(stored(spark, folder, "model_and_rule_signals"))
+    flags = signals.drop(columns=FUTURE_GROWTH).assign(high=0.0, low=0.0, probability=0.0)
+    expected = defined_result(hand_over(flags, tmp_path), "predictor_scorecard")
+    names = card["predictor"].where(card["kind"] == "rule", "pred_" + card["predictor"])
+    totals = card.assign(predictor=names)[list(expected.columns)]
+    assert_same_rows(totals, expected.query("predictor != 'pred_threshold'"))
+    rules = defined_result(awkward_dir, "manual_rule_scorecard")
+    assert len(card) == 6
+    assert_same_rows(totals[card["kind"] == "rule"], rules)
+
+    test_rows = signals.query("split == 'test'")
+    followed = test_rows.dropna(subset=FUTURE_GROWTH)
+    for row in card.itertuples():
+        score = followed[row.predictor if row.kind == "rule" else f"probability_{row.predictor}"]
+        assert row.test_rows == len(test_rows)
+        assert row.auc == pytest.approx(auc(score, followed["label"]))
+    assert (signals["pred_boosted_trees"] == (signals["probability_boosted_trees"] >= 0.58)).all()
+
+
+def test_walk_forward_counts_and_scores(spark, test_data, outcome):
+    result, folder = outcome(models.walk_forward_scores)
+    bars = defined_result(test_data / "sf0.01", "temporal_split").sort_values("ts")
+    assert_same_rows(result[list(BAR_KEY)], bars.query("split != 'train'")[list(BAR_KEY)])
+    label_dates = bars.groupby("ticker")["date"].shift(-1).dropna()
+    reported = to_pandas(stored(spark, folder, "walk_forward_metrics")).set_index("quarter_start")
+    for start, rows in result.groupby("quarter_start"):
+        assert set(rows["learned_rows"]) == {(label_dates < start).sum()}
+        judged = rows.merge(bars.loc[label_dates.index, list(BAR_KEY)])
+        assert reported["auc"][start] == pytest.approx(auc(judged["probability"], judged["label"]))
+    assert auc(result["probability"], result["label"]) > 0.55
+
+
+def test_journal_follows_from_the_saved_predictions_alone(spark, outcome, tmp_path):
+    journal, folder = outcome(refresh.publish_signal_journal)
+    key, known = list(BAR_KEY), journal.loc[:, :"probability"]
+    data_dir = hand_over(known, tmp_path)
+    sides = defined_result(data_dir, "top_bottom_per_date")
+    for side in ("top", "bottom"):
+        assert_same_rows(journal.loc[journal[f"is_{side}"], key], sides[sides["side"] == side][key])
+    confirmed = journal[key].assign(place=journal["confirmed_place"]).dropna()
+    assert_same_rows(confirmed, defined_result(data_dir, "confirmed_signals")[[*key, "place"]])
+    bids = journal[[*key, "investment", "filled", "net_return"]].dropna()
+    assert len(bids) and len(confirmed)
+    assert_same_rows(bids, defined_result(data_dir, "trade_ledger")[list(bids.columns)])
+
+    again = refresh.publish_signal_journal(spark, "nowhere", folder, refresh=False)
+    assert_same_rows(to_pandas(again), journal)
+    with pytest.raises(MissingDataError, match="predictions"):
+        refresh.publish_signal_journal(spark, "nowhere", str(tmp_path), refresh=False)
+
+    for job in (reports.daily_rank, reports.split_profile, strategy.parameter_sweep):
+        assert_matches_definition(job(spark, folder), data_dir, job.__name__)
+    assert strategy.backtest_predictors(spark, folder).first().bids == len(bids)
+
+
+def test_a_run_keeps_to_its_scope(outcome):
+    result, _ = outcome(refresh.full_refresh, "narrow")
+    assert set(result["ticker"]) == set(NARROW.tickers)
+    assert result["date"].min() == NARROW.first_date
+    days = (result["date"].max() - NARROW.first_date).days
+    ends = result.groupby("split")["date"].max() - NARROW.first_date
+    assert (ends["train"].days, ends["validation"].days) == (days * 20 // 100, days * 30 // 100)
+
+
 def test_tuning_saves_the_winner(spark, outcome):
     report, folder = outcome(models.tune_direction_model)
     (winner,) = report[report["chosen"]].itertuples()
@@ -137,7 +242,7 @@ def test_streamed_scores_are_those_of_the_final_features(spark, awkward_dir, out
 
 
 def test_default_models_are_as_good_as_buying_the_dip(spark, test_data, outcome):
-    metrics, folder = outcome(models.compare_classifiers)
+    metrics, folder = outcome(models.compare_classifiers, "default")
     bars = defined_result(test_data / "sf0.01", "build_bar_features").dropna(subset=FUTURE_GROWTH)
     bars = bars.merge(defined_result(test_data / "sf0.01", "temporal_split"))
     predictions = to_pandas(stored(spark, folder, "model_predictions")).merge(bars)
@@ -150,3 +255,14 @@ def test_default_models_are_as_good_as_buying_the_dip(spark, test_data, outcome)
         assert row.auc == pytest.approx(auc(rows["probability"], rows[LABEL]))
         margin = 0.03 if row.model == "boosted_trees" else 0.06
         assert row.auc >= auc(-rows["growth_1h"].fillna(0), rows[LABEL]) - margin
+
+
+@pytest.mark.parametrize("job", [refresh.full_refresh, streams.stream_score_bars])
+def test_default_runs_are_as_good_as_buying_the_dip(outcome, job):
+    rows = outcome(job, "default")[0].sort_values("ts")
+    closes = rows.groupby("ticker")["close"]
+    rows = rows.assign(dip=-(rows["close"] / closes.shift()).fillna(0), next=closes.shift(-1))
+    rows = (rows.query("split == 'test'") if "split" in rows else rows).dropna(subset="next")
+    rose = (rows["next"] > rows["close"]).astype(int)
+    assert len(rows) >= 2000
+    assert auc(rows["probability"], rose) >= auc(rows["dip"], rose) - 0.03

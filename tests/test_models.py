@@ -5,12 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from barwright.errors import MissingDataError
+from barwright.errors import BarwrightError, MissingDataError
 from barwright.features.bars import FUTURE_GROWTH, LABEL
+from barwright.models import direction
 from barwright.models.direction import DirectionModel, TrainingSet
 from barwright.models.matrix import with_split
-from barwright.models.selection import search
+from barwright.models.selection import DEFAULT_GRID, search
 from barwright.models.settings import BoostedTrees, DecisionTree
+from barwright.models.walk_forward import quarterly_scores
 from barwright.plans import refresh
 from barwright.sources.bars import BAR_KEY
 from barwright.sources.store import Table
@@ -66,17 +68,61 @@ def test_nothing_to_learn_from_is_reported(planted):
         TrainingSet(planted.where("split = 'test'"))
 
 
-def test_rare_tickers_stay_known_but_do_not_widen_the_vector(planted):
-    rare = "IF(int(ts) % 10 = 0, concat('RARE', int(ts)), ticker) AS ticker"
-    features = planted.selectExpr("* EXCEPT (ticker)", rare)
-    model = TrainingSet(features).fit(SMALL)
+@pytest.fixture
+def many_tickers(spark):
+    """600 tickers whose labels are coin tosses, but for one that always rises."""
+    rows = spark.range(600 * 180).selectExpr(
+        "concat('T', id % 600) AS ticker",
+        "timestamp(id) AS ts",
+        "date_add(DATE'2024-01-01', int(id div 3600)) AS date",
+        "sin(id) AS noise",
+        f"int(id % 600 = 7 OR xxhash64(id) > 0) AS {LABEL}",
+        f"1D AS {FUTURE_GROWTH}",
+    )
+    return with_split(rows)
+
+
+def test_every_ticker_has_a_dummy_and_a_rare_one_is_learned(many_tickers):
+    model = TrainingSet(many_tickers).fit(BoostedTrees(trees=1, depth=2, row_share=1.0))
+    assert {f"ticker_T{number}" for number in range(600)} <= set(model.stages.stages[1].vocabulary)
+    confident = model.score(many_tickers.where("split = 'test'")).where("probability > 0.7")
+    assert confident.select("ticker").distinct().collect() == [("T7",)]
+
 
-    vocabulary = model.stages.stages[1].vocabulary
-    assert not [name for name in vocabulary if "RARE" in name]
-    assert {"ticker_T0", "ticker_T3", "month_March", "month_weekday_March_6"} <= set(vocabulary)
-    # April falls in the test split, so no tree could use it.
-    assert "month_April" not in vocabulary
-    assert model.with_known_ticker(features).where("NOT known_ticker").isEmpty()
+def test_too_many_dummies_are_refused_and_not_trimmed(many_tickers, monkeypatch):
+    monkeypatch.setattr(direction, "MAX_DUMMIES", 500)
+    with pytest.raises(BarwrightError, match="615 dummies"):
+        TrainingSet(many_tickers)
+
+
+def test_no_default_depends_on_the_number_of_rows(spark):
+    few, many = (BoostedTrees().estimator(rows).explainParams() for rows in (10, 10**9))
+    assert [line for line in few.splitlines() if line not in many] == []
+    assert BoostedTrees() in DEFAULT_GRID
+
+
+def test_training_rows_are_bounded_but_every_bar_is_scored(planted):
+    training = TrainingSet(planted, max_rows=1500)
+    drawn = sorted(map(str, training.rows.collect()))
+    assert len(drawn) == 1500
+    again = TrainingSet(planted.repartition(3), max_rows=1500)
+    assert sorted(map(str, again.rows.collect())) == drawn
+    scored = to_pandas(training.fit(SMALL).score(planted))
+    assert len(scored) == planted.count() and auc(scored["probability"], scored[LABEL]) > 0.95
+
+
+def test_a_quarter_learns_only_from_labels_known_before_it(planted):
+    features = planted.selectExpr("*", "date_add(date, 1) AS future_date")
+    spoilt = f"IF(future_date >= DATE'2024-04-01', 1 - {LABEL}, {LABEL}) AS {LABEL}"
+    scores, unaware = (
+        to_pandas(quarterly_scores(it, SMALL)).sort_values("ts", ignore_index=True)
+        for it in (features, features.selectExpr(f"* EXCEPT ({LABEL})", spoilt))
+    )
+    first, second = (rows for _, rows in scores.groupby("quarter_start"))
+    assert set(first["learned_rows"]) == {0} and set(second["learned_rows"]) == {90 * 40}
+    assert first["probability"].isna().all() and not first["signal"].any()
+    assert auc(second["probability"], second["label"]) > 0.95
+    np.testing.assert_array_equal(unaware["probability"], scores["probability"])
 
 
 def test_search_picks_the_best_validation_auc(planted):

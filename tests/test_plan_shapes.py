@@ -6,8 +6,11 @@ import re
 
 import pytest
 
-from barwright.plans import candles, features, indicators, reports, strategy
+from barwright.plans import candles, features, indicators, ingestion, reports, strategy
 from barwright.session import BROADCAST_CELLS
+from barwright.sources.store import Table
+from tests.comparison import assert_matches_definition
+from tests.tables import download, line, random_walk, write_tables
 
 
 def plan_of(df) -> str:
@@ -63,3 +66,26 @@ def test_context_is_broadcast_only_within_the_limit(spark, setting, awkward_dir)
     assert broadcasts() == 2
     setting(BROADCAST_CELLS, 100)
     assert broadcasts() == 0
+
+
+@pytest.mark.parametrize(
+    "job", [ingestion.upsert_bar_downloads, features.incremental_feature_refresh]
+)
+def test_a_merge_reads_only_the_months_that_it_touches(spark, tmp_path, monkeypatch, job):
+    two_years = random_walk("A", 1460, 1, step=12)
+    fresh = [download("A", *map(line, two_years[-10:]))]
+    data_dir = write_tables(tmp_path / "in", fx_bars=two_years[:-5], bar_downloads=fresh)
+    reads, read = [], Table.read
+
+    def noting_read(table, spans=None):
+        reads.extend([read(table, spans)] if table.by_time else [])
+        return read(table, spans)
+
+    monkeypatch.setattr(Table, "read", noting_read)
+    assert_matches_definition(job(spark, data_dir, str(tmp_path)), data_dir, job.__name__)
+    *for_the_merge, _for_the_result = reads
+    assert for_the_merge
+    for rows in for_the_merge:
+        assert re.search(r"PartitionFilters: .*_month#\d+ >= 2025-1\d-01", plan_of(rows))
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(_minute", plan_of(rows))
+        assert rows.count() <= 3 * 56

@@ -9,6 +9,8 @@ from barwright.errors import DuplicateKeyError, MissingDataError
 from barwright.features.market_store import MarketStore
 from barwright.plans.features import refresh_market_store
 from barwright.sources import store as store_module
+from barwright.sources.files import Folder, Manifest
+from barwright.sources.layout import MOST_SPANS, time_spans
 from barwright.sources.store import Table
 from tests.tables import START, bars, write_tables
 
@@ -17,16 +19,17 @@ from tests.tables import START, bars, write_tables
 def rows(spark):
     def build(*values):
         local = pd.DataFrame(values, columns=["key", "rank", "note"])
-        return spark.createDataFrame(local, "key INT, rank INT, note STRING").coalesce(1)
+        typed = spark.createDataFrame(local, "key INT, rank INT, note STRING").coalesce(1)
+        return typed.selectExpr("*", "timestamp(key * 20 * 86400) AS ts")
 
     return build
 
 
-@pytest.fixture(params=[(), ("key",)], ids=["flat", "partitioned"])
+@pytest.fixture(params=[False, True], ids=["flat", "by time"])
 def open_table(request, spark, tmp_path):
     """Open the same table anew, as another run would."""
     path = str(tmp_path / "table")
-    return lambda **options: Table(spark, path, ["key"], partition_by=request.param, **options)
+    return lambda **options: Table(spark, path, ["key", "ts"], by_time=request.param, **options)
 
 
 def content(table: Table) -> list[tuple]:
@@ -91,6 +94,31 @@ def test_upserts_are_folded_without_rewriting_the_base(spark, rows, tmp_path, mo
     assert content(table) == [(0, 0, "base"), (1, 4, "upsert"), (2, 5, "upsert")]
 
 
+def test_a_table_of_no_rows_keeps_its_columns(open_table, rows):
+    open_table().replace(rows())
+    assert open_table().read().dtypes == rows().dtypes
+
+
+def test_opening_and_writing_list_no_past_write(spark, open_table, rows, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for rank in range(3):
+        open_table().upsert(rows((1, rank, "again")))
+    assert content(open_table()) == [(1, 2, "again")]
+
+    for revision in range(20):
+        Manifest(spark, str(tmp_path / "manifest")).write(revision)
+        assert Manifest(spark, str(tmp_path / "manifest")).read() == revision
+
+
+def test_spans_cover_every_time_and_keep_the_widest_gaps(spark):
+    hours = [number**2 - 50 for number in range(40)]
+    times = spark.range(40).selectExpr("timestamp(3600 * (id * id - 50)) AS ts")
+    spans = time_spans(times, seconds=120)
+    assert spans[0] == (60 * hours[0], 60 * hours[-MOST_SPANS] + 1)
+    assert spans[1:] == [(60 * hour, 60 * hour + 1) for hour in hours[1 - MOST_SPANS :]]
+    assert time_spans(times.limit(0)) == []
+
+
 @pytest.fixture
 def market(tmp_path):
     """Write a data folder with the given closes, one index bar and one yield."""
@@ -130,3 +158,34 @@ def test_market_store_publishes_nothing_if_a_key_repeats(spark, tmp_path):
     with pytest.raises(DuplicateKeyError, match="The new macro table"):
         store.refresh(lambda: dict.fromkeys(store.tables, rows))
     assert not any(table.exists() for table in store.tables.values())
+
+
+def test_market_store_raises_failures_that_are_not_a_sources(spark, market, tmp_path):
+    refreshed(spark, market("good", [1.0, 2.0]), tmp_path / "store")
+    store = MarketStore(spark, str(tmp_path / "store"))
+    stored = store.load()
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        store.refresh(lambda: {**stored, "bars": stored["bars"].select("misspelt")})
+
+    (tmp_path / "file").write_text("made up: a file where a folder is needed")
+    store.tables["macro"] = Table(spark, str(tmp_path / "file" / "macro"), ["date"])
+    with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
+        store.refresh(lambda: stored)
+
+
+@pytest.mark.parametrize(("writes_before_the_stop", "generation"), [(0, 1), (1, 2), (2, 2)])
+def test_a_stop_while_publishing_leaves_one_generation(
+    spark, tmp_path, monkeypatch, writes_before_the_stop, generation
+):
+    def refresh(number):
+        keys = spark.sql("SELECT 'A' AS ticker, timestamp(0) AS ts, current_date AS date")
+        store = MarketStore(spark, str(tmp_path))
+        store.refresh(lambda: dict.fromkeys(store.tables, keys.selectExpr("*", f"{number} AS run")))
+
+    refresh(1)
+    allowed = [Manifest.write] * writes_before_the_stop
+    monkeypatch.setattr(Manifest, "write", lambda *arguments: allowed.pop()(*arguments))
+    with pytest.raises(IndexError):
+        refresh(2)
+    tables = MarketStore(spark, str(tmp_path)).load().values()
+    assert [table.first().run for table in tables] == [generation] * 3

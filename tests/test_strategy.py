@@ -1,8 +1,11 @@
 """Hand-worked cases for picks, exits and compounding."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from barwright.errors import MissingDataError
 from barwright.features.bars import next_bar
+from barwright.plans.strategy import predictor_scorecard
 from barwright.sources.predictions import prediction_panel
 from barwright.sources.raw import SCORED_BARS
 from barwright.strategy import fixed_stake
@@ -84,3 +87,24 @@ def test_too_few_dates_open_nothing(spark):
     backtest = Backtest(panel_of(spark, scores), config_table(spark, [StrategyConfig()]))
     (summary,) = backtest.summary().collect()
     assert (summary.bids, summary.fill_rate, summary.final_capital) == (0, None, 100.0)
+
+
+def test_a_predictor_that_only_a_later_file_has_is_scored(spark, tmp_path):
+    first = frame(spark, SCORED_BARS, [score(0, 0.1)])
+    later = frame(spark, SCORED_BARS, [score(1, 0.1, score_id=2)]).selectExpr("*", "1 AS pred_new")
+    (tmp_path / "scored_bars.parquet").mkdir()
+    for name, rows in {"a": first, "b": later, "c": first}.items():
+        pq.write_table(rows.toArrow(), tmp_path / "scored_bars.parquet" / f"{name}.parquet")
+    trades = dict(predictor_scorecard(spark, str(tmp_path)).select("predictor", "trades").collect())
+    assert trades["pred_new"] == 1
+
+
+def test_any_column_can_be_the_score_but_ranks_come_from_the_probability(spark):
+    flags = {"A": (0.9, 0), "B": (0.2, 1), "C": (0.1, 1), "D": (None, 1), "E": (0.0, None)}
+    scores = [score(0, chance, name, pred_rule=flag) for name, (chance, flag) in flags.items()]
+    rows = panel_of(spark, scores).current()
+    configs = config_table(spark, [StrategyConfig(top_k=k) for k in (2, 9, None)])
+    picks = pick(rows, configs, ["pred_rule"]).selectExpr("concat(config_id, ticker)")
+    assert sorted(name for (name,) in picks.collect()) == ["0B", "1B", "1C", "2B", "2C", "2D"]
+    with pytest.raises(MissingDataError, match="no column pred_absent"):
+        pick(rows, configs, ["pred_absent"])

@@ -4,17 +4,26 @@ import random
 
 import pytest
 
+from barwright.features.bars import bar_features
+from barwright.models.direction import TrainingSet
+from barwright.models.matrix import with_split
+from barwright.models.settings import DecisionTree
 from barwright.sources import raw
-from barwright.sources.bars import BAR_ARRIVAL
-from barwright.streaming.bar_features import BarFeatures
+from barwright.sources.bars import BAR_ARRIVAL, read_bars
+from barwright.sources.layout import within
+from barwright.sources.store import Table
+from barwright.streaming.bar_features import BarFeatures, BarScores
 from barwright.streaming.downloads import DownloadIngest
 from barwright.streaming.hourly_bars import HourlyBars
 from barwright.streaming.live_indicators import LiveIndicators
-from barwright.streaming.replay import replay
+from barwright.streaming.replay import replay, replay_in_order
 from barwright.streaming.top_picks import DailyTopPicks
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, assert_same_rows, to_pandas
 from tests.tables import arrow_table, awkward_market, bar, frame, random_walk, score, write_tables
 
+# Each of the three single rows of ``trickle`` leaves one more version of a minute's summary.
+REWRITES = 3
+
 
 @pytest.mark.parametrize(
     ("job_type", "source", "name"),
@@ -81,7 +90,7 @@ def test_live_indicators_carry_their_state_through_the_warm_up(spark, tmp_path):
     rows = random_walk("A", 20, 1) + random_walk("B", 9, 2)
     data_dir = write_tables(tmp_path / "in", fx_bars=rows)
     job = LiveIndicators(spark, str(tmp_path))
-    result = replay(job, raw.FX_BARS, data_dir, BAR_ARRIVAL, min_batches=5)
+    result = replay_in_order(job, raw.FX_BARS, data_dir, BAR_ARRIVAL, min_batches=5)
     assert_matches_definition(result, data_dir, "stream_live_indicators")
 
 
@@ -98,3 +107,74 @@ def test_live_indicators_emit_nothing_twice_whenever_a_batch_stops(spark, tmp_pa
 
     data_dir = write_tables(tmp_path / "in", fx_bars=rows)
     assert_matches_definition(job.result(), data_dir, "stream_live_indicators")
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    raw.FX_TICKS.read(spark, awkward_dir).repartition(4).write.parquet(raw.FX_TICKS.path(tmp_path))
+    job = HourlyBars(spark, str(tmp_path / "job"))
+    result = replay(job, raw.FX_TICKS, str(tmp_path), min_batches=2)
+    assert_matches_definition(result, awkward_dir, "stream_hourly_bars")
+    assert len(job.bars.versions.live()) == 2 and not (tmp_path / "job" / "inbox").exists()
+
+
+@pytest.fixture
+def trickle(spark, monkeypatch):
+    """Feeds a job ten hours of second-by-second rows, now and then a single one.
+
+    Each such row may have the files of only a few minutes read, however much came before it.
+    """
+    selected, read = [], Table.read
+
+    def noting_read(table, spans=None):
+        files = table._scan([version.number for version in table.versions.live()])
+        selected.append(files if spans is None else files.where(within(spans)))
+        return read(table, spans)
+
+    def feed(job, source, rows, most_rows):
+        rows, start = arrow_table(source, rows).to_pylist(), 0
+        for single in (3599, 35_998, 35_999):
+            if start < single:
+                job.apply(frame(spark, source, rows[start:single]))
+            selected.clear()
+            job.apply(frame(spark, source, [rows[single]]))
+            assert 0 < sum(files.count() for files in selected) <= most_rows
+            start = single + 1
+
+    monkeypatch.setattr(Table, "read", noting_read)
+    return feed
+
+
+@pytest.fixture(scope="module")
+def second_bars():
+    return random_walk("LEAD", 36_000, 1, step=1 / 3600, reversion=0.5)
+
+
+def test_one_tick_reads_its_minute_and_sixty_summaries(spark, trickle, second_bars, tmp_path):
+    ticks = [{**row, "price": row["close"], "lots": 1} for row in second_bars]
+    job = HourlyBars(spark, str(tmp_path))
+    trickle(job, raw.FX_TICKS, ticks, most_rows=60 + 60 + REWRITES)
+    data_dir = write_tables(tmp_path / "in", fx_ticks=ticks)
+    assert_matches_definition(job.result(), data_dir, "stream_hourly_bars")
+
+
+def test_one_score_reads_its_minute_and_the_days_leaders(spark, trickle, second_bars, tmp_path):
+    scores = [{**row, "probability": row["close"] % 1} for row in second_bars]
+    job = DailyTopPicks(spark, str(tmp_path))
+    trickle(job, raw.SCORED_BARS, scores, most_rows=60 + 600 + REWRITES)
+    data_dir = write_tables(tmp_path / "in", scored_bars=scores)
+    assert_matches_definition(job.result(), data_dir, "stream_daily_top_picks")
+
+
+def test_one_bar_reads_as_many_minutes_as_its_studies_reach(spark, trickle, second_bars, tmp_path):
+    data_dir = write_tables(tmp_path / "in", fx_bars=second_bars)
+    features = BarFeatures(spark, str(tmp_path / "features"))
+    trickle(features, raw.FX_BARS, second_bars, most_rows=21 * 60 + 10)
+    assert_matches_definition(features.result(), data_dir, "stream_bar_features")
+
+    whole = with_split(bar_features(read_bars(spark, data_dir)))
+    model = TrainingSet(whole, dummies=False).fit(DecisionTree())
+    model.save(spark, str(tmp_path / "model"))
+    scores = BarScores(spark, str(tmp_path / "scores"), str(tmp_path / "model"))
+    trickle(scores, raw.FX_BARS, second_bars, most_rows=31 * 60 + 10)
+    streamed = scores.result()
+    assert_same_rows(to_pandas(streamed), to_pandas(model.score(whole).select(streamed.columns)))
