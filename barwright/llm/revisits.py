@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from barwright.llm import urls
 from barwright.llm.expressions import let
-from barwright.llm.rows import salted_lookup
+from barwright.llm.rows import shuffle_partitions
 from barwright.llm.warc import header
+from barwright.operators.joins import lookup_side
 from barwright.operators.ordering import latest_so_far
 from barwright.session import checkpoint
 
@@ -70,8 +71,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     is_resolved = F.col("outcome") == "resolved"
     wanted = matched.where(is_resolved).withColumn("version", F.col("source.version"))
     payloads = records.where(is_full).select(version.alias("version"), "payload")
-    payloads = payloads.groupBy("version").agg(F.max("payload").alias("payload"))
-    resolved = salted_lookup(wanted, payloads, ["version"], spread="record_id").drop("version")
+    resolved = _with_payloads(wanted, payloads).drop("version")
 
     revisits = resolved.unionByName(matched.where(~is_resolved), allowMissingColumns=True)
     refreshed = merge_headers(F.col("source.headers"), F.col("headers"), permitted)
@@ -116,6 +116,22 @@ def _as_of(events: DataFrame) -> DataFrame:
     return both.where(~is_response).drop("version")
 
 
+def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Join on ``version``. A payload with over a partition's share of revisits goes to several."""
+    share = max(revisits.count() // (2 * shuffle_partitions(revisits)), 100)
+    demand = revisits.groupBy("version").agg(F.ceil(F.count("*") / share).alias("copies"))
+    popular = lookup_side(demand.where("copies > 1"))
+    copies, key = F.coalesce("copies", F.lit(1)), ["version", "copy"]
+
+    def with_copy(df: DataFrame, copy: Column) -> DataFrame:
+        return df.join(popular, "version", "left").select(*df.columns, copy.alias("copy"))
+
+    dealt = with_copy(revisits, F.pmod(F.xxhash64("record_id", "date"), copies))
+    copied = with_copy(payloads, F.explode(F.sequence(F.lit(0), copies - 1)))
+    distinct = copied.repartition(*key).groupBy(key).agg(F.max("payload").alias("payload"))
+    return dealt.join(distinct, key, "left").drop("copy")
+
+
 def _outcome(source: Column) -> Column:
     def validators(headers: Column, digest: Column) -> list[Column]:
         # A conditional GET compares entity tags weakly.

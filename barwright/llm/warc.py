@@ -35,19 +35,23 @@ def parse_records(records: DataFrame) -> DataFrame:
     array of ``name`` and ``value``, and its ``payload``. Any other block is all payload. Whatever
     is absent or malformed is null, and a null record has only nulls.
     """
-    # In Latin-1 a character is a byte, so positions in the text are positions in the record.
-    text = F.decode("record", "ISO-8859-1")
-    parts = records.select("record", F.split(text, _BLANK_LINE, 3).alias("parts"))
-    warc_head, http_head = F.get("parts", 0), F.get("parts", 1)
-    heads = parts.select(
+    # Casts keep the bytes and substring_index searches bytes, so the payload is never decoded.
+    raw = F.col("record").cast("string")
+    ends = (F.substring_index(raw, _BLANK_LINE, count) for count in (1, 2))
+    # A generator, unlike a projection, keeps a later filter from cutting the heads out anew.
+    cut = records.select("record", F.inline(F.array(F.struct(*ends))).alias("first", "both"))
+    block_start = F.octet_length("first") + len(_BLANK_LINE)
+    second = F.decode(F.substr(F.col("both").cast("binary"), block_start + 1), "ISO-8859-1")
+    heads = cut.select(
         "record",
-        (F.length(warc_head) + len(_BLANK_LINE)).alias("block_start"),
-        _fields(F.make_valid_utf8(F.encode(warc_head, "ISO-8859-1").cast("string"))).alias("warc"),
-        F.when(http_head.startswith("HTTP/"), http_head).alias("http"),
+        block_start.alias("block_start"),
+        F.make_valid_utf8("first").alias("warc"),
+        F.when(second.startswith("HTTP/"), second).alias("http"),
     )
 
     def field(name: str) -> Column:
-        return header(F.col("warc"), name)
+        pattern = rf"\r\n(?i:{name}):(?:[ \t]*\r\n(?=[ \t]))?[ \t]*([^\r]*)"
+        return F.nullif(F.rtrim(F.regexp_extract("warc", pattern, 1)), F.lit(""))
 
     skipped = F.zeroifnull(F.length("http") + len(_BLANK_LINE))
     length = field("Content-Length").try_cast("int") - skipped
