@@ -120,7 +120,8 @@ class Compressor:
         raw = wording and zstandard.ZstdCompressionDict(
             b"\n " + wording + b" " + 8 * b"\n", dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
-        return zstandard.ZstdCompressor(level=6, dict_data=raw)
+        # Negative levels store literals as they are. Coding them would drown a short saving.
+        return zstandard.ZstdCompressor(level=-1, dict_data=raw)
 
 
 def wording_difference(template: list[str], block: list[str]) -> tuple[int, int, list, list]:

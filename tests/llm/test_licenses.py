@@ -28,6 +28,12 @@ def test_every_template_is_found_and_no_relative_of_it(spark):
     assert [row.terms for row in rows] == [template.terms for template, _ in cases]
 
 
+def test_short_notices_are_found_in_any_surroundings(spark):
+    notices = ["Released under the MIT License.", "All rights reserved."]
+    texts = [f"{prose(it)}\n{notices[it % 2]}\n{prose(-it, it % 30)}" for it in range(600)]
+    assert all(len(row.licenses) == 1 for row in scanned(spark, texts))
+
+
 def test_wording_differences_decide(spark):
     # Altered on purpose; these are not real licences.
     texts = [
