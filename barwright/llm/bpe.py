@@ -26,7 +26,7 @@ from barwright.session import checkpoint
 # The usual pre-tokenizer of byte-level vocabularies: contractions, letters, digits, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARED_WORDS = 2**20
+SHARED_WORDS = 2**19
 SHARED_WORD_BYTES = 48
 
 # Spark scans a map entry by entry, so the rank map is an array of this many short maps.
@@ -34,7 +34,7 @@ _RANK_BUCKETS = 16_381
 # From this many occurrences of the best pair on, rewriting the whole word beats splicing each.
 _MANY = 16
 _FIRST_STEPS = 32
-_WORDS_AT_ONCE = 2**20
+_WORDS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
     frequent = _frequent(docs.select(F.explode(words).alias("word")), shared_words)
     folded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast(folded.toArrow().combine_chunks())
+    shared = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
 
     @F.arrow_udf("ARRAY<STRUCT<rare: STRING, ids: ARRAY<INT>>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
