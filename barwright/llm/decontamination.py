@@ -17,8 +17,10 @@ from barwright.llm.rows import annotate_from, row_key, without_rows
 from barwright.operators.joins import lookup_side
 from barwright.session import checkpoint
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The others are
+# listed one by one, because Java looks single characters up in a table but tests ranges in turn.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # Shingles pass a broadcast set of at most this many hash values before they meet a join.
 _GATE_SLOTS = 2**22
@@ -78,7 +80,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that ``measure_contamination`` finds clean, with their columns unchanged."""
-    return without_rows(docs, find_passages(docs, benchmark, matching).select("row").distinct())
+    return without_rows(docs, find_passages(docs, benchmark, matching))
 
 
 def find_passages(
