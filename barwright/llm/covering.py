@@ -85,9 +85,11 @@ class _Ball:
 
     def __init__(self, code: PerfectCode, distance: int) -> None:
         self.code = code
-        weights = np.bitwise_count(np.arange(2**code.length, dtype=np.uint32))
-        flips = np.flatnonzero(weights <= code.radius + distance)
-        excess = np.maximum(weights[flips].astype(np.int8) - code.radius, 0)
+        flips = np.zeros(1, np.int64)
+        for bit in range(code.length):
+            light = flips[np.bitwise_count(flips) < code.radius + distance]
+            flips = np.append(flips, light | 1 << bit)
+        excess = np.maximum(np.bitwise_count(flips).astype(np.int8) - code.radius, 0)
         self._steps = distance + 1
         cells = code.syndromes(flips) * self._steps + excess
         order = np.argsort(cells, kind="stable")
