@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.errors import BarwrightError
-from barwright.llm.expressions import let, literal, whole_text
+from barwright.llm.expressions import let, literal, unprinted, whole_text
 from barwright.session import checkpoint
 
 # The usual pre-tokenizer of byte-level vocabularies: contractions, letters, digits, signs, blanks.
@@ -123,8 +123,9 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that the ids index, end to end."""
     encoded = [base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in linear time. Both casts keep the bytes, valid UTF-8 or not.
-    table = literal(encoded, "ARRAY<BINARY>").cast("ARRAY<STRING>")
-    return F.array_join(F.transform(ids, lambda it: F.get(table, it)), "", "�").cast("binary")
+    table = unprinted(literal(encoded, "ARRAY<BINARY>"), "ARRAY<STRING>")
+    chosen = let(table, lambda strings: F.transform(ids, lambda it: F.get(strings, it)))
+    return F.array_join(chosen, "", "�").cast("binary")
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
@@ -134,7 +135,8 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     for (left, right), rank in vocabulary.merges.items():
         pair = left << 32 | right
         buckets[pair % _RANK_BUCKETS][pair] = rank
-    rank_map = literal(buckets, "ARRAY<MAP<STRING, BIGINT>>").cast("ARRAY<MAP<BIGINT, BIGINT>>")
+    parsed = literal(buckets, "ARRAY<MAP<STRING, BIGINT>>")
+    rank_map = unprinted(parsed, "ARRAY<MAP<BIGINT, BIGINT>>")
     byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "ARRAY<BIGINT>")
     # In Latin-1 every byte is one character.
     characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")

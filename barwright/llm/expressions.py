@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# The most arguments that a plan shows of a function (spark.sql.debug.maxToStringFields).
+_PRINTED_ARGUMENTS = 25
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -40,6 +43,18 @@ def literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def unprinted(constant: Column, data_type: str) -> Column:
+    """A large constant, cast to ``data_type``, that descriptions of the plan leave out.
+
+    A session keeps the descriptions of its last thousand queries, and a vocabulary would add
+    megabytes to each. So the constant comes after more null arguments than are ever printed.
+    """
+    return let(
+        F.lit(None).cast(data_type),
+        lambda null: F.coalesce(*[null] * _PRINTED_ARGUMENTS, constant.cast(data_type)),
+    )
+
+
 def per_text(function: Callable[[bytes], Any], data_type: str) -> Column:
     """Apply a function to the UTF-8 bytes of every ``text``, an Arrow batch at a time."""
     spark_type = DataType.fromDDL(data_type)
