@@ -7,6 +7,9 @@ rest goes through the same fold where it stands. No text or token is ever shuffl
 from __future__ import annotations
 
 import base64
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -34,6 +37,8 @@ _RANK_BUCKETS = 16_381
 # From this many occurrences of the best pair on, rewriting the whole word beats splicing each.
 _MANY = 16
 _FIRST_STEPS = 32
+# A fold takes time in the square of its length, so words of more bytes are cut where possible.
+_LONG_WORD = 128
 _WORDS_AT_ONCE = 2**19
 
 
@@ -41,7 +46,8 @@ _WORDS_AT_ONCE = 2**19
 class Vocabulary:
     """The byte strings of all tokens in rank order; a token's rank is also its id.
 
-    Letters and digits in ``pattern`` are those of the JVM's version of Unicode.
+    Letters and digits in ``pattern`` are those of Python's or the JVM's version of Unicode,
+    whichever is newer.
     """
 
     pieces: tuple[bytes, ...]
@@ -58,6 +64,13 @@ class Vocabulary:
         ranks = self.ranks
         return {_halves(piece, ranks): rank for piece, rank in ranks.items() if len(piece) > 1}
 
+    @cached_property
+    def neighbours(self) -> list[int]:
+        """64-bit words with bit ``256 * a + b`` set if byte b follows byte a in any token."""
+        seen = np.zeros(256 * 256, bool)
+        seen[[256 * a + b for piece in self.pieces for a, b in pairwise(piece)]] = True
+        return np.packbits(seen, bitorder="little").view("<i8").tolist()
+
 
 @cache
 def load_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -89,7 +102,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     first. ``shared_words`` bounds the broadcast table of frequent words and never changes an id.
     Only ``text`` is read, so null ids and repeated rows need no care.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    words = F.regexp_extract_all(whole_text(), F.lit(_jvm_pattern(vocabulary.pattern)), 0)
     frequent = _frequent(docs.select(F.explode(words).alias("word")), shared_words)
     folded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
@@ -140,8 +153,41 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     byte_ids = literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "ARRAY<BIGINT>")
     # In Latin-1 every byte is one character.
     characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    ids = F.transform(characters, lambda it: F.get(byte_ids, F.ascii(it)))
-    return let(rank_map, lambda ranks: _Fold(ranks, F.lit(size).cast("long")).apply(ids))
+    stretches = let(F.transform(characters, F.ascii), lambda it: _stretches(it, vocabulary))
+
+    def fold(stretch: Column) -> Column:
+        ids = F.transform(stretch, lambda byte: F.get(byte_ids, byte))
+        return let(rank_map, lambda ranks: _Fold(ranks, F.lit(size).cast("long")).apply(ids))
+
+    return F.flatten(F.transform(stretches, fold))
+
+
+def _stretches(word: Column, vocabulary: Vocabulary) -> Column:
+    """Cut a long array of bytes between those that no token joins. No merge can cross a cut."""
+    neighbours, length = literal(vocabulary.neighbours, "ARRAY<BIGINT>"), F.size(word)
+
+    def is_cut(at: Column) -> Column:
+        pair = 256 * word[at - 1] + word[at]
+        return F.getbit(neighbours[F.shiftright(pair, 6)], pair % 64) == 0
+
+    def between(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, length)
+        return F.zip_with(starts, ends, lambda start, end: F.slice(word, start + 1, end - start))
+
+    cut = let(F.filter(F.sequence(F.lit(1), length - 1), is_cut), between)
+    return F.when(length > _LONG_WORD, cut).otherwise(F.array(word))
+
+
+@cache
+def _jvm_pattern(pattern: str) -> str:
+    """The pattern, asking Python's tables about the characters that the JVM has as unassigned."""
+    kinds = "".join(unicodedata.category(chr(code))[0] for code in range(sys.maxunicode + 1))
+    for kind in "LN":
+        runs = re.finditer(f"{kind}+", kinds)
+        ranges = "".join(f"{chr(run.start())}-{chr(run.end() - 1)}" for run in runs)
+        known = rf"\p{{{kind}}}"
+        pattern = pattern.replace(known, rf"[{known}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
 
 
 @dataclass(frozen=True)
