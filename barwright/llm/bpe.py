@@ -26,8 +26,9 @@ from barwright.errors import BarwrightError
 from barwright.llm.expressions import let, literal, unprinted, whole_text
 from barwright.session import checkpoint
 
-# The usual pre-tokenizer of byte-level vocabularies: contractions, letters, digits, signs, blanks.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual pre-tokenizer of byte-level vocabularies: letters, contractions, digits, signs, blanks.
+# Letters, the commonest case, are tried first. No contraction starts as they do, so no match moves.
+SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SHARED_WORDS = 2**19
 SHARED_WORD_BYTES = 48
@@ -104,8 +105,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     """
     words = F.regexp_extract_all(whole_text(), F.lit(_jvm_pattern(vocabulary.pattern)), 0)
     frequent = _frequent(docs.select(F.explode(words).alias("word")), shared_words)
+    context = docs.sparkSession.sparkContext
+    # Every task has to unpack the rank map, so this bounded table gets one task per core at most.
+    frequent = frequent.coalesce(context.defaultParallelism)
     folded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
+    shared = context.broadcast(folded.toArrow())
 
     @F.arrow_udf("ARRAY<STRUCT<rare: STRING, ids: ARRAY<INT>>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -116,10 +120,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
                 yield _runs(batch[start:end], known, ids)
 
     def completed(run: Column) -> Column:
-        with_rare = F.concat(encode_word(run["rare"], vocabulary), run["ids"])
-        return F.when(run["rare"].isNull(), run["ids"]).otherwise(with_rare)
+        with_rare = F.array_append(_folded_stretches(run["rare"], vocabulary), run["ids"])
+        return F.when(run["rare"].isNull(), F.array(run["ids"])).otherwise(with_rare)
 
-    return docs.withColumn("ids", F.flatten(F.transform(look_up(words), completed)))
+    # Arrays are joined outside the lambda, where generated code copies the ids without boxing them.
+    return docs.withColumn("ids", F.flatten(F.flatten(F.transform(look_up(words), completed))))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -135,14 +140,19 @@ def packed(ids: Column, vocabulary: Vocabulary) -> Column:
 def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that the ids index, end to end."""
     encoded = [base64.b64encode(piece).decode() for piece in pieces]
-    # Only strings can be joined in linear time. Both casts keep the bytes, valid UTF-8 or not.
-    table = unprinted(literal(encoded, "ARRAY<BINARY>"), "ARRAY<STRING>")
-    chosen = let(table, lambda strings: F.transform(ids, lambda it: F.get(strings, it)))
-    return F.array_join(chosen, "", "�").cast("binary")
+    table = unprinted(literal(encoded, "ARRAY<BINARY>"), "ARRAY<BINARY>")
+    chosen = let(table, lambda known: F.transform(ids, lambda it: F.get(known, it)))
+    # Only strings can be joined in linear time, but a lambda would copy each one that it returns.
+    # Both casts keep the bytes, valid UTF-8 or not.
+    return F.array_join(chosen.cast("ARRAY<STRING>"), "", "�").cast("binary")
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one non-empty match of the split pattern."""
+    return F.flatten(_folded_stretches(word, vocabulary))
+
+
+def _folded_stretches(word: Column, vocabulary: Vocabulary) -> Column:
     size = len(vocabulary.pieces)
     buckets: list[dict[int, int]] = [{} for _ in range(_RANK_BUCKETS)]
     for (left, right), rank in vocabulary.merges.items():
@@ -159,7 +169,7 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
         ids = F.transform(stretch, lambda byte: F.get(byte_ids, byte))
         return let(rank_map, lambda ranks: _Fold(ranks, F.lit(size).cast("long")).apply(ids))
 
-    return F.flatten(F.transform(stretches, fold))
+    return F.transform(stretches, fold)
 
 
 def _stretches(word: Column, vocabulary: Vocabulary) -> Column:
