@@ -7,7 +7,7 @@ import re
 import pytest
 
 from barwright.plans import candles, features, indicators, ingestion, reports, strategy
-from barwright.session import BROADCAST_CELLS
+from barwright.session import BROADCAST_CELLS, GROUP_ROWS
 from barwright.sources.store import Table
 from tests.comparison import assert_matches_definition
 from tests.tables import download, line, random_walk, write_tables
@@ -52,6 +52,16 @@ def test_top_rows_are_cut_before_their_shuffle(spark, awkward_dir, job):
     assert "WindowGroupLimit Exchange" in " ".join(operators(job(spark, awkward_dir)))
 
 
+def test_repeated_keys_are_counted_in_partitions_of_bounded_size(spark, setting, tmp_path):
+    data_dir = write_tables(tmp_path, fx_bars=random_walk("A", 1000, 1) * 2)
+    setting(GROUP_ROWS, 100)
+    report = ingestion.duplicate_key_report(spark, data_dir)
+    assert operators(report).count("Exchange") == 1
+    tasks = report.selectExpr("spark_partition_id() AS task", "row_count").groupBy("task")
+    sizes = [rows for _, rows in tasks.sum("row_count").collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 200
+
+
 def test_configurations_meet_predictions_in_an_equi_join(spark, awkward_dir):
     found = operators(strategy.trade_outcomes(spark, awkward_dir))
     assert [name for name in found if "Join" in name] == ["BroadcastHashJoin"]
