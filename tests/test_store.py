@@ -76,6 +76,14 @@ def test_the_later_upsert_wins_and_compaction_changes_nothing(open_table, rows):
     assert snapshot.count() == 2
 
 
+def test_filtering_out_revised_rows_gives_the_same_table(open_table, rows):
+    table = open_table()
+    table.upsert(rows((1, 1, "kept"), (2, 1, "old"), (3, 1, "old")))
+    table.upsert(rows((2, 2, "first"), (4, 2, "added")))
+    table.upsert(rows((2, 3, None), (3, 3, "new")))
+    assert sorted(table.read_seldom_revised().collect()) == sorted(table.read().collect())
+
+
 def test_precedence_beats_the_order_of_writes(open_table, rows):
     table = open_table(precedence=["rank"])
     table.upsert(rows((1, 7, "newer")))

@@ -75,6 +75,16 @@ def test_late_bars_rewrite_only_their_neighbours_however_sparse_the_series(spark
     assert_matches_definition(job.result(), data_dir, "stream_bar_features")
 
 
+def test_a_feature_stream_moves_only_the_columns_that_it_needs(spark, tmp_path, capsys):
+    rows = arrow_table(raw.FX_BARS, random_walk("A", 60, 1)).to_pylist()
+    job = BarFeatures(spark, str(tmp_path))
+    for batch in (rows[:30], rows[30:]):
+        job.apply(frame(spark, raw.FX_BARS, batch))
+    assert job.history.bars.read().columns == ["ticker", "ts", "bar_id", "close"]
+    job.result().explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_rescoring_promotes_the_next_best_or_empties_the_date(spark, tmp_path):
     job = DailyTopPicks(spark, str(tmp_path), k=1)
     signals = [score(0, 0.9, "A"), score(0, 0.8, "B"), score(24, 0.7)]
