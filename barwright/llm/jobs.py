@@ -23,8 +23,8 @@ from barwright.llm.tables import (
     MAX_TRAINING_ROWS,
     PAGES,
     held_out,
-    labelled_sample,
     training_labels,
+    with_ids,
 )
 from barwright.llm.text_quality import fit_quality_classifier
 from barwright.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
@@ -102,13 +102,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256(whole_text()).alias("kept_sha256"))
 
 
-def quality_rules(
-    spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS
-) -> DataFrame:
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and read like those labelled as good."""
     docs = DOCUMENTS.read(spark, data_dir)
     good = training_labels(LABELS.read(spark, data_dir), "quality").where("label = 1")
-    ratio = fit_likelihood_ratio(docs, trusted=labelled_sample(docs, good, max_training_rows))
+    ratio = fit_likelihood_ratio(docs, trusted=with_ids(docs, good))
     judged = apply_quality_rules(docs, ratio)
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
 

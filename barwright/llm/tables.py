@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.session import checkpoint
+from barwright.session import broadcast_cells, checkpoint
 from barwright.sources.raw import Source
 
 DOCUMENTS = Source(
@@ -28,6 +28,16 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
+def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every document whose ``doc_id`` is listed, however many those are.
+
+    The ids are counted. If they are few they are broadcast, and no text is shuffled.
+    """
+    ids = checkpoint(listed.select("doc_id").distinct())
+    few = ids.count() <= broadcast_cells(docs.sparkSession)
+    return docs.join(ids.hint("broadcast" if few else "shuffle_hash"), "doc_id", "left_semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` labelled ids, drawn by hash.
 

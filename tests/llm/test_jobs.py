@@ -100,3 +100,19 @@ def test_quality_rules(run):
     held_out = [zlib.crc32(b"%d" % it) % 4 == 2 for it in rows["doc_id"]]
     kept = rows[held_out & ~rows["base_failed"].to_numpy()].groupby("quality")["kept"].mean()
     assert kept[0] < 0.1 and kept[1] > 0.97
+
+
+def test_quality_rules_trust_every_good_document_that_is_not_held_out(spark, tmp_path, monkeypatch):
+    ids = np.arange(90_000)
+    pd.DataFrame({"doc_id": ids, "text": "word"}).to_parquet(tmp_path / "documents.parquet")
+    quality = (ids % 10 > 0).astype("int32")
+    pd.DataFrame({"doc_id": ids, "quality": quality}).to_parquet(tmp_path / "labels.parquet")
+    learned, fit = [], jobs.fit_likelihood_ratio
+
+    def noting_fit(raw, trusted):
+        learned.extend(to_pandas(trusted)["doc_id"])
+        return fit(raw.limit(0), trusted.limit(0))
+
+    monkeypatch.setattr(jobs, "fit_likelihood_ratio", noting_fit)
+    jobs.quality_rules(spark, str(tmp_path))
+    assert sorted(learned) == [it for it in ids if it % 10 and zlib.crc32(b"%d" % it) % 4 != 2]
