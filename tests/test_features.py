@@ -7,7 +7,7 @@ import pytest
 from barwright.features.bars import LABEL, bar_features, basic_studies
 from barwright.features.indexes import INDEX_SYMBOLS, align_on_lead, index_returns
 from barwright.features.macro import MACRO_FEATURES, align_on_days, macro_table
-from barwright.features.table import hold_for_the_day, with_indicators
+from barwright.features.table import hold_for_the_day, opening_indicators, with_indicators
 from barwright.models.matrix import numeric_features
 from barwright.plans.features import incremental_feature_refresh
 from barwright.sources.bars import BAR_KEY, bar_panel
@@ -96,6 +96,12 @@ def test_the_first_bar_of_the_day_is_held_even_if_it_is_null(spark):
     assert [row.rsi for row in held] == [None, None, 3.0, 3.0]
 
 
+def test_only_a_days_first_bar_gets_opening_indicators_but_all_bars_feed_them(spark):
+    panel = bar_panel(frame(spark, FX_BARS, bars(range(1, 61))))
+    opening = sorted(opening_indicators(panel).select("close", "mom").collect())
+    assert opening == [(1.0, None), (25.0, 10.0), (49.0, 10.0)]
+
+
 def test_incremental_refresh_resumes_at_any_point_and_writes_only_what_changed(spark, tmp_path):
     first_changes = (0, 1, 13, 14, 15, 16, 30, 31, 32, 80)
     history = {at: random_walk(f"AT{at}", 90, at) for at in first_changes}
