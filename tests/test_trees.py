@@ -77,3 +77,24 @@ def test_a_fit_learns_from_every_one_of_millions_of_rows(spark, monkeypatch):
     model = TrainingSet(rows, dummies=False).fit(DecisionTree(depth=0))
     share = rows.selectExpr(f"avg({LABEL})").first()[0]
     assert model.score(market(spark, 1)).first().probability == pytest.approx(share, abs=1e-12)
+
+
+def flagged_market(spark):
+    """A market with 30 more features of two or three values, two of which the labels lean on."""
+    flags = (f"pmod(xxhash64(ts, {at}), {2 + at % 2}) AS flag_{at}" for at in range(30))
+    rows = market(spark, 4000).selectExpr(f"* EXCEPT ({LABEL})", *flags)
+    rises = "pmod(xxhash64(ts), 80) < trend + 25 * flag_2 + 12 * flag_29"
+    return rows.selectExpr("*", f"int({rises}) AS {LABEL}").coalesce(1)
+
+
+def test_features_with_few_values_share_their_room_and_lose_nothing(spark):
+    rows = flagged_market(spark)
+    training = TrainingSet(rows)
+    assert sum(block["bins"].nbytes for block in training._binned.blocks.collect()) <= 4000 * 8
+
+    ours = training.fit(DecisionTree())
+    encoding = ours.stages.stages[:-1]
+    encoded = PipelineModel(encoding).transform(rows).selectExpr("features", f"{LABEL} AS label")
+    theirs = PipelineModel([*encoding, DecisionTree().estimator(4000).fit(encoded)])
+    expected = scores(DirectionModel(theirs, None), rows)["probability"]
+    np.testing.assert_allclose(scores(ours, rows)["probability"], expected, atol=1e-9)
