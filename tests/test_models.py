@@ -1,5 +1,6 @@
 """Fitting, choosing and saving models, on features with a planted signal."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from barwright.errors import BarwrightError, MissingDataError
 from barwright.features.bars import FUTURE_GROWTH, LABEL
-from barwright.models import direction
+from barwright.models import binning, direction
 from barwright.models.direction import DirectionModel, TrainingSet
 from barwright.models.matrix import with_split
 from barwright.models.selection import DEFAULT_GRID, search
@@ -125,6 +126,29 @@ def test_a_quarter_learns_only_from_labels_known_before_it(planted):
     np.testing.assert_array_equal(unaware["probability"], scores["probability"])
 
 
+@pytest.fixture
+def tasks_per_fit(monkeypatch):
+    """Notes each fit's number of tasks, with rows that count as enough for every core."""
+    noted, fit = [], direction.fit_classifier
+
+    def noting_fit(rows, estimator):
+        noted.append(rows.blocks.getNumPartitions())
+        return fit(rows, estimator)
+
+    monkeypatch.setattr(binning, "FEWEST_CELLS", 1)
+    monkeypatch.setattr(direction, "fit_classifier", noting_fit)
+    return noted
+
+
+def test_quarters_divide_the_cores_between_them(spark, planted, tasks_per_fit):
+    split = "IF(date < DATE'2024-03-01', 'train', 'test') AS split"
+    dates = ("date_add(date, 92) AS date", "date AS future_date")
+    features = planted.selectExpr("* EXCEPT (date, split)", split, *dates)
+    scores = to_pandas(quarterly_scores(features, SMALL))
+    assert auc(scores["probability"], scores["label"]) > 0.95
+    assert tasks_per_fit == [math.ceil(spark.sparkContext.defaultParallelism / 2)] * 2
+
+
 def test_search_picks_the_best_validation_auc(planted):
     _, report = search(planted, [replace(SMALL, depth=0), SMALL])
     blind, sighted = sorted(report.collect())
