@@ -156,6 +156,12 @@ def test_search_picks_the_best_validation_auc(planted):
     assert sighted.chosen and sighted.validation_auc > 0.95 and sighted.test_auc > 0.95
 
 
+def test_candidates_share_the_cores_and_the_winner_gets_all(spark, planted, tasks_per_fit):
+    search(planted, [replace(SMALL, depth=0), SMALL])
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_per_fit == [math.ceil(cores / 2), math.ceil(cores / 2), cores]
+
+
 def test_a_switched_off_stage_must_have_been_saved(spark, planted, tmp_path):
     main = refresh.MainRun(spark, str(tmp_path / "nowhere"), str(tmp_path))
     with pytest.raises(MissingDataError, match="No finished table is stored at .*/bars"):
