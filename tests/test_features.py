@@ -9,6 +9,7 @@ from barwright.features.indexes import INDEX_SYMBOLS, align_on_lead, index_retur
 from barwright.features.macro import MACRO_FEATURES, align_on_days, macro_table
 from barwright.features.table import hold_for_the_day, opening_indicators, with_indicators
 from barwright.models.matrix import numeric_features
+from barwright.operators import panel as panel_module
 from barwright.plans.features import incremental_feature_refresh
 from barwright.sources.bars import BAR_KEY, bar_panel
 from barwright.sources.raw import FX_BARS, INDEX_BARS, MACRO_SERIES
@@ -121,3 +122,13 @@ def test_incremental_refresh_resumes_at_any_point_and_writes_only_what_changed(s
     second = incremental_feature_refresh(spark, data_dir, str(tmp_path))
     assert sorted(second.collect()) == sorted(first.collect())
     assert table.read_version(3).isEmpty()
+
+
+def test_indicators_are_spread_evenly_over_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(panel_module, "FEWEST_TASK_ROWS", 300)
+    lengths = {f"T{number:02}": 40 if number < 20 else 10 for number in range(60)}
+    rows = [bar(hour, 1.0 + hour, name) for name, size in lengths.items() for hour in range(size)]
+    features = with_indicators(bar_panel(frame(spark, FX_BARS, rows)))
+    sizes = to_pandas(features.selectExpr("spark_partition_id() AS task"))["task"].value_counts()
+    assert len(sizes) == min(spark.sparkContext.defaultParallelism, 4)
+    assert sizes.sum() == len(rows) and sizes.max() <= 1.25 * sizes.mean()
