@@ -98,3 +98,21 @@ def test_features_with_few_values_share_their_room_and_lose_nothing(spark):
     theirs = PipelineModel([*encoding, DecisionTree().estimator(4000).fit(encoded)])
     expected = scores(DirectionModel(theirs, None), rows)["probability"]
     np.testing.assert_allclose(scores(ours, rows)["probability"], expected, atol=1e-9)
+
+
+def test_tallying_whole_words_grows_the_same_trees(spark, monkeypatch):
+    binned = TrainingSet(flagged_market(spark))._binned
+    blocks = binned.blocks.collect()
+    blocks = [{**it, "tallies": trees.tallies(it["labels"] - 0.5)} for it in blocks]
+
+    def histograms(tree, nodes):
+        parts = trees._tally(blocks, tree, nodes, binned.packing.lanes, binned.levels)
+        return trees._added_up(list(parts))
+
+    def grown(word_rows):
+        monkeypatch.setattr(trees, "WORD_ROWS", word_rows)
+        limits, rng = trees.Limits(5, 20, 0.0, binned.features), np.random.default_rng(1)
+        return trees._grown(histograms, binned.packing, binned.levels, limits, rng)
+
+    by_word = grown(0)
+    assert len(by_word) > 31 and by_word == grown(10**9)
